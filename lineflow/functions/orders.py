@@ -86,8 +86,8 @@ def parse_order_csv(value: Column | str, price_type: str = PRICE_TYPE) -> Column
     text = _col(value)
     fields = F.split(_strip_trailing_commas(text), ",", -1)
     guarded = text.isNull() | text.rlike(_BLANK) | (F.size(fields) < 3)
-    province = F.try_cast(F.trim(F.get(fields, 1)), "int")
-    price = F.try_cast(F.trim(F.get(fields, 2)), price_type)
+    province = F.trim(F.get(fields, 1)).try_cast("int")
+    price = F.trim(F.get(fields, 2)).try_cast(price_type)
     bad = ~guarded & ((F.size(fields) != 3) | province.isNull() | price.isNull())
     return F.struct(
         F.get(fields, 0).alias("order_id"),
@@ -110,7 +110,7 @@ def parse_key_count_csv(value: Column | str) -> Column:
     text = _col(value)
     guarded = F.coalesce(text.rlike("^,+$"), F.lit(False))
     fields = F.split(_strip_trailing_commas(text), ",", -1)
-    count = F.try_cast(F.trim(F.get(fields, 1)), "int")
+    count = F.trim(F.get(fields, 1)).try_cast("int")
     ok = text.isNotNull() & (text != "") & (F.size(fields) == 2) & count.isNotNull()
     ok = F.coalesce(ok, F.lit(False))
     bad = ~guarded & ~ok

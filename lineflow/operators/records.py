@@ -85,7 +85,7 @@ def split_fields(line: str = "line", sep: str = "\t"):
 
 def strict_int(field, what: str):
     """The field as INT; a value that is not a valid integer fails the job."""
-    value = F.try_cast(field, "int")
+    value = field.try_cast("int")
     return F.when(value.isNull(), F.raise_error(F.concat(F.lit(f"not an integer in {what}: "),
                                                           F.coalesce(field, F.lit("NULL")))))\
             .otherwise(value)

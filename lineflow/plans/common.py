@@ -33,11 +33,12 @@ def tokens_sql(col: str = "line") -> str:
 
 # DuckDB form of the JSON order check: an object whose provinceId is a JSON
 # integer within INT and whose orderPrice is a JSON number.
-VALID_ORDER_JSON_SQL = """coalesce(json_valid(value) AND json_type(value) = 'OBJECT'
+VALID_ORDER_JSON_SQL = """coalesce(CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT'
   AND json_type(value, '$.provinceId') IN ('UBIGINT', 'BIGINT')
   AND TRY_CAST(json_extract_string(value, '$.provinceId') AS INTEGER) IS NOT NULL
   AND json_type(value, '$.orderPrice') IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE')
-  AND TRY_CAST(json_extract_string(value, '$.orderPrice') AS DECIMAL(18,2)) IS NOT NULL, false)"""
+  AND TRY_CAST(json_extract_string(value, '$.orderPrice') AS DECIMAL(18,2)) IS NOT NULL
+  ELSE false END, false)"""
 
 VALID_ORDERS_SQL = f"""SELECT kafka_partition, kafka_offset, ts,
   json_extract_string(value, '$.orderId') AS order_id,
