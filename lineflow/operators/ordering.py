@@ -6,6 +6,11 @@ rows on the sort key (Spark samples the key to balance the ranges), work
 inside each range, and add a per-range offset taken from a table with one
 row per range.  That table is bounded by the partition count, so
 broadcasting it is safe at any data size.
+
+Range bounds come from sampling, and a new evaluation of the same plan may
+sample differently.  Every pass must see the same ranges, so the
+range-tagged rows are checkpointed once (see :func:`lineflow.session.freeze`)
+and all passes read that copy.
 """
 
 from __future__ import annotations
@@ -13,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lineflow.session import freeze
+
 # monotonically_increasing_id() puts the partition index in the upper 31 bits
 # and the record number within the partition in the lower 33 bits.
 _RECORD_BITS = 33
@@ -31,6 +38,19 @@ def _exclusive_prefix(df: DataFrame, part: str, value: str, out: str) -> DataFra
     return df.select(part, F.coalesce(F.sum(value).over(w), F.lit(0)).cast("bigint").alias(out))
 
 
+def range_bucket(df: DataFrame, order: list[Column | str], name: str = "_bucket",
+                 num_partitions: int | None = None, sort: bool = False) -> DataFrame:
+    """Tag rows with the index of their balanced range of ``order``, checkpointed once.
+
+    With ``sort`` the rows are also sorted by ``order`` inside each range.
+    """
+    n = _partitions(df, num_partitions)
+    ranged = df.repartitionByRange(n, *order)
+    if sort:
+        ranged = ranged.sortWithinPartitions(*order)
+    return freeze(ranged.withColumn(name, F.spark_partition_id()))
+
+
 def with_position(df: DataFrame, order: list[Column | str], name: str = "position",
                   num_partitions: int | None = None) -> DataFrame:
     """Add the 1-based position of each row in the total order ``order``.
@@ -43,9 +63,9 @@ def with_position(df: DataFrame, order: list[Column | str], name: str = "positio
     ordered file set.
     """
     n = _partitions(df, num_partitions)
-    tagged = (df.repartitionByRange(n, *order)
-                .sortWithinPartitions(*order)
-                .withColumn("_rid", F.monotonically_increasing_id()))
+    tagged = freeze(df.repartitionByRange(n, *order)
+                      .sortWithinPartitions(*order)
+                      .withColumn("_rid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_rid"), _RECORD_BITS)
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     offsets = _exclusive_prefix(counts, "_part", "_n", "_offset")
@@ -58,11 +78,9 @@ def with_position(df: DataFrame, order: list[Column | str], name: str = "positio
 def running_total(df: DataFrame, value: Column | str, order: list[Column | str],
                   name: str = "running_total", num_partitions: int | None = None) -> DataFrame:
     """Add the BIGINT sum of ``value`` over all rows at or before each row in ``order``."""
-    n = _partitions(df, num_partitions)
     value = F.col(value) if isinstance(value, str) else value
-    ranged = (df.repartitionByRange(n, *order)
-                .withColumn("_part", F.spark_partition_id())
-                .withColumn("_v", F.coalesce(value.cast("bigint"), F.lit(0).cast("bigint"))))
+    ranged = range_bucket(df.withColumn("_v", F.coalesce(value.cast("bigint"), F.lit(0).cast("bigint"))),
+                          order, "_part", num_partitions)
     w = (Window.partitionBy("_part").orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.withColumn("_local", F.sum("_v").over(w))
@@ -73,13 +91,6 @@ def running_total(df: DataFrame, value: Column | str, order: list[Column | str],
                .drop("_part", "_v", "_local", "_offset"))
 
 
-def range_bucket(df: DataFrame, order: list[Column | str], name: str = "_bucket",
-                 num_partitions: int | None = None) -> DataFrame:
-    """Tag rows with the index of their range of ``order`` (ranges are balanced)."""
-    n = _partitions(df, num_partitions)
-    return df.repartitionByRange(n, *order).withColumn(name, F.spark_partition_id())
-
-
 def position_within_key(df: DataFrame, keys: list[str], order: list[Column | str],
                         name: str = "n", bucket: str | None = None,
                         num_partitions: int | None = None) -> DataFrame:
@@ -87,10 +98,10 @@ def position_within_key(df: DataFrame, keys: list[str], order: list[Column | str
 
     A hot key may hold a large share of all rows, so a window over the key
     alone could put that share in one task.  Rows are cut into balanced
-    ranges of ``order`` first (``bucket``: an existing range column, or one
-    made here); the window then runs per (key, range), and the rows of the
-    key in earlier ranges are added from a per-(key, range) count, whose
-    groups hold at most one row per range.
+    ranges of ``order`` first (``bucket``: an existing column made by
+    :func:`range_bucket`, or one made here); the window then runs per (key,
+    range), and the rows of the key in earlier ranges are added from a
+    per-(key, range) count, whose groups hold at most one row per range.
     """
     if bucket is None:
         df = range_bucket(df, order, "_bucket", num_partitions)

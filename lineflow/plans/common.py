@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from lineflow.session import checkpoint_root, run_dir
+from lineflow.session import freeze, run_dir
+
+__all__ = ["freeze", "output_dir", "tokens_sql", "VALID_ORDER_JSON_SQL", "VALID_ORDERS_SQL", "CSV_ORDERS_SQL"]
 
 
 def output_dir(spark: SparkSession, job: str, given: str | None) -> str:
@@ -12,16 +14,6 @@ def output_dir(spark: SparkSession, job: str, given: str | None) -> str:
     return given or f"{run_dir(spark, job)}/output"
 
 
-def freeze(df: DataFrame) -> DataFrame:
-    """Cut the lineage: save ``df`` to the checkpoint folder, keeping its partitions and order.
-
-    Used when one result is both written and returned, so it is computed once
-    and a lost executor does not recompute the whole job.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 # DuckDB form of the line tokenizer: a space split that keeps leading and
 # interior empty tokens, drops trailing ones, gives [''] for an empty line
 # and nothing for an all-space line.

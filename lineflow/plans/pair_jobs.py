@@ -9,7 +9,7 @@ from lineflow.functions.formats import tab_line
 from lineflow.operators.ordering import chunk_rows, with_position
 from lineflow.operators.records import strict_int
 from lineflow.operators.relational import global_sum
-from lineflow.plans.common import freeze, output_dir
+from lineflow.plans.common import output_dir
 from lineflow.sources.sinks import write_lines
 from lineflow.sources.tables import read_table
 
@@ -39,7 +39,7 @@ def pair_sort_job(spark: SparkSession, data_dir: str, output: str | None = None)
     position) with the 1-based position in the written order.
     """
     pairs = pair_fields(read_table(spark, data_dir, "int_pairs"), strict=True).distinct()
-    ordered = freeze(with_position(pairs, [F.col("first"), F.col("second")], "position"))
+    ordered = with_position(pairs, [F.col("first"), F.col("second")], "position")
     write_lines(ordered, tab_line("first", "second"), output_dir(spark, "pair_sort", output))
     return ordered.select("first", "second", "position")
 

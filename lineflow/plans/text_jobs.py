@@ -23,7 +23,7 @@ def ranked_word_count_job(spark: SparkSession, data_dir: str, output: str | None
     Returns (word, n, rank); rank follows n descending, then word.  The
     output folder must not exist yet.
     """
-    ranked = freeze(T.ranked_word_count(read_table(spark, data_dir, "text_lines")))
+    ranked = T.ranked_word_count(read_table(spark, data_dir, "text_lines"))
     line = F.concat(F.lit("("), F.col("word"), F.lit(","), F.col("n").cast("string"), F.lit(")"))
     write_lines(ranked, line, output_dir(spark, "ranked_word_count", output))
     return ranked.select("word", "n", "rank")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every lineflow job is written for: adaptive execution (runtime
 # coalescing and skew-join splitting), UTC session time and, for the
@@ -65,3 +65,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below :func:`checkpoint_root` for one run of a job."""
     return f"{checkpoint_root(spark)}/lineflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def freeze(df: DataFrame) -> DataFrame:
+    """Cut the lineage: save ``df`` under :func:`checkpoint_root`, keeping partitions and row order.
+
+    Used where one result feeds several passes (which must see the same
+    rows in the same partitions) or is both written and returned.  A lost
+    executor then re-reads the saved partitions instead of recomputing them.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
