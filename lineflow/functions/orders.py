@@ -24,35 +24,44 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _json_type(v: Column, path: str) -> Column:
-    return F.schema_of_variant(F.variant_get(v, path, "variant"))
+# Wire fields read as VARIANT, so one parse keeps the JSON type of each value.
+_WIRE_SCHEMA = "orderId string, provinceId variant, orderPrice variant"
+
+
+def _order_fields(o: Column, price_type: str) -> Column:
+    """Typed order fields and the verdict, from the parsed wire struct ``o``."""
+    province = F.try_variant_get(o["provinceId"], "$", "int")
+    price = F.try_variant_get(o["orderPrice"], "$", price_type)
+    valid = (F.coalesce(F.schema_of_variant(o["provinceId"]).rlike(_JSON_INTEGER_TYPES), F.lit(False))
+             & F.coalesce(F.schema_of_variant(o["orderPrice"]).rlike(_JSON_NUMBER_TYPES), F.lit(False))
+             & province.isNotNull() & price.isNotNull())
+    return F.struct(o["orderId"].alias("order_id"), province.alias("province_id"),
+                    price.alias("order_price"), valid.alias("valid"))
+
+
+def decoded_order_array(value: Column | str, price_type: str = PRICE_TYPE) -> Column:
+    """A one-element array holding the decoded order of ``value`` (see :func:`decode_order_json`).
+
+    The message is parsed once and the parsed struct is bound by a lambda,
+    so every field and the verdict come from that single parse; ``inline``
+    of this array yields the decoded columns.
+    """
+    parsed = F.from_json(_col(value), _WIRE_SCHEMA)
+    return F.transform(F.array(parsed), lambda o: _order_fields(o, price_type))
 
 
 def decode_order_json(value: Column | str, price_type: str = PRICE_TYPE) -> Column:
     """Decode a JSON order message.
 
     Returns ``struct<order_id string, province_id int, order_price price_type,
-    valid boolean>``.  The text is parsed once into a VARIANT so the JSON
-    type of each field is known: a message is valid only when it is a JSON
-    object whose ``provinceId`` is a JSON integer that fits in INT and whose
-    ``orderPrice`` is a JSON number.  A quoted number, a null, a missing
-    field, malformed text or a NULL message is invalid.  Field names match
+    valid boolean>``.  A message is valid only when it is a JSON object whose
+    ``provinceId`` is a JSON integer that fits in INT and whose
+    ``orderPrice`` is a JSON number: the wire fields are read as VARIANT, so
+    a quoted number or a null is seen as such.  A missing field, malformed
+    text, a non-object or a NULL message is invalid.  Field names match
     exactly; extra fields are ignored.
     """
-    v = F.try_parse_json(_col(value))
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
-    province = F.try_variant_get(v, "$.provinceId", "int")
-    price = F.try_variant_get(v, "$.orderPrice", price_type)
-    valid = (is_object
-             & F.coalesce(_json_type(v, "$.provinceId").rlike(_JSON_INTEGER_TYPES), F.lit(False))
-             & F.coalesce(_json_type(v, "$.orderPrice").rlike(_JSON_NUMBER_TYPES), F.lit(False))
-             & province.isNotNull() & price.isNotNull())
-    return F.struct(
-        F.try_variant_get(v, "$.orderId", "string").alias("order_id"),
-        province.alias("province_id"),
-        price.alias("order_price"),
-        valid.alias("valid"),
-    )
+    return F.element_at(decoded_order_array(value, price_type), 1)
 
 
 def encode_order_json(order_id: Column | str, province_id: Column | str,

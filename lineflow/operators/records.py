@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lineflow.functions.orders import (
     PRICE_TYPE,
-    decode_order_json,
+    decoded_order_array,
     parse_key_count_csv,
     parse_order_csv,
 )
@@ -25,10 +25,14 @@ def _fail_on(bad, message: str):
     return F.when(bad, F.raise_error(F.lit(message))).isNull()
 
 
-def with_decoded_orders(df: DataFrame, value: str = "value", name: str = "_order",
+def with_decoded_orders(df: DataFrame, value: str = "value", keep: list[str] | None = None,
                         price_type: str = PRICE_TYPE) -> DataFrame:
-    """Add the decoded JSON order struct (with its ``valid`` flag) as ``name``."""
-    return df.withColumn(name, decode_order_json(value, price_type))
+    """``keep`` columns plus order_id, province_id, order_price and ``valid`` for every row.
+
+    The decode runs once per message, as a generator: filters on ``valid``
+    stay above it instead of being pushed down with a second parse.
+    """
+    return df.select(*(keep or []), F.inline(decoded_order_array(F.col(value), price_type)))
 
 
 def decode_orders(df: DataFrame, value: str = "value", keep: list[str] | None = None,
@@ -39,12 +43,12 @@ def decode_orders(df: DataFrame, value: str = "value", keep: list[str] | None =
     """
     _check(on_error)
     keep = keep or []
-    d = with_decoded_orders(df, value, "_order", price_type)
+    d = with_decoded_orders(df, value, keep, price_type)
     if on_error == "fail":
-        d = d.where(_fail_on(~F.col("_order.valid"), "undecodable JSON order message"))
+        d = d.where(_fail_on(~F.col("valid"), "undecodable JSON order message"))
     else:
-        d = d.where(F.col("_order.valid"))
-    return d.select(*keep, "_order.order_id", "_order.province_id", "_order.order_price")
+        d = d.where(F.col("valid"))
+    return d.select(*keep, "order_id", "province_id", "order_price")
 
 
 def parse_csv_orders(df: DataFrame, value: str = "value", keep: list[str] | None = None,

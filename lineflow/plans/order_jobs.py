@@ -6,19 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineflow.functions.formats import kv_line, tab_line, tuple_line
-from lineflow.functions.orders import decode_order_json, encode_order_json
-from lineflow.operators.records import decode_orders, parse_csv_orders, parse_key_counts
+from lineflow.functions.orders import encode_order_json
+from lineflow.operators.records import decode_orders, parse_csv_orders, parse_key_counts, with_decoded_orders
 from lineflow.operators.relational import max_record_by, top_k
 from lineflow.plans.common import CSV_ORDERS_SQL, VALID_ORDER_JSON_SQL, VALID_ORDERS_SQL, output_dir
+from lineflow.operators.partitioning import spread
 from lineflow.sources.tables import read_table
 from lineflow.sources.topics import publish_to_kafka
 
 ENVELOPE_KEYS = ["kafka_partition", "kafka_offset"]
 
 
+def _json_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed JSON order topic, spread over the cores when it scans as too few splits."""
+    return spread(read_table(spark, data_dir, "order_json"))
+
+
 def parse_order_json(spark: SparkSession, data_dir: str, on_error: str = "drop") -> DataFrame:
     """Typed orders from the JSON topic; undecodable messages dropped (or failing the job)."""
-    raw = read_table(spark, data_dir, "order_json")
+    raw = _json_topic(spark, data_dir)
     return decode_orders(raw, "value", keep=ENVELOPE_KEYS, on_error=on_error)
 
 
@@ -60,16 +66,16 @@ def order_json_validation(spark: SparkSession, data_dir: str, output: str | None
     (kafka_partition, kafka_offset, msg_key, value).  Returns the quarantine.
     """
     out = output_dir(spark, "order_json_validation", output)
-    raw = read_table(spark, data_dir, "order_json")
-    d = raw.withColumn("_o", decode_order_json("value"))
-    ok = F.col("_o.valid")
+    raw = _json_topic(spark, data_dir)
+    d = with_decoded_orders(raw, "value", keep=[*ENVELOPE_KEYS, "msg_key", "value"])
+    ok = F.col("valid")
     tagged = d.select(
         *ENVELOPE_KEYS,
         F.when(~ok, F.col("msg_key")).alias("msg_key"),
         F.when(~ok, F.col("value")).alias("value"),
-        F.when(ok, F.col("_o.order_id")).alias("order_id"),
-        F.col("_o.province_id").alias("province_id"),
-        F.col("_o.order_price").alias("order_price"),
+        F.when(ok, F.col("order_id")).alias("order_id"),
+        F.when(ok, F.col("province_id")).alias("province_id"),
+        F.when(ok, F.col("order_price")).alias("order_price"),
         F.when(ok, F.lit("accepted")).otherwise(F.lit("quarantine")).alias("status"))
     tagged.write.mode("errorifexists").partitionBy("status").parquet(out)
     return read_quarantine(spark, out)
@@ -90,7 +96,7 @@ FROM order_json WHERE NOT {VALID_ORDER_JSON_SQL}"""
 
 def province_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue (DECIMAL(28,2)) and order count per province and UTC day of the JSON topic."""
-    orders = decode_orders(read_table(spark, data_dir, "order_json"), "value", keep=["ts"])
+    orders = decode_orders(_json_topic(spark, data_dir), "value", keep=["ts"])
     return (orders.groupBy(_utc_day("ts").alias("day"), "province_id")
                   .agg(F.sum("order_price").alias("total"), F.count(F.lit(1)).alias("orders")))
 
@@ -123,7 +129,7 @@ QUALIFY rank <= 3"""
 
 def top_provinces_by_order_count(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` provinces with the most valid JSON orders, ranked, ties to the smaller id."""
-    orders = decode_orders(read_table(spark, data_dir, "order_json"), "value")
+    orders = decode_orders(_json_topic(spark, data_dir), "value")
     counts = orders.groupBy("province_id").agg(F.count(F.lit(1)).alias("n"))
     return top_k(counts, "province_id", "n", k).select("province_id", "n", "rank")
 
@@ -139,7 +145,7 @@ def largest_order_per_province(spark: SparkSession, data_dir: str) -> DataFrame:
 
     "Later" is the greatest (ts, kafka_partition, kafka_offset).
     """
-    orders = decode_orders(read_table(spark, data_dir, "order_json"), "value",
+    orders = decode_orders(_json_topic(spark, data_dir), "value",
                            keep=["ts", "kafka_partition", "kafka_offset"])
     cols = ["order_id", "order_price", "ts", "kafka_partition", "kafka_offset"]
     picked = max_record_by(orders, ["province_id"],

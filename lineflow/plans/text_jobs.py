@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lineflow.functions.formats import tab_line
 from lineflow.operators import text as T
 from lineflow.operators.custom import custom_flat_map, custom_reduce_by_key
+from lineflow.operators.partitioning import spread
 from lineflow.plans.common import freeze, output_dir, tokens_sql
 from lineflow.sources.sinks import write_bucketed_lines, write_lines
 from lineflow.sources.tables import read_table
@@ -170,7 +171,7 @@ def custom_flat_map_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     into zero or more (line_no, pos, word) rows; the result equals the
     built-in tokenizer's.
     """
-    lines = read_table(spark, data_dir, "text_lines").select("line_no", "line")
+    lines = spread(read_table(spark, data_dir, "text_lines").select("line_no", "line"))
     return custom_flat_map(lines, _tokens_of_batch, "line_no bigint, pos int, word string",
                            setup=_compile_space_splitter)
 
