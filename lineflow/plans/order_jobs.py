@@ -213,3 +213,28 @@ ORDER_JSON_PUBLISH_SQL = f"""SELECT order_id AS key,
   '{{"orderId":' || to_json(order_id) || ',"provinceId":' || CAST(province_id AS VARCHAR)
   || ',"orderPrice":' || CAST(order_price AS VARCHAR) || '}}' AS value
 FROM ({CSV_ORDERS_SQL})"""
+
+
+RECORD_IDENTITY = ["topic", "kafka_partition", "kafka_offset"]
+
+
+def order_totals_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and order count per province, counting each topic record once.
+
+    Landing after a consumer restart repeats records verbatim under the same
+    identity (topic, partition, offset).  Only valid orders are kept before
+    the de-duplication, so the shuffle on the identity carries the few
+    decoded columns rather than the raw messages.
+    """
+    orders = decode_orders(_json_topic(spark, data_dir), "value", keep=["topic", *ENVELOPE_KEYS])
+    once = orders.dropDuplicates(RECORD_IDENTITY)
+    return once.groupBy("province_id").agg(F.sum("order_price").alias("total"),
+                                           F.count(F.lit(1)).alias("orders"))
+
+
+ORDER_TOTALS_EXACTLY_ONCE_SQL = f"""SELECT province_id, CAST(sum(order_price) AS DECIMAL(28,2)) AS total, count(*) AS orders
+FROM (SELECT DISTINCT topic, kafka_partition, kafka_offset,
+        CAST(json_extract_string(value, '$.provinceId') AS INTEGER) AS province_id,
+        CAST(json_extract_string(value, '$.orderPrice') AS DECIMAL(18,2)) AS order_price
+      FROM order_json WHERE {VALID_ORDER_JSON_SQL})
+GROUP BY province_id"""

@@ -66,6 +66,17 @@ ORDER_TOTALS_SQL = f"""SELECT province_id, CAST(sum(order_price) AS DECIMAL(28,2
 FROM ({VALID_ORDERS_SQL}) GROUP BY province_id"""
 
 
+def order_totals_exactly_once_stream(spark: SparkSession, data_dir: str, work: str | None = None,
+                                     trigger: dict | None = None, max_files: int | None = None,
+                                     timeout_s: float = 1800) -> DataFrame:
+    """Streaming revenue and order count per province, each topic record counted once."""
+    work = _work(spark, "order_totals_exactly_once", work)
+    q = O.exactly_once_totals(_source(spark, data_dir, "order_json", max_files), f"{work}/checkpoint",
+                              f"{work}/totals", trigger=trigger or REPLAY_TRIGGER)
+    await_done(q, timeout_s)
+    return spark.read.parquet(f"{work}/totals").select("province_id", "total", "orders")
+
+
 def derby_memory_url(name: str | None = None) -> str:
     """An in-process Derby database that lives as long as this JVM (no server)."""
     return f"jdbc:derby:memory:{name or 'lineflow_' + uuid.uuid4().hex[:8]};create=true"

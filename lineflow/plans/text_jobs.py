@@ -194,3 +194,31 @@ def custom_reduce_exception_counts(spark: SparkSession, data_dir: str) -> DataFr
     pairs = hits.where(F.instr("word", T.EXCEPTION_MARKER) > 1).select("word", F.lit(1).cast("bigint").alias("n"))
     return custom_reduce_by_key(pairs, ["word"], _sum_counts, "word string, n bigint")
 
+
+
+# An application log entry starts with its date, time with milliseconds and level:
+# "2025-03-01 00:04:10,800 WARN [thread] class - message".
+LOG_ENTRY_PATTERN = r"^(\d{4}-\d{2}-\d{2}) \d{2}:\d{2}:\d{2},\d{3} (\S+) "
+
+
+def log_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log entries per node, day and level.
+
+    The node is the folder of the log file, the day and level come from the
+    entry's own header; continuation lines (stack frames, ``Caused by``,
+    empty lines) are not entries and are not counted.
+    """
+    lines = read_table(spark, data_dir, "log_lines").where(F.col("line").rlike(LOG_ENTRY_PATTERN))
+    node = F.element_at(F.split(F.col("path"), "/"), -2)
+    day = F.to_date(F.regexp_extract("line", LOG_ENTRY_PATTERN, 1))
+    level = F.regexp_extract("line", LOG_ENTRY_PATTERN, 2)
+    return (lines.groupBy(node.alias("node"), day.alias("day"), level.alias("level"))
+                 .agg(F.count(F.lit(1)).alias("n")))
+
+
+LOG_LEVEL_COUNTS_SQL = """SELECT string_split(path, '/')[-2] AS node,
+  CAST(regexp_extract(line, '^(\\d{4}-\\d{2}-\\d{2}) \\d{2}:\\d{2}:\\d{2},\\d{3} (\\S+) ', 1) AS DATE) AS day,
+  regexp_extract(line, '^(\\d{4}-\\d{2}-\\d{2}) \\d{2}:\\d{2}:\\d{2},\\d{3} (\\S+) ', 2) AS level,
+  count(*) AS n
+FROM log_lines WHERE regexp_matches(line, '^(\\d{4}-\\d{2}-\\d{2}) \\d{2}:\\d{2}:\\d{2},\\d{3} (\\S+) ')
+GROUP BY 1, 2, 3"""

@@ -42,6 +42,13 @@ class Feed:
         pq.write_table(pa.Table.from_pylist(recs, schema=TOPIC), f"{self.folder}/batch-{self.n:04d}.parquet")
         self.n += 1
 
+    def add_records(self, recs):
+        """Add a batch of explicit (offset, value, seconds) records, e.g. repeats of earlier ones."""
+        rows = [{"kafka_offset": o, "kafka_partition": 0, "topic": "t", "msg_key": None, "value": v,
+                 "ts": EPOCH + dt.timedelta(seconds=sec)} for o, v, sec in recs]
+        pq.write_table(pa.Table.from_pylist(rows, schema=TOPIC), f"{self.folder}/batch-{self.n:04d}.parquet")
+        self.n += 1
+
     def stream(self, spark):
         schema = spark.read.parquet(self.folder).schema
         return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(self.folder)
@@ -225,3 +232,12 @@ def test_request_response(spark, tmp_dir):
     run(L.request_response(stream_of(spark, folder), f"{tmp_dir}/ck", f"{tmp_dir}/out", "!!", REPLAY_TRIGGER))
     assert multiset(rows(spark.read.parquet(f"{tmp_dir}/out"))) == multiset(
         [(1, "hello!!"), (2, "!!"), (3, None), (4, "的 !!")])
+
+
+def test_exactly_once_totals_drop_repeated_records(spark, tmp_dir):
+    feed = Feed(f"{tmp_dir}/in")
+    feed.add_records([(0, json_order(1, "1.00"), 100), (1, json_order(2, "2.00"), 101), (2, "{bad", 102)])
+    # A consumer restart lands offsets 1 and 2 again, verbatim, next to a new record.
+    feed.add_records([(1, json_order(2, "2.00"), 101), (2, "{bad", 102), (3, json_order(2, "0.50"), 103)])
+    run(O.exactly_once_totals(feed.stream(spark), f"{tmp_dir}/ck", f"{tmp_dir}/t", trigger=REPLAY_TRIGGER))
+    assert sorted(rows(spark.read.parquet(f"{tmp_dir}/t"))) == [(1, Decimal("1.00"), 1), (2, Decimal("2.50"), 2)]
