@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lineflow.session import freeze, run_dir
 
-__all__ = ["freeze", "output_dir", "tokens_sql", "VALID_ORDER_JSON_SQL", "VALID_ORDERS_SQL", "CSV_ORDERS_SQL"]
+__all__ = ["freeze", "save_result", "output_dir", "tokens_sql", "VALID_ORDER_JSON_SQL", "VALID_ORDERS_SQL", "CSV_ORDERS_SQL"]
+
+
+def save_result(df: DataFrame, spark: SparkSession, job: str) -> DataFrame:
+    """Write a job's result as a Parquet table in a new run folder and return that table.
+
+    The result is computed once; its text outputs are then written from the
+    table, and a lost executor re-reads table files instead of recomputing
+    the job.
+    """
+    path = f"{run_dir(spark, job)}/result"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def output_dir(spark: SparkSession, job: str, given: str | None) -> str:

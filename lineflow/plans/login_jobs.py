@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lineflow.functions.formats import tab_line
 from lineflow.operators.joins import broadcast_if_bounded, right_join
 from lineflow.operators.relational import collect_by_key, last_wins
-from lineflow.plans.common import freeze, output_dir
+from lineflow.plans.common import output_dir, save_result
 from lineflow.sources.sinks import write_lines
 from lineflow.sources.tables import read_table
 from lineflow.sources.text import delimited_fields, routed_lines
@@ -55,7 +55,7 @@ def login_enrichment_job(spark: SparkSession, data_dir: str, output: str | None
     enriched = (logins.join(users, "user_id", "inner")
                       .join(sexes, "sex_id", "left")
                       .select("id", "name", "sex", "time"))
-    enriched = freeze(enriched)
+    enriched = save_result(enriched, spark, "login_enrichment")
     write_lines(enriched, tab_line("id", "name", "sex", "time"),
                 output_dir(spark, "login_enrichment", output))
     return enriched

@@ -50,6 +50,8 @@ def order_totals_to_kv(spark: SparkSession, data_dir: str,
     the work folder.  Returns the final (province_id, total).
     """
     work = _work(spark, "order_totals_to_kv", work)
+    if client_factory is None and not spark.conf.get("spark.master", "").startswith("local"):
+        raise ValueError("pass client_factory (for example lineflow.sources.kv.redis_factory) on a cluster")
     factory = client_factory or directory_factory(f"{work}/hash")
     q = O.totals_to_kv(_source(spark, data_dir, "order_json", max_files), f"{work}/checkpoint",
                        f"{work}/totals", factory, hash_name, trigger or REPLAY_TRIGGER)
@@ -93,6 +95,8 @@ def order_window_top3_to_jdbc(spark: SparkSession, data_dir: str, jdbc_url: str
     Derby database is used.  Returns every closed window's leaderboard.
     """
     work = _work(spark, "order_window_top3", work)
+    if jdbc_url is None and not spark.conf.get("spark.master", "").startswith("local"):
+        raise ValueError("pass jdbc_url: an in-process database is only shared by a local-mode session")
     url = jdbc_url or derby_memory_url()
     props = jdbc_properties or ({"driver": DERBY_DRIVER} if url.startswith("jdbc:derby:") else {})
     q = O.gap_window_top_k_to_jdbc(_source(spark, data_dir, "order_json", max_files),

@@ -12,7 +12,7 @@ from lineflow.functions.formats import tab_line
 from lineflow.operators import text as T
 from lineflow.operators.custom import custom_flat_map, custom_reduce_by_key
 from lineflow.operators.partitioning import spread
-from lineflow.plans.common import freeze, output_dir, tokens_sql
+from lineflow.plans.common import output_dir, save_result, tokens_sql
 from lineflow.sources.sinks import write_bucketed_lines, write_lines
 from lineflow.sources.tables import read_table
 from lineflow.sources.text import text_scan
@@ -40,7 +40,7 @@ def exception_count_job(spark: SparkSession, data_dir: str, output: str | None =
     A token counts when its first ``Exception:`` starts after its first
     character (``java.io.IOException:`` counts, ``Exception:`` does not).
     """
-    counts = freeze(T.exception_token_count(read_table(spark, data_dir, "log_lines")))
+    counts = save_result(T.exception_token_count(read_table(spark, data_dir, "log_lines")), spark, "exception_count")
     write_lines(counts, tab_line("word", "n"), output_dir(spark, "exception_count", output))
     return counts
 
@@ -64,7 +64,7 @@ def stopword_count_job(spark: SparkSession, data_dir: str, filtered_output: str
     filtered_path = output_dir(spark, "stopword_filtered", filtered_output)
     write_lines(kept, "word", filtered_path)
     remaining = spark.read.option("lineSep", "\n").text(filtered_path).withColumnRenamed("value", "word")
-    counts = freeze(remaining.groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+    counts = save_result(remaining.groupBy("word").agg(F.count(F.lit(1)).alias("n")), spark, "stopword_count")
     write_lines(counts, tab_line("word", "n"), output_dir(spark, "stopword_count", output))
     return counts
 
@@ -81,7 +81,8 @@ def class_bucketed_word_count(spark: SparkSession, data_dir: str, output: str |
     Classes: ASCII digits or empty (0), ASCII lower case (1), ASCII upper
     case (2), anything else (3).
     """
-    counts = freeze(T.class_bucketed_word_count(read_table(spark, data_dir, "text_lines")))
+    counts = save_result(T.class_bucketed_word_count(read_table(spark, data_dir, "text_lines")),
+                         spark, "class_bucketed_word_count")
     write_bucketed_lines(counts, "bucket", ["word"], tab_line("word", "n"),
                          output_dir(spark, "class_bucketed_word_count", output))
     return counts
