@@ -10,7 +10,6 @@ from typing import Any, Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -33,26 +32,31 @@ def custom_flat_map(df: DataFrame, fn: Callable[..., pd.DataFrame], schema: Stru
 
 
 def custom_reduce_by_key(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
-                         schema: StructType | str, combinable: bool = True,
-                         salt_buckets: int | None = None) -> DataFrame:
+                         schema: StructType | str, combinable: bool = True) -> DataFrame:
     """Reduce all rows of each key with ``fn(group) -> rows``.
 
     When ``combinable`` (the default), ``fn`` must accept its own output as
-    input, like a combiner: rows are first reduced in ``salt_buckets``
-    random slices of each key, then the partial results of a key are
-    reduced once more.  A hot key is thus spread over many tasks, and the
-    final call sees at most one partial result per slice.  With
-    ``combinable=False`` each key is reduced in one call, so a key's rows
-    must fit in one task's memory.
+    input, like a combiner: every input partition first reduces its own
+    rows per key (batch by batch, then once more over the partial rows),
+    and each key's partial results are then reduced in one final call.  A
+    hot key thus costs one partial row per input partition, and the
+    assignment of rows to reductions is deterministic, so a recomputed task
+    gives the same partials.  With ``combinable=False`` each key is reduced
+    in one call, so a key's rows must fit in one task's memory.
     """
     if not combinable:
         return df.groupBy(*keys).applyInPandas(fn, schema)
-    n = salt_buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = df.withColumn("_slice", F.floor(F.rand(7) * n).cast("int"))
-    out_cols = [f.name for f in (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields]
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    out_cols = [f.name for f in struct.fields]
 
-    def reduce_slice(group: pd.DataFrame) -> pd.DataFrame:
-        return fn(group.drop(columns=["_slice"]))[out_cols]
+    def reduce_frame(frame: pd.DataFrame) -> pd.DataFrame:
+        parts = [fn(group)[out_cols] for _, group in frame.groupby(keys, sort=False, dropna=False)]
+        return pd.concat(parts, ignore_index=True) if parts else frame.iloc[0:0][out_cols]
 
-    partial = salted.groupBy(*keys, "_slice").applyInPandas(reduce_slice, schema)
-    return partial.groupBy(*keys).applyInPandas(fn, schema)
+    def combine_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        partials = [reduce_frame(batch) for batch in batches if len(batch)]
+        if partials:
+            yield reduce_frame(pd.concat(partials, ignore_index=True))
+
+    partial = df.mapInPandas(combine_partition, struct)
+    return partial.groupBy(*keys).applyInPandas(fn, struct)

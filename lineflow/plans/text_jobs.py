@@ -186,9 +186,9 @@ def custom_reduce_exception_counts(spark: SparkSession, data_dir: str) -> DataFr
     """Exception-token counts of the log lines, reduced per token by a caller-style function.
 
     Each counted token becomes (word, 1); the reducer sums a word's values.
-    It accepts its own output, so each word is first reduced in random
-    slices and then once more, which keeps a very frequent token from
-    loading one task.
+    It accepts its own output, so each input partition first reduces its
+    own rows per word and the partial counts are reduced once more, which
+    keeps a very frequent token from loading one task.
     """
     lines = read_table(spark, data_dir, "log_lines")
     hits = T.tokenize(lines.where(F.col("line").contains(T.EXCEPTION_MARKER)), "line")
