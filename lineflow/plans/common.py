@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lineflow.session import freeze, run_dir
+from lineflow.sources.tables import read_table
+from lineflow.sources.text import text_scan
 
-__all__ = ["freeze", "save_result", "output_dir", "tokens_sql", "VALID_ORDER_JSON_SQL", "VALID_ORDERS_SQL", "CSV_ORDERS_SQL"]
+__all__ = ["freeze", "save_result", "input_lines", "output_dir", "tokens_sql", "VALID_ORDER_JSON_SQL", "VALID_ORDERS_SQL", "CSV_ORDERS_SQL"]
 
 
 def save_result(df: DataFrame, spark: SparkSession, job: str) -> DataFrame:
@@ -21,6 +23,16 @@ def save_result(df: DataFrame, spark: SparkSession, job: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def input_lines(spark: SparkSession, data_dir: str | None, table: str,
+                paths: str | list[str] | None) -> DataFrame:
+    """Lines to process: the text files at ``paths`` when given, else the landed ``table``."""
+    if paths:
+        return text_scan(spark, paths)
+    if data_dir is None:
+        raise ValueError(f"give data_dir (with table {table!r}) or input paths")
+    return read_table(spark, data_dir, table)
+
+
 def output_dir(spark: SparkSession, job: str, given: str | None) -> str:
     """The caller's output folder, or a new one for this run of ``job``."""
     return given or f"{run_dir(spark, job)}/output"

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from lineflow.functions.formats import tab_line
 from lineflow.operators.joins import broadcast_if_bounded, right_join
 from lineflow.operators.relational import collect_by_key, last_wins
-from lineflow.plans.common import output_dir, save_result
+from lineflow.plans.common import input_lines, output_dir, save_result
 from lineflow.sources.sinks import write_lines
 from lineflow.sources.tables import read_table
-from lineflow.sources.text import delimited_fields, routed_lines
+from lineflow.sources.text import delimited_fields, numbered_lines, routed_lines
 
 USER_FILE = "userinfo.txt"
 SEX_FILE = "sex.txt"
@@ -26,9 +26,18 @@ def side_file(lookup_lines: DataFrame, file_name: str, key: str, value: str) ->
                             keep=["line_no"], skip_empty=True)
 
 
-def lookup_last_line(lookup_lines: DataFrame, file_name: str, key: str, value: str) -> DataFrame:
-    """A side file reduced to one row per key: the value of its greatest line_no."""
-    return last_wins(side_file(lookup_lines, file_name, key, value), [key], ["line_no"], [value, "line_no"])
+def lookup_last_line(lookup_lines: DataFrame, file_name: str, key: str, value: str,
+                     order: list[str] | None = None) -> DataFrame:
+    """A side file reduced to one row per key: the value of its last line.
+
+    "Last" is the greatest ``order`` (default: line_no).
+    """
+    order = order or ["line_no"]
+    lines = routed_lines(lookup_lines, file_name).where(F.col("line") != "")
+    fields = F.split(F.col("line"), "\t", -1)
+    rows = lines.select(*order, F.get(fields, 0).alias(key), F.get(fields, 1).alias(value))
+    keep = [value] + [c for c in order if c != value]
+    return last_wins(rows, [key], order, keep)
 
 
 def login_fields(login_lines: DataFrame) -> DataFrame:
@@ -36,22 +45,31 @@ def login_fields(login_lines: DataFrame) -> DataFrame:
     return delimited_fields(login_lines, ["id", "user_id", "sex_id", "time"])
 
 
-def login_enrichment_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def login_enrichment_job(spark: SparkSession, data_dir: str | None, output: str | None = None,
+                         login_paths: str | list[str] | None = None,
+                         side_paths: str | list[str] | None = None) -> DataFrame:
     """Enrich logins with user names and sex labels, keeping only logins of known users.
 
+    Logins come from ``login_paths`` or the landed login_lines table, side
+    files from ``side_paths`` or the landed lookup_lines table.
     Lookups come from the side files ``userinfo.txt`` (required) and
     ``sex.txt`` (optional), routed by base name, each reduced to its last
     line per key so logins never multiply.  An unknown sex code gives NULL,
     written as ``null`` in the tab-joined output lines.
     """
-    lookups = read_table(spark, data_dir, "lookup_lines")
+    if side_paths:
+        # Side files read from disk: lines are numbered within each file and
+        # a later file (by path) wins over an earlier one.
+        lookups, order = numbered_lines(spark, side_paths), ["path", "line_no"]
+    else:
+        lookups, order = read_table(spark, data_dir, "lookup_lines"), ["line_no"]
     users = broadcast_if_bounded(
-        lookup_last_line(lookups, USER_FILE, "user_id", "name").select("user_id", "name"),
+        lookup_last_line(lookups, USER_FILE, "user_id", "name", order).select("user_id", "name"),
         LOOKUP_BROADCAST_ROWS)
     sexes = broadcast_if_bounded(
-        lookup_last_line(lookups, SEX_FILE, "sex_id", "sex").select("sex_id", "sex"),
+        lookup_last_line(lookups, SEX_FILE, "sex_id", "sex", order).select("sex_id", "sex"),
         LOOKUP_BROADCAST_ROWS)
-    logins = login_fields(read_table(spark, data_dir, "login_lines"))
+    logins = login_fields(input_lines(spark, data_dir, "login_lines", login_paths))
     enriched = (logins.join(users, "user_id", "inner")
                       .join(sexes, "sex_id", "left")
                       .select("id", "name", "sex", "time"))

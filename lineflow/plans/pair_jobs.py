@@ -9,7 +9,7 @@ from lineflow.functions.formats import tab_line
 from lineflow.operators.ordering import chunk_rows, with_position
 from lineflow.operators.records import strict_int
 from lineflow.operators.relational import global_sum
-from lineflow.plans.common import output_dir
+from lineflow.plans.common import input_lines, output_dir
 from lineflow.sources.sinks import write_lines
 from lineflow.sources.tables import read_table
 
@@ -32,13 +32,15 @@ def pair_fields(lines: DataFrame, keep: list[str] | None = None, strict: bool =
     return lines.select(*(keep or []), first.alias("first"), second.alias("second"))
 
 
-def pair_sort_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def pair_sort_job(spark: SparkSession, data_dir: str | None, output: str | None = None,
+                  input_paths: str | list[str] | None = None) -> DataFrame:
     """Distinct integer pairs in numeric order of first, then second, written one per line.
 
     Reading is strict: a bad integer fails the job.  Returns (first, second,
     position) with the 1-based position in the written order.
     """
-    pairs = pair_fields(read_table(spark, data_dir, "int_pairs"), strict=True).distinct()
+    lines = input_lines(spark, data_dir, "int_pairs", input_paths)
+    pairs = pair_fields(lines, strict=True).distinct()
     ordered = with_position(pairs, [F.col("first"), F.col("second")], "position")
     write_lines(ordered, tab_line("first", "second"), output_dir(spark, "pair_sort", output))
     return ordered.select("first", "second", "position")

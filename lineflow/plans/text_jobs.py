@@ -12,19 +12,21 @@ from lineflow.functions.formats import tab_line
 from lineflow.operators import text as T
 from lineflow.operators.custom import custom_flat_map, custom_reduce_by_key
 from lineflow.operators.partitioning import spread
-from lineflow.plans.common import output_dir, save_result, tokens_sql
+from lineflow.plans.common import input_lines, output_dir, save_result, tokens_sql
 from lineflow.sources.sinks import write_bucketed_lines, write_lines
 from lineflow.sources.tables import read_table
 from lineflow.sources.text import text_scan
 
 
-def ranked_word_count_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Count the words of the text lines and write ``(word,n)`` lines, most frequent first.
+def ranked_word_count_job(spark: SparkSession, data_dir: str | None, output: str | None = None,
+                          input_paths: str | list[str] | None = None) -> DataFrame:
+    """Count the words of text lines and write ``(word,n)`` lines, most frequent first.
 
-    Returns (word, n, rank); rank follows n descending, then word.  The
-    output folder must not exist yet.
+    Lines come from the text files at ``input_paths`` or the landed
+    text_lines table.  Returns (word, n, rank); rank follows n descending,
+    then word.  The output folder must not exist yet.
     """
-    ranked = T.ranked_word_count(read_table(spark, data_dir, "text_lines"))
+    ranked = T.ranked_word_count(input_lines(spark, data_dir, "text_lines", input_paths))
     line = F.concat(F.lit("("), F.col("word"), F.lit(","), F.col("n").cast("string"), F.lit(")"))
     write_lines(ranked, line, output_dir(spark, "ranked_word_count", output))
     return ranked.select("word", "n", "rank")
@@ -34,13 +36,18 @@ RANKED_WORD_COUNT_SQL = f"""SELECT word, n, row_number() OVER (ORDER BY n DESC,
 FROM (SELECT word, count(*) AS n FROM (SELECT unnest({tokens_sql()}) AS word FROM text_lines) GROUP BY word)"""
 
 
-def exception_count_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Count exception tokens in the log lines and write ``token<TAB>n`` lines.
+def exception_count_job(spark: SparkSession, data_dir: str | None, output: str | None = None,
+                        input_paths: str | list[str] | None = None) -> DataFrame:
+    """Count exception tokens in log lines and write ``token<TAB>n`` lines.
+
+    Lines come from the log files at ``input_paths`` or the landed
+    log_lines table.
 
     A token counts when its first ``Exception:`` starts after its first
     character (``java.io.IOException:`` counts, ``Exception:`` does not).
     """
-    counts = save_result(T.exception_token_count(read_table(spark, data_dir, "log_lines")), spark, "exception_count")
+    lines = input_lines(spark, data_dir, "log_lines", input_paths)
+    counts = save_result(T.exception_token_count(lines), spark, "exception_count")
     write_lines(counts, tab_line("word", "n"), output_dir(spark, "exception_count", output))
     return counts
 
@@ -50,16 +57,17 @@ FROM (SELECT unnest({tokens_sql()}) AS word FROM log_lines)
 WHERE strpos(word, 'Exception:') > 1 GROUP BY word"""
 
 
-def stopword_count_job(spark: SparkSession, data_dir: str, filtered_output: str | None = None,
-                       output: str | None = None) -> DataFrame:
+def stopword_count_job(spark: SparkSession, data_dir: str | None, filtered_output: str | None = None,
+                       output: str | None = None, input_paths: str | list[str] | None = None,
+                       stop_words_path: str | None = None) -> DataFrame:
     """Remove stop words from the text lines, keep the filtered tokens, then count them.
 
     Two stages, as the filtered tokens are an output of their own: the
     remaining tokens are written one per line to ``filtered_output``, then
     that file set is read back and counted (``word<TAB>n`` lines).
     """
-    stop = T.stop_words_from_lines(read_table(spark, data_dir, "stop_words"))
-    tokens = T.tokenize(read_table(spark, data_dir, "text_lines"), "line")
+    stop = T.stop_words_from_lines(input_lines(spark, data_dir, "stop_words", stop_words_path))
+    tokens = T.tokenize(input_lines(spark, data_dir, "text_lines", input_paths), "line")
     kept = T.remove_stop_words(tokens, stop)
     filtered_path = output_dir(spark, "stopword_filtered", filtered_output)
     write_lines(kept, "word", filtered_path)
@@ -75,13 +83,14 @@ tokens AS (SELECT unnest({tokens_sql()}) AS word FROM text_lines)
 SELECT word, count(*) AS n FROM tokens WHERE word NOT IN (SELECT word FROM stop) GROUP BY word"""
 
 
-def class_bucketed_word_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def class_bucketed_word_count(spark: SparkSession, data_dir: str | None, output: str | None = None,
+                              input_paths: str | list[str] | None = None) -> DataFrame:
     """Word count split into four token classes, one output folder per class sorted by word.
 
     Classes: ASCII digits or empty (0), ASCII lower case (1), ASCII upper
     case (2), anything else (3).
     """
-    counts = save_result(T.class_bucketed_word_count(read_table(spark, data_dir, "text_lines")),
+    counts = save_result(T.class_bucketed_word_count(input_lines(spark, data_dir, "text_lines", input_paths)),
                          spark, "class_bucketed_word_count")
     write_bucketed_lines(counts, "bucket", ["word"], tab_line("word", "n"),
                          output_dir(spark, "class_bucketed_word_count", output))

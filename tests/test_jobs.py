@@ -149,3 +149,37 @@ def test_text_file_scan_round_trip(spark, tmp_dir):
             fh.write("".join(s + "\n" for s in lines))
     got = multiset(rows(text_jobs.scan_text_files(spark, root)))
     assert got == multiset([(p, s) for p, ls in files.items() for s in ls])
+
+
+def write_files(root: str, files: dict[str, list[str]]) -> None:
+    for rel, lines in files.items():
+        path = os.path.join(root, rel.lstrip("/"))
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            fh.write("".join(s + "\n" for s in lines))
+
+
+def test_numbered_lines(spark, tmp_dir):
+    from lineflow.sources.text import numbered_lines
+
+    write_files(tmp_dir, {"a.txt": ["x", "", "y z"], "b.txt": [""], "c.txt": []})
+    got = sorted((os.path.basename(p), n, s) for p, n, s in rows(numbered_lines(spark, tmp_dir)))
+    assert got == [("a.txt", 1, "x"), ("a.txt", 2, ""), ("a.txt", 3, "y z"), ("b.txt", 1, "")]
+
+
+def test_jobs_read_files_like_tables(spark, tmp_dir, login_dir):
+    files = os.path.join(tmp_dir, "files")
+    write_files(files, {"logs/login.log": [s for _, s in LOGINS],
+                        "side/cache/sex.txt": [s for p, s in SEX],
+                        "side/cache/userinfo.txt": [s for p, s in USERS if p == "/cache/userinfo.txt"],
+                        "side/cache/userinfo.txt.bak": ["9\tghost"]})
+    from_files = login_jobs.login_enrichment_job(
+        spark, None, output=os.path.join(tmp_dir, "o1"), login_paths=os.path.join(files, "logs"),
+        side_paths=os.path.join(files, "side"))
+    from_tables = login_jobs.login_enrichment_job(spark, login_dir, output=os.path.join(tmp_dir, "o2"))
+    assert multiset(rows(from_files)) == multiset(rows(from_tables))
+    text = os.path.join(tmp_dir, "text")
+    write_files(text, {"a.txt": ["b a c b", "a b d"], "sub/b.txt": ["c e e", ""]})
+    ranked = text_jobs.ranked_word_count_job(spark, None, output=os.path.join(tmp_dir, "o3"), input_paths=text)
+    assert sorted(rows(ranked), key=lambda r: r[2]) == [
+        ("b", 3, 1), ("a", 2, 2), ("c", 2, 3), ("e", 2, 4), ("", 1, 5), ("d", 1, 6)]
