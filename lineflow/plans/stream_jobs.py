@@ -286,10 +286,14 @@ def custom_keyed_state_totals(spark: SparkSession, data_dir: str, work: str | No
 # --- line, counter and request streams ---------------------------------------------------------
 
 
-def stream_error_lines(spark: SparkSession, data_dir: str, needle: str = "error", console_rows: int | None = 10,
+def stream_error_lines(spark: SparkSession, data_dir: str, needle: str = "error", console_rows: int | None = None,
                        work: str | None = None, trigger: dict | None = None,
                        max_files: int | None = None, timeout_s: float = 1800) -> DataFrame:
-    """Log lines containing ``error`` (case-sensitive), emitted once each and printed per batch."""
+    """Log lines containing ``error`` (case-sensitive), emitted once each and printed per batch.
+
+    Every matching line of a batch is printed (``console_rows`` limits the
+    printout, not the output).
+    """
     work = _work(spark, "stream_error_lines", work)
     q = L.error_lines(_source(spark, data_dir, "log_lines", max_files), f"{work}/checkpoint",
                       f"{work}/matches", needle, ["line_no", "line"], console_rows,

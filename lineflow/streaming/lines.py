@@ -17,12 +17,12 @@ from lineflow.streaming.runner import (
 
 
 def error_lines(lines: DataFrame, checkpoint: str, output: str, needle: str = "error",
-                keep: list[str] | None = None, console_rows: int | None = 10,
+                keep: list[str] | None = None, console_rows: int | None = None,
                 trigger: dict | None = None) -> StreamingQuery:
     """Lines containing ``needle`` (case-sensitive), appended to ``output`` and printed.
 
-    Each batch prints its first ``console_rows`` matches, like a console
-    sink; every match is written once under ``output``.
+    Each batch prints its matches (at most ``console_rows`` when given, like
+    a console sink's preview); every match is written once under ``output``.
     """
     keep = keep or ["line"]
     matches = lines.where(F.col("line").contains(needle)).select(*keep)
@@ -31,7 +31,7 @@ def error_lines(lines: DataFrame, checkpoint: str, output: str, needle: str = "e
         batch = batch.persist()
         try:
             write_batch_part(batch, output, batch_id)
-            if console_rows:
+            if console_rows != 0:
                 print_batch(batch, f"-- batch {batch_id} --", num_rows=console_rows)
         finally:
             batch.unpersist()

@@ -206,7 +206,7 @@ def test_word_count_stream_with_restart(spark, tmp_dir):
 def test_error_lines_and_running_sum(spark, tmp_dir):
     folder = lines_feed(tmp_dir, [["an error here", "ERROR only", "terror"], ["errors", "fine"]])
     run(L.error_lines(stream_of(spark, folder), f"{tmp_dir}/ck", f"{tmp_dir}/m", keep=["line_no", "line"],
-                      console_rows=None, trigger=REPLAY_TRIGGER))
+                      console_rows=0, trigger=REPLAY_TRIGGER))
     assert sorted(rows(spark.read.parquet(f"{tmp_dir}/m").select("line_no", "line"))) == [
         (0, "an error here"), (2, "terror"), (3, "errors")]
     feed_dir = f"{tmp_dir}/counter"
