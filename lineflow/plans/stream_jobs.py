@@ -33,7 +33,9 @@ def _work(spark: SparkSession, job: str, work: str | None) -> str:
 
 
 def _source(spark: SparkSession, data_dir: str, table: str, max_files: int | None) -> DataFrame:
-    return stream_table(spark, data_dir, table, max_files)
+    # JSON decoding is the CPU-heavy step, so the JSON topic is spread over
+    # the cores when its files scan as too few splits.
+    return stream_table(spark, data_dir, table, max_files, spread=(table == "order_json"))
 
 
 # --- order topic ------------------------------------------------------------------------------

@@ -17,18 +17,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, spread: bool = False) -> DataFrame:
     """Read table ``name`` as a stream of its files (a replayable file source).
 
     A table that is a single Parquet file is streamed from its folder with
-    a file-name filter, since a file path itself cannot be streamed.
+    a file-name filter, since a file path itself cannot be streamed.  With
+    ``spread``, a table whose files scan as fewer splits than the cluster
+    has cores is round-robined over the cores in every batch, for
+    CPU-heavy decoding; a large table is left as it is.
     """
     path = table_path(data_dir, name)
-    schema = spark.read.parquet(path).schema
+    static = spark.read.parquet(path)
+    schema = static.schema
+    target = spark.sparkContext.defaultParallelism
+    needs_spread = spread and static.rdd.getNumPartitions() < target
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     local = path[len("file:"):] if path.startswith("file:") else path
     if "://" not in local and os.path.isfile(local):
-        return reader.option("pathGlobFilter", os.path.basename(local)).parquet(os.path.dirname(local))
-    return reader.parquet(path)
+        stream = reader.option("pathGlobFilter", os.path.basename(local)).parquet(os.path.dirname(local))
+    else:
+        stream = reader.parquet(path)
+    return stream.repartition(target) if needs_spread else stream
