@@ -14,9 +14,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     parallelism); a large table already scans as many splits and is
     returned unchanged, with no extra shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
         current = df.rdd.getNumPartitions()
     except Exception:
+        # Sessions without direct access to the partition count keep the plan as it is.
         return df
     return df.repartition(target) if current < target else df

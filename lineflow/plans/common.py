@@ -20,7 +20,7 @@ def save_result(df: DataFrame, spark: SparkSession, job: str) -> DataFrame:
     """
     path = f"{run_dir(spark, job)}/result"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def input_lines(spark: SparkSession, data_dir: str | None, table: str,

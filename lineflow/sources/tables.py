@@ -29,8 +29,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     path = table_path(data_dir, name)
     static = spark.read.parquet(path)
     schema = static.schema
-    target = spark.sparkContext.defaultParallelism
-    needs_spread = spread and static.rdd.getNumPartitions() < target
+    spread_to = _spread_target(static) if spread else None
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -39,4 +38,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
         stream = reader.option("pathGlobFilter", os.path.basename(local)).parquet(os.path.dirname(local))
     else:
         stream = reader.parquet(path)
-    return stream.repartition(target) if needs_spread else stream
+    return stream.repartition(spread_to) if spread_to else stream
+
+
+def _spread_target(static: DataFrame) -> int | None:
+    """Cores to spread over when the table scans as fewer splits than that, else None."""
+    try:
+        target = static.sparkSession.sparkContext.defaultParallelism
+        return target if static.rdd.getNumPartitions() < target else None
+    except Exception:
+        return None

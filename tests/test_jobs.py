@@ -183,3 +183,14 @@ def test_jobs_read_files_like_tables(spark, tmp_dir, login_dir):
     ranked = text_jobs.ranked_word_count_job(spark, None, output=os.path.join(tmp_dir, "o3"), input_paths=text)
     assert sorted(rows(ranked), key=lambda r: r[2]) == [
         ("b", 3, 1), ("a", 2, 2), ("c", 2, 3), ("e", 2, 4), ("", 1, 5), ("d", 1, 6)]
+
+
+def test_on_error_fail_stops_jobs_with_bad_rows(spark, tmp_dir):
+    vals = [(None, "o1,1,1.00"), (None, "o2,x,1.00")]
+    data = write_tables(tmp_dir, {"order_csv": topic_table(vals),
+                                  "order_json": topic_table([(None, '{"provinceId":"1","orderPrice":1}')])})
+    with pytest.raises(Exception, match="malformed CSV order"):
+        order_jobs.top_provinces_by_revenue(spark, data, on_error="fail").collect()
+    with pytest.raises(Exception, match="undecodable JSON"):
+        order_jobs.parse_order_json(spark, data, on_error="fail").collect()
+    assert rows(order_jobs.top_provinces_by_revenue(spark, data)) == [(1, Decimal("1.00"), 1)]
