@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lineflow.session import freeze, run_dir
+from lineflow.session import run_dir
 from lineflow.sources.tables import read_table
 from lineflow.sources.text import text_scan
 
-__all__ = ["freeze", "save_result", "input_lines", "output_dir", "tokens_sql", "VALID_ORDER_JSON_SQL", "VALID_ORDERS_SQL", "CSV_ORDERS_SQL"]
+__all__ = ["save_result", "input_lines", "output_dir", "tokens_sql", "VALID_ORDER_JSON_SQL", "VALID_ORDERS_SQL", "CSV_ORDERS_SQL"]
 
 
 def save_result(df: DataFrame, spark: SparkSession, job: str) -> DataFrame:

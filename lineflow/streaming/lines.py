@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lineflow.operators.text import tokenize
+from lineflow.operators.text import contains_filter, tokenize
 from lineflow.sources.sinks import print_batch
 from lineflow.streaming.runner import (
     start_file_sink,
@@ -25,7 +25,7 @@ def error_lines(lines: DataFrame, checkpoint: str, output: str, needle: str = "e
     a console sink's preview); every match is written once under ``output``.
     """
     keep = keep or ["line"]
-    matches = lines.where(F.col("line").contains(needle)).select(*keep)
+    matches = contains_filter(lines, needle).select(*keep)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
