@@ -58,8 +58,10 @@ def decode_order_json(value: Column | str, price_type: str = PRICE_TYPE) -> Colu
     ``provinceId`` is a JSON integer that fits in INT and whose
     ``orderPrice`` is a JSON number: the wire fields are read as VARIANT, so
     a quoted number or a null is seen as such.  A missing field, malformed
-    text, a non-object or a NULL message is invalid.  Field names match
-    exactly; extra fields are ignored.
+    text (anywhere in the message), a non-object or a NULL message is
+    invalid.  Field names match exactly; extra fields are ignored.  As with
+    a default Jackson mapper, a repeated field takes its last value and
+    text after the closing brace is not read.
     """
     return F.element_at(decoded_order_array(value, price_type), 1)
 

@@ -30,6 +30,8 @@ JSON_CASES = [
     ('{"orderId":"q","provinceId":3000000000,"orderPrice":1}', None),
     ('{"orderId":"q","ProvinceId":11,"orderPrice":1}', None),
     ('{"orderId":"q","provinceId":11,"orderPr', None),
+    ('{"provinceId":1,"orderPrice":2,"note":"cut sh', None),
+    ('{"provinceId":1,"orderPrice":2,}', None),
     ('[1,2]', None),
     ('', None),
     (None, None),
