@@ -26,10 +26,15 @@ _RECORD_BITS = 33
 _RECORD_MASK = (1 << _RECORD_BITS) - 1
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
+# Ranges per shuffle partition for per-key positions: a hot key's ranges are
+# hashed to reducers, and several ranges per reducer even out the load.
+RANGES_PER_PARTITION = 4
+
+
+def _partitions(df: DataFrame, num_partitions: int | None, factor: int = 1) -> int:
     if num_partitions:
         return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return factor * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _exclusive_prefix(df: DataFrame, part: str, value: str, out: str) -> DataFrame:
@@ -104,7 +109,8 @@ def position_within_key(df: DataFrame, keys: list[str], order: list[Column | str
     per-(key, range) count, whose groups hold at most one row per range.
     """
     if bucket is None:
-        df = range_bucket(df, order, "_bucket", num_partitions)
+        n = _partitions(df, num_partitions, RANGES_PER_PARTITION)
+        df = range_bucket(df, order, "_bucket", n)
         bucket = "_bucket"
     per = df.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("_c"))
     w_before = (Window.partitionBy(*keys).orderBy(bucket)

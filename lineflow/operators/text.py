@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lineflow.functions.tokens import nested_tokens, split_tokens, token_class
 from lineflow.operators.joins import broadcast_if_bounded
-from lineflow.operators.ordering import position_within_key, range_bucket, with_position
+from lineflow.operators.ordering import RANGES_PER_PARTITION, position_within_key, range_bucket, with_position
 
 EXCEPTION_MARKER = "Exception:"
 
@@ -103,7 +103,8 @@ def word_running_count(lines: DataFrame, line: str = "line", line_no: str = "lin
     Lines are cut into balanced ranges of ``line_no`` before tokenizing, so a
     very frequent word is counted range by range instead of in one task.
     """
-    ranged = range_bucket(lines.select(line_no, line), [F.col(line_no)], "_bucket", num_partitions)
+    n = num_partitions or RANGES_PER_PARTITION * int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = range_bucket(lines.select(line_no, line), [F.col(line_no)], "_bucket", n)
     tokens = tokenize(ranged, line, keep=[line_no, "_bucket"], pos="pos")
     out = position_within_key(tokens, ["word"], [F.col(line_no), F.col("pos")], "n", bucket="_bucket")
     return out.select(line_no, F.col("pos").cast("int").alias("pos"), "word", "n")

@@ -156,3 +156,21 @@ def test_combine_lists_and_map_upsert(spark):
         F.create_map(F.lit("a"), F.lit(1), F.lit("b"), F.lit(2)).alias("m"))
     up = m.select(map_upsert(map_upsert("m", "c", F.lit(3)), "a", F.lit(9)).alias("m")).first()["m"]
     assert up == {"a": 9, "b": 2, "c": 3}
+
+
+def test_hot_key_is_spread_over_tasks(spark):
+    # One key holds a third of the rows; no task may receive that whole third.
+    n_rows = 30_000
+    data = [(i, "hot" if i % 3 == 0 else f"w{i % 997}") for i in range(n_rows)]
+    df = spark.createDataFrame(data, "pos bigint, word string")
+    out = position_within_key(df, ["word"], [F.col("pos")], "n", num_partitions=32)
+    # Adaptive execution would merge these small partitions into one; measure without it.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tagged = out.withColumn("p", F.spark_partition_id()).where(F.col("word") == "hot")
+        hot_per_task = [r["count"] for r in tagged.groupBy("p").count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(hot_per_task) > 1 and max(hot_per_task) <= (n_rows // 3) / 2
+    hot = {r["pos"]: r["n"] for r in out.where(F.col("word") == "hot").collect()}
+    assert hot == {i: i // 3 + 1 for i in range(0, n_rows, 3)}
