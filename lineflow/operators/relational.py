@@ -73,3 +73,43 @@ def top_k_per_group(df: DataFrame, group: list[str], key: str, metric: str, k: i
     """Top ``k`` rows of every group by ``metric`` desc, ties to the smaller ``key``."""
     w = Window.partitionBy(*group).orderBy(F.col(metric).desc(), F.col(key).asc())
     return df.withColumn(rank, F.row_number().over(w).cast("int")).where(F.col(rank) <= k)
+
+
+# Copies of one row value emitted per task by the multiset operations.
+COPIES_PER_CHUNK = 100_000
+
+
+def _side_counts(a: DataFrame, b: DataFrame, cols: list[str]) -> DataFrame:
+    """Per distinct row value: its count in ``a`` (m) and in ``b`` (n), combined map-side."""
+    tagged = (a.select(*cols, F.lit(1).cast("bigint").alias("_a"), F.lit(0).cast("bigint").alias("_b"))
+               .unionByName(b.select(*cols, F.lit(0).cast("bigint").alias("_a"),
+                                     F.lit(1).cast("bigint").alias("_b"))))
+    return tagged.groupBy(*cols).agg(F.sum("_a").alias("_m"), F.sum("_b").alias("_n"))
+
+
+def _replicate(counts: DataFrame, cols: list[str], copies, chunk: int) -> DataFrame:
+    """``copies`` rows of every value, generated in chunks spread over tasks.
+
+    A value with many copies is split into chunks of at most ``chunk``
+    copies; chunks are shuffled by (value, chunk id) before being expanded,
+    so one hot value does not make one task emit all of its copies.
+    """
+    c = counts.select(*cols, copies.alias("_c")).where(F.col("_c") > 0)
+    chunks = c.select(*cols, "_c", F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                                        F.floor((F.col("_c") - 1) / chunk).cast("bigint")))
+                      .alias("_chunk"))
+    sized = chunks.withColumn("_k", F.least(F.lit(chunk).cast("bigint"), F.col("_c") - F.col("_chunk") * chunk))
+    spread = sized.repartition(*[F.col(x) for x in cols], F.col("_chunk"))
+    return spread.select(*cols, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_k"))).alias("_i")).drop("_i")
+
+
+def multiset_intersect(a: DataFrame, b: DataFrame, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
+    """Rows of ``a`` and ``b`` with min(m, n) copies of a value seen m and n times."""
+    cols = a.columns
+    return _replicate(_side_counts(a, b, cols), cols, F.least("_m", "_n"), chunk)
+
+
+def multiset_except(a: DataFrame, b: DataFrame, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
+    """Rows of ``a`` less those of ``b``: max(m - n, 0) copies of each value."""
+    cols = a.columns
+    return _replicate(_side_counts(a, b, cols), cols, F.greatest(F.col("_m") - F.col("_n"), F.lit(0)), chunk)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lineflow.functions.formats import tab_line
 from lineflow.operators.ordering import chunk_rows, with_position
 from lineflow.operators.records import strict_int
-from lineflow.operators.relational import global_sum
+from lineflow.operators.relational import global_sum, multiset_except, multiset_intersect
 from lineflow.plans.common import input_lines, output_dir
 from lineflow.sources.sinks import write_lines
 from lineflow.sources.tables import read_table
@@ -116,13 +116,16 @@ def pair_intersect_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_intersect_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Multiset intersection: min(m, n) copies of a pair seen m and n times."""
-    return _file_pairs(spark, data_dir, FILE_A).intersectAll(_file_pairs(spark, data_dir, FILE_B))
+    """Multiset intersection: min(m, n) copies of a pair seen m and n times.
+
+    Copies of a much-repeated pair are generated in chunks over many tasks.
+    """
+    return multiset_intersect(_file_pairs(spark, data_dir, FILE_A), _file_pairs(spark, data_dir, FILE_B))
 
 
 def pair_except_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multiset difference: max(m - n, 0) copies of a pair seen m times in a and n in b."""
-    return _file_pairs(spark, data_dir, FILE_A).exceptAll(_file_pairs(spark, data_dir, FILE_B))
+    return multiset_except(_file_pairs(spark, data_dir, FILE_A), _file_pairs(spark, data_dir, FILE_B))
 
 
 def _side(path: str) -> str:

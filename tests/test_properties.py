@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lineflow.operators.ordering import position_within_key, running_total, with_position
+from lineflow.operators.relational import multiset_except, multiset_intersect
 
 pairs = st.lists(st.tuples(st.integers(-2, 2), st.integers(-2, 2)), max_size=25)
 
@@ -29,6 +30,8 @@ def test_multiset_laws(spark, a_rows, b_rows):
     assert counter_of(a.intersect(b)) == Counter(set(ca) & set(cb))
     assert counter_of(a.intersectAll(b)) == ca & cb
     assert counter_of(a.exceptAll(b)) == ca - cb
+    assert counter_of(multiset_intersect(a, b, chunk=2)) == ca & cb
+    assert counter_of(multiset_except(a, b, chunk=3)) == ca - cb
 
 
 @settings(max_examples=8, deadline=None)

@@ -15,6 +15,8 @@ from lineflow.operators.relational import (
     global_sum,
     last_wins,
     max_record_by,
+    multiset_except,
+    multiset_intersect,
     sum_by_key,
     top_k,
     top_k_per_group,
@@ -174,3 +176,12 @@ def test_hot_key_is_spread_over_tasks(spark):
     assert len(hot_per_task) > 1 and max(hot_per_task) <= (n_rows // 3) / 2
     hot = {r["pos"]: r["n"] for r in out.where(F.col("word") == "hot").collect()}
     assert hot == {i: i // 3 + 1 for i in range(0, n_rows, 3)}
+
+
+def test_multiset_ops_spread_hot_value(spark):
+    a = spark.createDataFrame([(1, 1)] * 50 + [(2, 2)] * 3 + [(None, 5)] * 2, "x int, y int")
+    b = spark.createDataFrame([(1, 1)] * 40 + [(2, 2)] * 5 + [(None, 5)], "x int, y int")
+    got = multiset(rows(multiset_intersect(a, b, chunk=7)))
+    assert got == multiset([(1, 1)] * 40 + [(2, 2)] * 3 + [(None, 5)])
+    assert multiset(rows(multiset_except(a, b, chunk=4))) == multiset([(1, 1)] * 10 + [(None, 5)])
+    assert multiset(rows(a.intersectAll(b))) == got
