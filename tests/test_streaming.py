@@ -255,3 +255,20 @@ def test_order_serving_feeds_hash_and_leaderboard(spark, tmp_dir):
     assert DirectoryHash(f"{tmp_dir}/kv").read_all("totals") == {"1": "31.00", "2": "1.00"}
     # The newest closed window is the 150-second window ending at 1160, holding 8 + 16.
     assert rows(spark.read.jdbc(url, "BOARD", properties=props)) == [(1, Decimal("24.00"), 1)]
+
+
+def test_late_rows_within_watermark_count(spark, tmp_dir):
+    feed = Feed(f"{tmp_dir}/in")
+    t = 100_000
+    feed.add([json_order(1, "1"), json_order(1, "2")], seconds=[t, t + 20_000])
+    # Two hours late: inside the three-hour watermark delay.
+    feed.add([json_order(1, "4")], seconds=[t + 20_000 - 7200 + 3])
+    feed.add([json_order(2, "1")], seconds=[t + 60_000])
+    run(O.window_top_k(feed.stream(spark), f"{tmp_dir}/ck", f"{tmp_dir}/h", "10 seconds", None, "total",
+                       trigger=REPLAY_TRIGGER))
+    got = window_totals(spark, f"{tmp_dir}/h")
+    ends = {end: total for end, total in got}
+    assert ends[t + 10] == Decimal("1.00")
+    assert ends[t + 20_000 + 10] == Decimal("2.00")
+    assert ends[t + 20_000 - 7200 + 10] == Decimal("4.00")
+    assert len(got) == len(ends) == 3
