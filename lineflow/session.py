@@ -8,14 +8,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every lineflow job is written for: adaptive execution (runtime
-# coalescing and skew-join splitting), UTC session time and, for the
-# open-vocabulary streaming aggregations, the RocksDB state store.
+# coalescing and skew-join splitting) and UTC session time.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+}
+
+# State kept off the JVM heap, for streams whose state has no natural bound
+# (the running word count over an open vocabulary).  Watermarked windows
+# and per-province totals stay small and run faster on the default store.
+ROCKSDB_STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
@@ -23,7 +28,11 @@ RECOMMENDED_CONF = {
 
 def build_session(app_name: str = "lineflow", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with :data:`RECOMMENDED_CONF` plus ``conf``."""
+    """Create (or reuse) a session with :data:`RECOMMENDED_CONF` plus ``conf``.
+
+    Add :data:`ROCKSDB_STATE_CONF` to ``conf`` for a long-running word count
+    over a large vocabulary.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

@@ -41,7 +41,11 @@ def error_lines(lines: DataFrame, checkpoint: str, output: str, needle: str = "e
 
 def word_counts(lines: DataFrame, checkpoint: str, changes: str,
                 trigger: dict | None = None) -> StreamingQuery:
-    """Running word count; each batch reports the words it saw with their counts so far."""
+    """Running word count; each batch reports the words it saw with their counts so far.
+
+    The state holds every word ever seen; for a large vocabulary run it with
+    :data:`lineflow.session.ROCKSDB_STATE_CONF`.
+    """
     counts = tokenize(lines, "line").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
