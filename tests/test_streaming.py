@@ -272,3 +272,20 @@ def test_late_rows_within_watermark_count(spark, tmp_dir):
     assert ends[t + 20_000 + 10] == Decimal("2.00")
     assert ends[t + 20_000 - 7200 + 10] == Decimal("4.00")
     assert len(got) == len(ends) == 3
+
+
+def test_word_count_on_rocksdb_state(spark, tmp_dir):
+    from lineflow.session import ROCKSDB_STATE_CONF
+
+    key, value = next(iter(ROCKSDB_STATE_CONF.items()))
+    folder = lines_feed(tmp_dir, [["a b a", "c"], ["a  "]])
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        run(L.word_counts(stream_of(spark, folder), f"{tmp_dir}/ck", f"{tmp_dir}/c", REPLAY_TRIGGER))
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+    assert dict(rows(latest_per_key(spark, f"{tmp_dir}/c", ["word"]))) == {"a": 3, "b": 1, "c": 1}
