@@ -63,17 +63,21 @@ def login_enrichment_job(spark: SparkSession, data_dir: str | None, output: str
         lookups, order = numbered_lines(spark, side_paths), ["path", "line_no"]
     else:
         lookups, order = read_table(spark, data_dir, "lookup_lines"), ["line_no"]
-    users = broadcast_if_bounded(
-        lookup_last_line(lookups, USER_FILE, "user_id", "name", order).select("user_id", "name"),
-        LOOKUP_BROADCAST_ROWS)
-    sexes = broadcast_if_bounded(
-        lookup_last_line(lookups, SEX_FILE, "sex_id", "sex", order).select("sex_id", "sex"),
-        LOOKUP_BROADCAST_ROWS)
-    logins = login_fields(input_lines(spark, data_dir, "login_lines", login_paths))
-    enriched = (logins.join(users, "user_id", "inner")
-                      .join(sexes, "sex_id", "left")
-                      .select("id", "name", "sex", "time"))
-    enriched = save_result(enriched, spark, "login_enrichment")
+    # The reduced lookups are cached: the size check and the join then share
+    # one reduction, and the cache is dropped once the result table is saved.
+    user_table = lookup_last_line(lookups, USER_FILE, "user_id", "name", order).select("user_id", "name").persist()
+    sex_table = lookup_last_line(lookups, SEX_FILE, "sex_id", "sex", order).select("sex_id", "sex").persist()
+    try:
+        users = broadcast_if_bounded(user_table, LOOKUP_BROADCAST_ROWS)
+        sexes = broadcast_if_bounded(sex_table, LOOKUP_BROADCAST_ROWS)
+        logins = login_fields(input_lines(spark, data_dir, "login_lines", login_paths))
+        enriched = (logins.join(users, "user_id", "inner")
+                          .join(sexes, "sex_id", "left")
+                          .select("id", "name", "sex", "time"))
+        enriched = save_result(enriched, spark, "login_enrichment")
+    finally:
+        user_table.unpersist()
+        sex_table.unpersist()
     write_lines(enriched, tab_line("id", "name", "sex", "time"),
                 output_dir(spark, "login_enrichment", output))
     return enriched
