@@ -1,8 +1,8 @@
 """Decoders and encoders for order and key/count messages.
 
 Every decoder returns a struct column so one pass over the message text
-yields both the typed fields and the verdict; the DataFrame-level helpers in
-:mod:`lineflow.operators.records` turn the verdict into dropped rows, a
+yields both the typed fields and a validity flag; the DataFrame-level helpers in
+:mod:`lineflow.operators.records` turn the flag into dropped rows, a
 quarantine or a failed job.
 """
 
@@ -29,7 +29,7 @@ _WIRE_SCHEMA = "orderId string, provinceId variant, orderPrice variant"
 
 
 def _order_fields(o: Column, price_type: str) -> Column:
-    """Typed order fields and the verdict, from the parsed wire struct ``o``."""
+    """Typed order fields and the validity flag, from the parsed wire struct ``o``."""
     province = F.try_variant_get(o["provinceId"], "$", "int")
     price = F.try_variant_get(o["orderPrice"], "$", price_type)
     valid = (F.coalesce(F.schema_of_variant(o["provinceId"]).rlike(_JSON_INTEGER_TYPES), F.lit(False))
@@ -43,7 +43,7 @@ def decoded_order_array(value: Column | str, price_type: str = PRICE_TYPE) -> Co
     """A one-element array holding the decoded order of ``value`` (see :func:`decode_order_json`).
 
     The message is parsed once and the parsed struct is bound by a lambda,
-    so every field and the verdict come from that single parse; ``inline``
+    so every field and the validity flag come from that single parse; ``inline``
     of this array yields the decoded columns.
     """
     parsed = F.from_json(_col(value), _WIRE_SCHEMA)

@@ -42,12 +42,12 @@ def test_exception_tokens(spark):
 
 
 STOP_SAMPLE = [
-    "Hadoop is a framework that allows for the distributed processing of large data sets",
-    "across clusters of computers using simple programming models It is designed to scale",
-    "up from single servers to thousands of machines each offering local computation and storage",
-    "grep searches the named input FILEs for lines containing a match to the given PATTERN",
-    "which is a regular expression and grep prints the matching lines by default",
-    "it also can find which files in a folder contain a word",
+    "A river runs past the mill and the baker buys flour from the miller",
+    "the miller is a patient man who keeps a ledger of every sack",
+    "In winter the river freezes and the wheel of the mill is still",
+    "children skate on the ice while the baker bakes bread for a feast",
+    "the feast is held in the hall which is lit by a hundred candles",
+    "a quiet town is a happy town say the old men of the hall",
 ]
 
 
