@@ -289,3 +289,18 @@ def test_word_count_on_rocksdb_state(spark, tmp_dir):
         else:
             spark.conf.set(key, previous)
     assert dict(rows(latest_per_key(spark, f"{tmp_dir}/c", ["word"]))) == {"a": 3, "b": 1, "c": 1}
+
+
+def test_job_restart_on_same_work_folder_adds_nothing(spark, tmp_dir):
+    import os as _os
+
+    from lineflow.plans import stream_jobs
+    from tests.conftest import data_root
+
+    data = _os.path.join(data_root(), "sf0.001")
+    work = f"{tmp_dir}/work"
+    first = sorted(rows(stream_jobs.order_totals_to_kv(spark, data, work=work)))
+    again = sorted(rows(stream_jobs.order_totals_to_kv(spark, data, work=work)))
+    assert first == again and len(first) > 0
+    hashed = stream_jobs.read_directory_hash(work)
+    assert hashed == {str(p): f"{t:.2f}" for p, t in first}
