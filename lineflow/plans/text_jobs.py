@@ -232,3 +232,24 @@ LOG_LEVEL_COUNTS_SQL = """SELECT string_split(path, '/')[-2] AS node,
   count(*) AS n
 FROM log_lines WHERE regexp_matches(line, '^(\\d{4}-\\d{2}-\\d{2}) \\d{2}:\\d{2}:\\d{2},\\d{3} (\\S+) ')
 GROUP BY 1, 2, 3"""
+
+
+def exception_count_by_node_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exception tokens per log node and UTC hour, to see where and when failures cluster.
+
+    Tokens count as in :func:`exception_count_job`; the node is the folder of
+    the log file and the hour is the start of the UTC hour in which the line
+    was written.
+    """
+    lines = read_table(spark, data_dir, "log_lines").where(F.col("line").contains(T.EXCEPTION_MARKER))
+    node = F.element_at(F.split(F.col("path"), "/"), -2)
+    hour = F.timestamp_micros(F.floor(F.unix_micros("ts") / F.lit(3_600_000_000)).cast("bigint") * 3_600_000_000)
+    tokens = T.tokenize(lines.select(node.alias("node"), hour.alias("hour"), "line"), "line", keep=["node", "hour"])
+    counted = tokens.where(F.instr(F.col("word"), T.EXCEPTION_MARKER) > 1)
+    return counted.groupBy("node", "hour", "word").agg(F.count(F.lit(1)).alias("n"))
+
+
+EXCEPTION_COUNT_BY_NODE_HOUR_SQL = f"""SELECT node, make_timestamp(hour_us) AS hour, word, count(*) AS n
+FROM (SELECT string_split(path, '/')[-2] AS node, (epoch_us(ts) // 3600000000) * 3600000000 AS hour_us,
+        unnest({tokens_sql()}) AS word FROM log_lines)
+WHERE strpos(word, 'Exception:') > 1 GROUP BY 1, 2, 3"""
