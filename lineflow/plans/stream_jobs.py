@@ -81,6 +81,22 @@ def order_totals_exactly_once_stream(spark: SparkSession, data_dir: str, work: s
     return spark.read.parquet(f"{work}/totals").select("province_id", "total", "orders")
 
 
+def province_hourly_revenue_stream(spark: SparkSession, data_dir: str, work: str | None = None,
+                                   trigger: dict | None = None, max_files: int | None = None,
+                                   timeout_s: float = 1800) -> DataFrame:
+    """Revenue and order count per province and UTC hour, each hour written once when closed."""
+    work = _work(spark, "province_hourly_revenue", work)
+    q = O.hourly_revenue(_source(spark, data_dir, "order_json", max_files), f"{work}/checkpoint",
+                         f"{work}/history", trigger=trigger or REPLAY_TRIGGER)
+    await_done(q, timeout_s)
+    cols = ["window_start", "window_end", "province_id", "total", "orders"]
+    try:
+        return spark.read.parquet(f"{work}/history").select(*cols)
+    except Exception:
+        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, province_id int, "
+                                         "total decimal(28,2), orders bigint")
+
+
 def derby_memory_url(name: str | None = None) -> str:
     """An in-process Derby database that lives as long as this JVM (no server)."""
     return f"jdbc:derby:memory:{name or 'lineflow_' + uuid.uuid4().hex[:8]};create=true"
@@ -193,6 +209,14 @@ def order_cumulative_top_k(spark: SparkSession, data_dir: str, k: int = 3, work:
     return spark.read.parquet(f"{work}/leaderboard").select("province_id", "total", "rank")
 
 
+PROVINCE_HOURLY_REVENUE_SQL = f"""SELECT make_timestamp(start_us) AS window_start,
+  make_timestamp(start_us + {3600 * _US}) AS window_end, province_id,
+  CAST(sum(order_price) AS DECIMAL(28,2)) AS total, count(*) AS orders
+FROM (SELECT t // {3600 * _US} * {3600 * _US} AS start_us, province_id, order_price FROM {_ORDERS_US})
+WHERE start_us + {3600 * _US} <= {_CLOSED}
+GROUP BY start_us, province_id"""
+
+
 ORDER_CUMULATIVE_TOP_K_SQL = f"""SELECT province_id, total,
   CAST(row_number() OVER (ORDER BY total DESC, province_id) AS INTEGER) AS rank
 FROM ({ORDER_TOTALS_SQL}) QUALIFY rank <= 3"""
