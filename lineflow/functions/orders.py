@@ -78,11 +78,12 @@ def encode_order_json(order_id: Column | str, province_id: Column | str,
 
 # Characters a whitespace trim removes: every code point up to and including
 # the space.  A message made only of these is blank.
-_BLANK = r"^[\x00-\x20]*$"
+_BLANK = r"\A[\x00-\x20]*\z"
 
 
 def _strip_trailing_commas(text: Column) -> Column:
-    return F.regexp_replace(text, ",+$", "")
+    # \z is the very end of the text; $ would also match before a final newline.
+    return F.regexp_replace(text, r",+\z", "")
 
 
 def parse_order_csv(value: Column | str, price_type: str = PRICE_TYPE) -> Column:
@@ -119,7 +120,7 @@ def parse_key_count_csv(value: Column | str) -> Column:
     or a bad count make the row ``bad``.
     """
     text = _col(value)
-    guarded = F.coalesce(text.rlike("^,+$"), F.lit(False))
+    guarded = F.coalesce(text.rlike(r"\A,+\z"), F.lit(False))
     fields = F.split(_strip_trailing_commas(text), ",", -1)
     count = F.trim(F.get(fields, 1)).try_cast("int")
     ok = text.isNotNull() & (text != "") & (F.size(fields) == 2) & count.isNotNull()

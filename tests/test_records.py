@@ -137,3 +137,12 @@ def test_batch_time_truncates_millis(spark):
     df = spark.createDataFrame([("2025-03-01 00:00:00.123456",), ("2025-12-31 23:59:59.999999",)], "s string")
     got = [r[0] for r in df.select(batch_time(F.to_timestamp("s"))).collect()]
     assert got == ["2025/03/01 00:00:00:123", "2025/12/31 23:59:59:999"]
+
+
+def test_csv_trailing_commas_only_at_the_very_end(spark):
+    df = values_df(spark, ["o,1,2.5,\n", "o,1,2.5,", ",\n", "a,1,\n"])
+    got = {r["kafka_offset"] for r in parse_csv_orders(df, keep=["kafka_offset"]).collect()}
+    assert got == {1}
+    kc = {r["kafka_offset"]: r["province"] for r in parse_key_counts(values_df(spark, [",\n", ",,", "a,1,\n"]),
+                                                                     keep=["kafka_offset"]).collect()}
+    assert kc == {}
