@@ -22,16 +22,19 @@ STARTING_OFFSETS = "latest"
 def kafka_options(bootstrap_servers: str, topic: str, partitions: list[int] | None = None,
                   num_partitions: int | None = None,
                   records_per_partition: int = RECORDS_PER_PARTITION,
-                  starting_offsets: str = STARTING_OFFSETS) -> dict[str, str]:
+                  starting_offsets: str = STARTING_OFFSETS,
+                  fail_on_data_loss: bool = True) -> dict[str, str]:
     """Reader options for a rate-capped Kafka topic.
 
     With ``partitions`` the reader is assigned exactly those partitions;
     otherwise it subscribes to the whole topic.  Kafka's trigger cap is a
     total across partitions, so the per-partition cap is multiplied by the
-    number of partitions read (``num_partitions`` when subscribing).
+    number of partitions read (``num_partitions`` when subscribing).  By
+    default a gap in the offsets (records deleted before they were read)
+    stops the query instead of silently leaving them out of the totals.
     """
     opts = {"kafka.bootstrap.servers": bootstrap_servers, "startingOffsets": starting_offsets,
-            "failOnDataLoss": "false"}
+            "failOnDataLoss": str(fail_on_data_loss).lower()}
     if partitions:
         opts["assign"] = json.dumps({topic: list(partitions)})
         n = len(partitions)

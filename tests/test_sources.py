@@ -18,6 +18,7 @@ def test_kafka_options_assign_and_subscribe():
     assert json.loads(assigned["assign"]) == {"sale-orders-json": [0]}
     assert assigned["startingOffsets"] == "latest"
     assert assigned["maxOffsetsPerTrigger"] == "10000"
+    assert assigned["failOnDataLoss"] == "true"
     subscribed = topics.kafka_options("broker:9092", "t", num_partitions=3)
     assert subscribed["subscribe"] == "t" and "assign" not in subscribed
     assert subscribed["maxOffsetsPerTrigger"] == "30000"
