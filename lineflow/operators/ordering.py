@@ -26,15 +26,13 @@ _RECORD_BITS = 33
 _RECORD_MASK = (1 << _RECORD_BITS) - 1
 
 
-# Ranges per shuffle partition for per-key positions: a hot key's ranges are
-# hashed to reducers, and several ranges per reducer even out the load.
-RANGES_PER_PARTITION = 4
-
-
-def _partitions(df: DataFrame, num_partitions: int | None, factor: int = 1) -> int:
+def _by_range(df: DataFrame, order: list[Column | str], num_partitions: int | None) -> DataFrame:
+    """Range-partition on ``order``: into ``num_partitions`` ranges, or as many as
+    adaptive execution finds right for the data (merged partitions are still
+    contiguous ranges, in order)."""
     if num_partitions:
-        return num_partitions
-    return factor * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartitionByRange(num_partitions, *order)
+    return df.repartitionByRange(*order)
 
 
 def _exclusive_prefix(df: DataFrame, part: str, value: str, out: str) -> DataFrame:
@@ -49,8 +47,7 @@ def range_bucket(df: DataFrame, order: list[Column | str], name: str = "_bucket"
 
     With ``sort`` the rows are also sorted by ``order`` inside each range.
     """
-    n = _partitions(df, num_partitions)
-    ranged = df.repartitionByRange(n, *order)
+    ranged = _by_range(df, order, num_partitions)
     if sort:
         ranged = ranged.sortWithinPartitions(*order)
     return freeze(ranged.withColumn(name, F.spark_partition_id()))
@@ -67,8 +64,7 @@ def with_position(df: DataFrame, order: list[Column | str], name: str = "positio
     position order, partition by partition, so it can be written as an
     ordered file set.
     """
-    n = _partitions(df, num_partitions)
-    tagged = freeze(df.repartitionByRange(n, *order)
+    tagged = freeze(_by_range(df, order, num_partitions)
                       .sortWithinPartitions(*order)
                       .withColumn("_rid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_rid"), _RECORD_BITS)
@@ -109,8 +105,7 @@ def position_within_key(df: DataFrame, keys: list[str], order: list[Column | str
     per-(key, range) count, whose groups hold at most one row per range.
     """
     if bucket is None:
-        n = _partitions(df, num_partitions, RANGES_PER_PARTITION)
-        df = range_bucket(df, order, "_bucket", n)
+        df = range_bucket(df, order, "_bucket", num_partitions)
         bucket = "_bucket"
     per = df.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("_c"))
     w_before = (Window.partitionBy(*keys).orderBy(bucket)

@@ -2,7 +2,8 @@
 
 Each job reads its table as a stream of files, runs until everything
 present has been processed (``availableNow``), and returns what its sink
-holds at the end.  Pass ``trigger=DEFAULT_TRIGGER`` (and a ``work`` folder)
+holds at the end.  A new job keeps its state in one partition per core
+(the number is fixed in its checkpoint from then on).  Pass ``trigger=DEFAULT_TRIGGER`` (and a ``work`` folder)
 to run the same job continuously; a restarted job resumes from the
 checkpoint under ``work``.
 """
@@ -22,7 +23,14 @@ from lineflow.sources.tables import stream_table
 from lineflow.sources.topics import topic_records
 from lineflow.streaming import lines as L
 from lineflow.streaming import orders as O
-from lineflow.streaming.runner import REPLAY_TRIGGER, await_done, latest_per_key, start_file_sink
+from lineflow.streaming.runner import (
+    REPLAY_TRIGGER,
+    await_done,
+    cores,
+    latest_per_key,
+    shuffle_partitions,
+    start_file_sink,
+)
 from lineflow.streaming.state import running_total_state, start_keyed_state
 
 DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
@@ -55,8 +63,9 @@ def order_totals_to_kv(spark: SparkSession, data_dir: str,
     if client_factory is None and not spark.conf.get("spark.master", "").startswith("local"):
         raise ValueError("pass client_factory (for example lineflow.sources.kv.redis_factory) on a cluster")
     factory = client_factory or directory_factory(f"{work}/hash")
-    q = O.totals_to_kv(_source(spark, data_dir, "order_json", max_files), f"{work}/checkpoint",
-                       f"{work}/totals", factory, hash_name, trigger or REPLAY_TRIGGER)
+    with shuffle_partitions(spark, cores(spark)):
+        q = O.totals_to_kv(_source(spark, data_dir, "order_json", max_files), f"{work}/checkpoint",
+                           f"{work}/totals", factory, hash_name, trigger or REPLAY_TRIGGER)
     await_done(q, timeout_s)
     return spark.read.parquet(f"{work}/totals").select("province_id", "total")
 
@@ -75,8 +84,9 @@ def order_totals_exactly_once_stream(spark: SparkSession, data_dir: str, work: s
                                      timeout_s: float = 1800) -> DataFrame:
     """Streaming revenue and order count per province, each topic record counted once."""
     work = _work(spark, "order_totals_exactly_once", work)
-    q = O.exactly_once_totals(_source(spark, data_dir, "order_json", max_files), f"{work}/checkpoint",
-                              f"{work}/totals", trigger=trigger or REPLAY_TRIGGER)
+    with shuffle_partitions(spark, cores(spark)):
+        q = O.exactly_once_totals(_source(spark, data_dir, "order_json", max_files), f"{work}/checkpoint",
+                                  f"{work}/totals", trigger=trigger or REPLAY_TRIGGER)
     await_done(q, timeout_s)
     return spark.read.parquet(f"{work}/totals").select("province_id", "total", "orders")
 
@@ -86,8 +96,9 @@ def province_hourly_revenue_stream(spark: SparkSession, data_dir: str, work: str
                                    timeout_s: float = 1800) -> DataFrame:
     """Revenue and order count per province and UTC hour, each hour written once when closed."""
     work = _work(spark, "province_hourly_revenue", work)
-    q = O.hourly_revenue(_source(spark, data_dir, "order_json", max_files), f"{work}/checkpoint",
-                         f"{work}/history", trigger=trigger or REPLAY_TRIGGER)
+    with shuffle_partitions(spark, cores(spark)):
+        q = O.hourly_revenue(_source(spark, data_dir, "order_json", max_files), f"{work}/checkpoint",
+                             f"{work}/history", trigger=trigger or REPLAY_TRIGGER)
     await_done(q, timeout_s)
     cols = ["window_start", "window_end", "province_id", "total", "orders"]
     try:
@@ -117,9 +128,10 @@ def order_window_top3_to_jdbc(spark: SparkSession, data_dir: str, jdbc_url: str
         raise ValueError("pass jdbc_url: an in-process database is only shared by a local-mode session")
     url = jdbc_url or derby_memory_url()
     props = jdbc_properties or ({"driver": DERBY_DRIVER} if url.startswith("jdbc:derby:") else {})
-    q = O.gap_window_top_k_to_jdbc(_source(spark, data_dir, "order_json", max_files),
-                                   f"{work}/checkpoint", f"{work}/history", url, table, props,
-                                   trigger=trigger or REPLAY_TRIGGER)
+    with shuffle_partitions(spark, cores(spark)):
+        q = O.gap_window_top_k_to_jdbc(_source(spark, data_dir, "order_json", max_files),
+                                       f"{work}/checkpoint", f"{work}/history", url, table, props,
+                                       trigger=trigger or REPLAY_TRIGGER)
     await_done(q, timeout_s)
     return _history(spark, f"{work}/history", "total")
 
@@ -160,8 +172,9 @@ def order_tumbling_top_k(spark: SparkSession, data_dir: str, k: int = 3, work: s
 
 def _window_job(spark, data_dir, job, length, slide, metric, k, work, trigger, max_files, timeout_s):
     work = _work(spark, job, work)
-    q = O.window_top_k(_source(spark, data_dir, "order_json", max_files), f"{work}/checkpoint",
-                       f"{work}/history", length, slide, metric, k, trigger or REPLAY_TRIGGER)
+    with shuffle_partitions(spark, cores(spark)):
+        q = O.window_top_k(_source(spark, data_dir, "order_json", max_files), f"{work}/checkpoint",
+                           f"{work}/history", length, slide, metric, k, trigger or REPLAY_TRIGGER)
     await_done(q, timeout_s)
     return _history(spark, f"{work}/history", metric)
 
@@ -203,8 +216,9 @@ def order_cumulative_top_k(spark: SparkSession, data_dir: str, k: int = 3, work:
                            timeout_s: float = 1800) -> DataFrame:
     """All-time top ``k`` provinces by revenue, re-ranked and replaced after every batch."""
     work = _work(spark, "order_cumulative_top_k", work)
-    q = O.cumulative_top_k(_source(spark, data_dir, "order_json", max_files), f"{work}/checkpoint",
-                           f"{work}/leaderboard", k, trigger or REPLAY_TRIGGER)
+    with shuffle_partitions(spark, cores(spark)):
+        q = O.cumulative_top_k(_source(spark, data_dir, "order_json", max_files), f"{work}/checkpoint",
+                               f"{work}/leaderboard", k, trigger or REPLAY_TRIGGER)
     await_done(q, timeout_s)
     return spark.read.parquet(f"{work}/leaderboard").select("province_id", "total", "rank")
 
@@ -233,7 +247,8 @@ def kafka_topic_source(spark: SparkSession, data_dir: str, work: str | None = No
     """
     work = _work(spark, "kafka_topic_source", work)
     records = topic_records(_source(spark, data_dir, "order_json", max_files))
-    q = start_file_sink(records, f"{work}/checkpoint", f"{work}/records", trigger=trigger or REPLAY_TRIGGER)
+    with shuffle_partitions(spark, cores(spark)):
+        q = start_file_sink(records, f"{work}/checkpoint", f"{work}/records", trigger=trigger or REPLAY_TRIGGER)
     await_done(q, timeout_s)
     return spark.read.parquet(f"{work}/records")
 
@@ -249,8 +264,9 @@ def csv_order_totals(spark: SparkSession, data_dir: str, on_error: str = "drop",
                      timeout_s: float = 1800) -> DataFrame:
     """All-time revenue per province from CSV orders, printing every province under a batch-time header."""
     work = _work(spark, "csv_order_totals", work)
-    q = O.csv_totals(_source(spark, data_dir, "order_csv", max_files), f"{work}/checkpoint",
-                     f"{work}/totals", on_error, print_rows, trigger or REPLAY_TRIGGER)
+    with shuffle_partitions(spark, cores(spark)):
+        q = O.csv_totals(_source(spark, data_dir, "order_csv", max_files), f"{work}/checkpoint",
+                         f"{work}/totals", on_error, print_rows, trigger or REPLAY_TRIGGER)
     await_done(q, timeout_s)
     return spark.read.parquet(f"{work}/totals").select("province_id", "total")
 
@@ -267,8 +283,9 @@ def csv_changed_order_totals(spark: SparkSession, data_dir: str, on_error: str =
     Returns the sink's final content: the newest emitted total of every province.
     """
     work = _work(spark, "csv_changed_order_totals", work)
-    q = O.csv_changed_totals(_source(spark, data_dir, "order_csv", max_files), f"{work}/checkpoint",
-                             f"{work}/changes", on_error, trigger or REPLAY_TRIGGER)
+    with shuffle_partitions(spark, cores(spark)):
+        q = O.csv_changed_totals(_source(spark, data_dir, "order_csv", max_files), f"{work}/checkpoint",
+                                 f"{work}/changes", on_error, trigger or REPLAY_TRIGGER)
     await_done(q, timeout_s)
     return latest_per_key(spark, f"{work}/changes", ["province_id"]).select("province_id", "total")
 
@@ -278,8 +295,9 @@ def key_count_totals(spark: SparkSession, data_dir: str, on_error: str = "drop",
                      timeout_s: float = 1800) -> DataFrame:
     """All-time BIGINT total per province name from ``province,count`` messages."""
     work = _work(spark, "key_count_totals", work)
-    q = O.key_count_totals(_source(spark, data_dir, "count_csv", max_files), f"{work}/checkpoint",
-                           f"{work}/totals", on_error, trigger or REPLAY_TRIGGER)
+    with shuffle_partitions(spark, cores(spark)):
+        q = O.key_count_totals(_source(spark, data_dir, "count_csv", max_files), f"{work}/checkpoint",
+                               f"{work}/totals", on_error, trigger or REPLAY_TRIGGER)
     await_done(q, timeout_s)
     return spark.read.parquet(f"{work}/totals").select("province", "total")
 
@@ -301,10 +319,11 @@ def custom_keyed_state_totals(spark: SparkSession, data_dir: str, work: str | No
     """
     work = _work(spark, "custom_keyed_state", work)
     orders = parse_csv_orders(_source(spark, data_dir, "order_csv", max_files), "value")
-    q = start_keyed_state(orders.select("province_id", "order_price"), ["province_id"],
-                          running_total_state("province_id", "order_price"),
-                          "province_id int, total decimal(28,2)", "total string",
-                          f"{work}/checkpoint", f"{work}/changes", trigger or REPLAY_TRIGGER)
+    with shuffle_partitions(spark, cores(spark)):
+        q = start_keyed_state(orders.select("province_id", "order_price"), ["province_id"],
+                              running_total_state("province_id", "order_price"),
+                              "province_id int, total decimal(28,2)", "total string",
+                              f"{work}/checkpoint", f"{work}/changes", trigger or REPLAY_TRIGGER)
     await_done(q, timeout_s)
     return latest_per_key(spark, f"{work}/changes", ["province_id"]).select("province_id", "total")
 
@@ -321,9 +340,10 @@ def stream_error_lines(spark: SparkSession, data_dir: str, needle: str = "error"
     printout, not the output).
     """
     work = _work(spark, "stream_error_lines", work)
-    q = L.error_lines(_source(spark, data_dir, "log_lines", max_files), f"{work}/checkpoint",
-                      f"{work}/matches", needle, ["line_no", "line"], console_rows,
-                      trigger or REPLAY_TRIGGER)
+    with shuffle_partitions(spark, cores(spark)):
+        q = L.error_lines(_source(spark, data_dir, "log_lines", max_files), f"{work}/checkpoint",
+                          f"{work}/matches", needle, ["line_no", "line"], console_rows,
+                          trigger or REPLAY_TRIGGER)
     await_done(q, timeout_s)
     try:
         return spark.read.parquet(f"{work}/matches").select("line_no", "line")
@@ -339,8 +359,9 @@ def stream_word_count(spark: SparkSession, data_dir: str, work: str | None = Non
                       timeout_s: float = 1800) -> DataFrame:
     """Running word count over the text lines; returns every word's final count."""
     work = _work(spark, "stream_word_count", work)
-    q = L.word_counts(_source(spark, data_dir, "text_lines", max_files), f"{work}/checkpoint",
-                      f"{work}/changes", trigger or REPLAY_TRIGGER)
+    with shuffle_partitions(spark, cores(spark)):
+        q = L.word_counts(_source(spark, data_dir, "text_lines", max_files), f"{work}/checkpoint",
+                          f"{work}/changes", trigger or REPLAY_TRIGGER)
     await_done(q, timeout_s)
     return latest_per_key(spark, f"{work}/changes", ["word"]).select("word", "n")
 
@@ -354,8 +375,9 @@ def stream_running_sum(spark: SparkSession, data_dir: str, work: str | None = No
                        timeout_s: float = 1800) -> DataFrame:
     """Cumulative BIGINT sum and count of the counter stream, logging the total after every batch."""
     work = _work(spark, "stream_running_sum", work)
-    q = L.running_sum(_source(spark, data_dir, "counter_feed", max_files), f"{work}/checkpoint",
-                      f"{work}/log", f"{work}/totals", "count_field", trigger or REPLAY_TRIGGER)
+    with shuffle_partitions(spark, cores(spark)):
+        q = L.running_sum(_source(spark, data_dir, "counter_feed", max_files), f"{work}/checkpoint",
+                          f"{work}/log", f"{work}/totals", "count_field", trigger or REPLAY_TRIGGER)
     await_done(q, timeout_s)
     return spark.read.parquet(f"{work}/totals").select("total", "n")
 
@@ -366,8 +388,9 @@ FROM counter_feed"""
 
 def _requests(spark, data_dir, job, suffix, work, trigger, max_files, timeout_s):
     work = _work(spark, job, work)
-    q = L.request_response(_source(spark, data_dir, "drpc_requests", max_files), f"{work}/checkpoint",
-                           f"{work}/answers", suffix, trigger or REPLAY_TRIGGER)
+    with shuffle_partitions(spark, cores(spark)):
+        q = L.request_response(_source(spark, data_dir, "drpc_requests", max_files), f"{work}/checkpoint",
+                               f"{work}/answers", suffix, trigger or REPLAY_TRIGGER)
     await_done(q, timeout_s)
     return spark.read.parquet(f"{work}/answers").select("request_id", "result")
 

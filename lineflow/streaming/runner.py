@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
-from typing import Callable
+from typing import Callable, Iterator
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,3 +73,31 @@ def batch_time_text(spark: SparkSession, when: dt.datetime | None = None) -> str
     when = (when or dt.datetime.now(dt.timezone.utc)).astimezone(zone)
     return when.strftime("%Y/%m/%d %H:%M:%S:") + f"{when.microsecond // 1000:03d}"
 
+
+
+@contextlib.contextmanager
+def shuffle_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
+    """Use ``n`` shuffle (and state) partitions for queries started inside the block.
+
+    A streaming query copies the session's settings when it starts and keeps
+    its state partition count in its checkpoint, so the session value is
+    restored as soon as the block ends.
+    """
+    key = "spark.sql.shuffle.partitions"
+    if not n:
+        yield
+        return
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
+def cores(spark: SparkSession) -> int | None:
+    """The cluster's default parallelism, if the session exposes it."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return None
