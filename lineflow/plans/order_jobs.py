@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineflow.functions.formats import kv_line, tab_line, tuple_line
+from lineflow.functions import orders as order_messages
 from lineflow.functions.orders import encode_order_json
 from lineflow.operators.records import decode_orders, parse_csv_orders, parse_key_counts, with_decoded_orders
 from lineflow.operators.relational import max_record_by, top_k
@@ -238,3 +239,39 @@ FROM (SELECT DISTINCT topic, kafka_partition, kafka_offset,
         CAST(json_extract_string(value, '$.orderPrice') AS DECIMAL(18,2)) AS order_price
       FROM order_json WHERE {VALID_ORDER_JSON_SQL})
 GROUP BY province_id"""
+
+
+def csv_order_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Split the CSV order topic into accepted orders and a quarantine with the reason.
+
+    One scan and one parse write both tables as the two partitions of one
+    dataset: ``status=accepted`` holds (kafka_partition, kafka_offset,
+    order_id, province_id, order_price); ``status=quarantine`` the raw
+    (kafka_partition, kafka_offset, msg_key, value) with ``reason``:
+    ``guarded`` for NULL, blank or short messages, ``malformed`` for extra
+    fields or bad numbers.  Returns the quarantine.
+    """
+    out = output_dir(spark, "csv_order_validation", output)
+    raw = read_table(spark, data_dir, "order_csv")
+    parsed = raw.withColumn("_o", order_messages.parse_order_csv("value"))
+    ok = ~F.col("_o.guarded") & ~F.col("_o.bad")
+    reason = F.when(F.col("_o.guarded"), F.lit("guarded")).when(F.col("_o.bad"), F.lit("malformed"))
+    tagged = parsed.select(
+        *ENVELOPE_KEYS,
+        F.when(~ok, F.col("msg_key")).alias("msg_key"),
+        F.when(~ok, F.col("value")).alias("value"),
+        reason.alias("reason"),
+        F.when(ok, F.col("_o.order_id")).alias("order_id"),
+        F.col("_o.province_id").alias("province_id"),
+        F.col("_o.order_price").alias("order_price"),
+        F.when(ok, F.lit("accepted")).otherwise(F.lit("quarantine")).alias("status"))
+    tagged.write.mode("errorifexists").partitionBy("status").parquet(out)
+    return spark.read.parquet(f"{out}/status=quarantine").select(*ENVELOPE_KEYS, "msg_key", "value", "reason")
+
+
+CSV_ORDER_QUARANTINE_SQL = """SELECT kafka_partition, kafka_offset, msg_key, value,
+  CASE WHEN value IS NULL OR regexp_full_match(value, '[\\x00-\\x20]*') OR len(f) < 3 THEN 'guarded'
+       ELSE 'malformed' END AS reason
+FROM (SELECT *, string_split(regexp_replace(value, ',+$', ''), ',') AS f FROM order_csv)
+WHERE value IS NULL OR regexp_full_match(value, '[\\x00-\\x20]*') OR len(f) <> 3
+   OR TRY_CAST(trim(f[2]) AS INTEGER) IS NULL OR TRY_CAST(trim(f[3]) AS DECIMAL(18,2)) IS NULL"""

@@ -194,3 +194,14 @@ def test_on_error_fail_stops_jobs_with_bad_rows(spark, tmp_dir):
     with pytest.raises(Exception, match="undecodable JSON"):
         order_jobs.parse_order_json(spark, data, on_error="fail").collect()
     assert rows(order_jobs.top_provinces_by_revenue(spark, data)) == [(1, Decimal("1.00"), 1)]
+
+
+def test_csv_order_validation_split(spark, tmp_dir):
+    vals = [("k1", "o1,1,1.50"), (None, "o2,2"), (None, None), ("k4", "o4,x,1.00"), (None, "o5,3,2.00,")]
+    data = write_tables(tmp_dir, {"order_csv": topic_table(vals)})
+    out = os.path.join(tmp_dir, "validated")
+    quarantine = order_jobs.csv_order_validation(spark, data, output=out)
+    assert sorted((r["kafka_offset"], r["reason"]) for r in quarantine.collect()) == [
+        (1, "guarded"), (2, "guarded"), (3, "malformed")]
+    accepted = spark.read.parquet(f"{out}/status=accepted").select("kafka_offset", "province_id", "order_price")
+    assert sorted(rows(accepted)) == [(0, 1, Decimal("1.50")), (4, 3, Decimal("2.00"))]
