@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineflow.functions.formats import tab_line
@@ -253,3 +253,24 @@ EXCEPTION_COUNT_BY_NODE_HOUR_SQL = f"""SELECT node, make_timestamp(hour_us) AS h
 FROM (SELECT string_split(path, '/')[-2] AS node, (epoch_us(ts) // 3600000000) * 3600000000 AS hour_us,
         unnest({tokens_sql()}) AS word FROM log_lines)
 WHERE strpos(word, 'Exception:') > 1 GROUP BY 1, 2, 3"""
+
+
+def top_words_per_file(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` most frequent words of each text file, ties by word in code-point order.
+
+    Counts are combined map-side per (file, word); the per-file ranking keeps
+    only ``k`` rows per file in each partition before its shuffle, so a file
+    with a huge vocabulary is not sorted whole in one task.
+    """
+    tokens = T.tokenize(read_table(spark, data_dir, "text_lines"), "line", keep=["path"])
+    counts = tokens.groupBy("path", "word").agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy("path").orderBy(F.col("n").desc(), F.col("word").asc())
+    ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked.where(F.col("rank") <= k).select("path", "word", "n", "rank")
+
+
+TOP_WORDS_PER_FILE_SQL = f"""SELECT path, word, n, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT path, word, n, row_number() OVER (PARTITION BY path ORDER BY n DESC, word) AS rank
+  FROM (SELECT path, word, count(*) AS n
+        FROM (SELECT path, unnest({tokens_sql()}) AS word FROM text_lines) GROUP BY path, word))
+WHERE rank <= 3"""

@@ -76,3 +76,9 @@ def test_exception_lines_filtered_before_tokenizing(spark):
     line_filter = text.index("Contains(line#")
     # The formatted plan lists parents first: the line filter sits below the tokenizer.
     assert generate < line_filter
+
+
+def test_top_words_per_file_limits_before_the_shuffle(spark):
+    text = plan_text(text_jobs.top_words_per_file(spark, sf()))
+    assert "WindowGroupLimit" in text
+    assert text.index("WindowGroupLimit") != text.rindex("WindowGroupLimit")  # partial and final
