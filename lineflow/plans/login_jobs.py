@@ -45,6 +45,14 @@ def login_fields(login_lines: DataFrame) -> DataFrame:
     return delimited_fields(login_lines, ["id", "user_id", "sex_id", "time"])
 
 
+def static_lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The user and sex lookups of the landed side files, one row per key, size-checked for broadcast."""
+    lookups = read_table(spark, data_dir, "lookup_lines")
+    users = lookup_last_line(lookups, USER_FILE, "user_id", "name").select("user_id", "name")
+    sexes = lookup_last_line(lookups, SEX_FILE, "sex_id", "sex").select("sex_id", "sex")
+    return broadcast_if_bounded(users, LOOKUP_BROADCAST_ROWS), broadcast_if_bounded(sexes, LOOKUP_BROADCAST_ROWS)
+
+
 def login_enrichment_job(spark: SparkSession, data_dir: str | None, output: str | None = None,
                          login_paths: str | list[str] | None = None,
                          side_paths: str | list[str] | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from lineflow.operators.records import parse_csv_orders
+from lineflow.plans import login_jobs
 from lineflow.plans.common import CSV_ORDERS_SQL, VALID_ORDERS_SQL, tokens_sql
 from lineflow.session import run_dir
 from lineflow.sources.kv import DirectoryHash, HashClient, directory_factory
@@ -412,3 +413,23 @@ def request_suffix_double(spark: SparkSession, data_dir: str, work: str | None =
 REQUEST_SUFFIX_EXCLAIM_SQL = "SELECT request_id, arg || '!' AS result FROM drpc_requests"
 REQUEST_SUFFIX_DOUBLE_SQL = "SELECT request_id, arg || '!!' AS result FROM drpc_requests"
 
+
+
+def login_enrichment_stream(spark: SparkSession, data_dir: str, work: str | None = None,
+                            trigger: dict | None = None, max_files: int | None = None,
+                            timeout_s: float = 1800) -> DataFrame:
+    """Login enrichment over a stream of new login lines, each enriched login written once.
+
+    The side files are reduced to their last line per key once, as static
+    lookups (broadcast when provably small), and every batch of login lines
+    is joined with them: known users only, sex label or NULL.
+    """
+    work = _work(spark, "login_enrichment_stream", work)
+    users, sexes = login_jobs.static_lookups(spark, data_dir)
+    logins = login_jobs.login_fields(_source(spark, data_dir, "login_lines", max_files))
+    enriched = (logins.join(users, "user_id", "inner").join(sexes, "sex_id", "left")
+                      .select("id", "name", "sex", "time"))
+    with shuffle_partitions(spark, cores(spark)):
+        q = start_file_sink(enriched, f"{work}/checkpoint", f"{work}/enriched", trigger=trigger or REPLAY_TRIGGER)
+    await_done(q, timeout_s)
+    return spark.read.parquet(f"{work}/enriched").select("id", "name", "sex", "time")
