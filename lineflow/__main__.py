@@ -32,7 +32,9 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         for name, fn in vars(module).items():
             if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
                 params = getattr(fn, "__code__", None)
-                if params and params.co_varnames[:2] == ("spark", "data_dir"):
+                returns = getattr(fn, "__annotations__", {}).get("return")
+                if (params and params.co_varnames[:2] == ("spark", "data_dir")
+                        and returns in ("DataFrame", DataFrame)):
                     found[name] = fn
     return found
 

@@ -11,7 +11,7 @@ from tests.conftest import data_root
 def test_registry_lists_jobs():
     names = jobs()
     assert "ranked_word_count_job" in names and "order_sliding_top_k" in names
-    assert "scan_text_files" not in names
+    assert "scan_text_files" not in names and "static_lookups" not in names
 
 
 def test_run_job_to_result_table(spark, tmp_dir, capsys):
