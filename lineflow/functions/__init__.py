@@ -5,6 +5,7 @@ from lineflow.functions.tokens import split_tokens, token_class, nested_tokens
 from lineflow.functions.orders import (
     ORDER_JSON_FIELDS,
     decode_order_json,
+    decoded_order_array,
     encode_order_json,
     parse_key_count_csv,
     parse_order_csv,
@@ -14,7 +15,7 @@ from lineflow.functions.collections import combine_lists, map_upsert, non_null_s
 
 __all__ = [
     "split_tokens", "token_class", "nested_tokens",
-    "ORDER_JSON_FIELDS", "decode_order_json", "encode_order_json",
+    "ORDER_JSON_FIELDS", "decode_order_json", "decoded_order_array", "encode_order_json",
     "parse_order_csv", "parse_key_count_csv",
     "format_record", "batch_time", "tab_line", "tuple_line", "kv_line",
     "combine_lists", "map_upsert", "non_null_sum", "null_as_empty",
