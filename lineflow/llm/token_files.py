@@ -15,6 +15,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -53,7 +54,7 @@ def unframe(record: bytes) -> bytes:
     return ids
 
 
-def word_encoder(tokenizer_file: str) -> Callable[[list[str]], list[bytes]]:
+def word_encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
     """Encode texts, as uint32 bytes, with a tokenizer that never joins text across white space.
 
     Each white-space separated word is encoded once and remembered, up to
@@ -62,7 +63,7 @@ def word_encoder(tokenizer_file: str) -> Callable[[list[str]], list[bytes]]:
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
     known: dict[bytes, bytes] = {}
 
@@ -87,10 +88,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> DataFr
     ``gs://``.  Only files named in the index belong to the data set: a task
     that is lost and run again writes new ones.
     """
+    tokenizer = Path(tokenizer_file).read_text("utf-8")
+
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, folder = fs.FileSystem.from_uri(path)
         store.create_dir(folder, recursive=True)
-        encode, out, name, offset, start = word_encoder(tokenizer_file), None, "", 0, 0
+        encode, out, name, offset, start = word_encoder(tokenizer), None, "", 0, 0
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part, rows = batch.iloc[at:at + 256], []
