@@ -100,6 +100,18 @@ def _differing_bits(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, bits: n + bits)
 
 
+def _full_sets(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """doc_id and all shingles of the documents in ``ids``."""
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                part = batch.iloc[at:at + 256]
+                yield pd.DataFrame({"doc_id": part["doc_id"], "shingles": [
+                    shingles(t).view(np.int64) for t in part["text"]]})
+
+    return texts.join(ids, "doc_id").select("doc_id", "text").mapInPandas(read, "doc_id long, shingles array<long>")
+
+
 def _confirm(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Those ``pairs`` (``a``, ``b``) of sets whose similarity is at least ``percent``."""
     def side(name: str) -> DataFrame:
@@ -113,15 +125,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int)
         .select("a", "b"), "likely-pairs")
     ids = saved(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "likely-documents")
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.iloc[at:at + 256]
-                yield pd.DataFrame({"doc_id": part["doc_id"], "shingles": [
-                    shingles(t).view(np.int64) for t in part["text"]]})
-
-    full = saved(texts.join(ids, "doc_id").select("doc_id", "text").mapInPandas(
-        read, "doc_id long, shingles array<long>"), "likely-sets")
+    full = saved(_full_sets(texts, ids), "likely-sets")
     both = (likely.join(full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
             .join(full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b"))
     total = F.size("set_a") + F.size("set_b")
@@ -129,6 +133,33 @@ def _confirm(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int)
             .filter(F.col("shared") * 100 >= (total - F.col("shared")) * percent).select("a", "b"))
 
 
+def _split_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members (band, doc_id, root) of buckets that span several components."""
+    placed = saved(members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                   .select("band", "doc_id", F.coalesce("root", "doc_id").alias("root")), "placed-members")
+    split = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
+    return saved(placed.join(saved(split.select("band"), "split-buckets"), "band"), "split-members")
+
+
+def _possible_links(placed: DataFrame, sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Bucket members that can still have a link, with n_shingles and how many of them are ``common``.
+
+    A shingle that no other of these documents has is in no intersection.  A
+    document with too many of its own links with nothing in its buckets,
+    however large they are.
+    """
+    own = _full_sets(texts, saved(placed.select("doc_id").distinct(), "split-documents")).select(
+        "doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
+        F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).filter("n = 1").groupBy("doc_id").agg(
+        F.count("*").alias("own"))
+    sizes = sets.join(own, "doc_id", "left").select(
+        "doc_id", "n_shingles", "bands", "sketch", (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("common"))
+    sized = saved(placed.join(saved(sizes, "set-sizes"), "doc_id"), "sized-members")
+    least = saved(sized.groupBy("band").agg(F.min("n_shingles").alias("least")), "bucket-sizes")
+    union = F.greatest("least", "common") + F.col("n_shingles") - F.col("common")
+    return saved(sized.join(least, "band").filter(F.col("common") * 100 >= union * percent).drop("least"), "possible-links")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """The group of near-duplicates of every document (``doc_id``, ``text``).
 
@@ -140,9 +171,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     component and is kept.
 
     Equal sets are one set from the start.  First, every member of a bucket
-    is compared with its smallest one, which joins groups of near copies of
-    any size without listing their pairs.  Then only members of buckets that
-    still span several components are compared with each other.
+    is compared with its most central one, which joins groups of near copies
+    of any size without listing their pairs.  In buckets that still span
+    several components, members that can't link by their number of unshared
+    shingles go, and the rest are compared across components.
     """
     signed = saved(signatures(docs), "signatures")
     known = signed.filter("content is not null and doc_id is not null")
@@ -155,25 +187,28 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     twins = known.join(repeated, "doc_id").join(same, "content").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
 
     rows = sets.select(F.explode("bands").alias("band"), "doc_id")
-    buckets = saved(rows.groupBy("band").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
-                    .filter("size > 1").select("band", "first"), "buckets")
+    buckets = saved(rows.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1"), "buckets")
     members = saved(rows.join(buckets, "band"), "bucket-members")
-    stars = members.filter("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()
-    links = saved(_confirm(stars, sets, texts, percent).unionByName(twins), "confirmed-links")
+    # The text that copies were made from shares large buckets with most of them.
+    central = saved(members.groupBy("doc_id").agg(F.sum("size").alias("weight")), "central-documents")
+    leaders = saved(members.join(central, "doc_id").groupBy("band").agg(
+        F.max(F.struct("weight", (-F.col("doc_id")).alias("b"))).alias("top")).select("band", (-F.col("top.b")).alias("b")),
+        "leaders")
+    stars = members.join(leaders, "band").filter("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct()
+    links = saved(_confirm(stars, sets, texts, percent).unionByName(twins), "links")
     roots = smallest_reachable(links)
 
-    placed = saved(members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                   .select("band", "doc_id", "first", F.coalesce("root", "doc_id").alias("root")), "placed-members")
-    split = saved(placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                             F.mode("root", True).alias("main")).filter("low != high")
-                  .select("band", "main"), "split-buckets")
-    apart = placed.join(split, "band")
-    # The smallest member has been compared with all others.
-    rest = apart.filter("doc_id != first")
-    other = rest.filter("root != main").select("band", F.col("doc_id").alias("b"), F.col("root").alias("root_b"))
-    pairs = (rest.select("band", F.col("doc_id").alias("a"), "root", "main").join(other, "band")
-             .filter((F.col("root") != F.col("root_b")) & ((F.col("root") == F.col("main")) | (F.col("a") < F.col("b"))))
-             .select("a", "b").distinct())
+    placed = _possible_links(_split_buckets(members, roots), sets, texts, percent)
+    main = saved(placed.groupBy("band").agg(F.mode("root", True).alias("main")), "main-components")
+    placed = placed.join(main, "band")
+    other = placed.filter("root != main").select(
+        "band", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "root", "n_shingles", "common", "bands", "sketch")])
+    new = (F.col("root") != F.col("root_b")) & ((F.col("root") == F.col("main")) | (F.col("doc_id") < F.col("doc_id_b")))
+    enough = F.least("common", "common_b") * (100 + percent) >= (F.col("n_shingles") + F.col("n_shingles_b")) * percent
+    likely = _differing_bits(F.col("sketch"), F.col("sketch_b")) <= MAX_DIFFERENCE
+    once = F.col("band") == F.array_min(F.array_intersect("bands", "bands_b"))  # of all bands that a pair shares
+    pairs = placed.join(other, "band").filter(new & enough & likely & once).select(
+        F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b")).distinct()
     late = saved(_confirm(pairs, sets, texts, percent), "late-links")
     if not late.isEmpty():
         roots = smallest_reachable(links.unionByName(late))
