@@ -25,7 +25,11 @@ def _col(c: Column | str) -> Column:
 
 
 # Wire fields read as VARIANT, so one parse keeps the JSON type of each value.
-_WIRE_SCHEMA = "orderId string, provinceId variant, orderPrice variant"
+# The message is read as a field of an object of our own, whose last field is
+# only reached if the text is exactly one value.
+_WIRE_SCHEMA = ("message struct<orderId: string, provinceId: variant, orderPrice: variant>, "
+                "`only message` int")
+_WIRE_OPTIONS = {"allowSingleQuotes": "false"}
 
 
 def _order_fields(o: Column, price_type: str) -> Column:
@@ -46,8 +50,10 @@ def decoded_order_array(value: Column | str, price_type: str = PRICE_TYPE) -> Co
     so every field and the validity flag come from that single parse; ``inline``
     of this array yields the decoded columns.
     """
-    parsed = F.from_json(_col(value), _WIRE_SCHEMA)
-    return F.transform(F.array(parsed), lambda o: _order_fields(o, price_type))
+    framed = F.concat(F.lit('{"message":'), _col(value), F.lit(',"only message":1}'))
+    parsed = F.from_json(framed, _WIRE_SCHEMA, _WIRE_OPTIONS)
+    return F.transform(F.array(parsed), lambda o: _order_fields(
+        F.when(o["only message"] == 1, o["message"]), price_type))
 
 
 def decode_order_json(value: Column | str, price_type: str = PRICE_TYPE) -> Column:
@@ -58,10 +64,10 @@ def decode_order_json(value: Column | str, price_type: str = PRICE_TYPE) -> Colu
     ``provinceId`` is a JSON integer that fits in INT and whose
     ``orderPrice`` is a JSON number: the wire fields are read as VARIANT, so
     a quoted number or a null is seen as such.  A missing field, malformed
-    text (anywhere in the message), a non-object or a NULL message is
-    invalid.  Field names match exactly; extra fields are ignored.  As with
-    a default Jackson mapper, a repeated field takes its last value and
-    text after the closing brace is not read.
+    text (anywhere in the message, also after the closing brace), single
+    quotes, a non-object or a NULL message is invalid.  Field names match
+    exactly; extra fields are ignored and a repeated field takes its last
+    value.
     """
     return F.element_at(decoded_order_array(value, price_type), 1)
 

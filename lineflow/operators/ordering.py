@@ -114,7 +114,9 @@ def position_within_key(df: DataFrame, keys: list[str], order: list[Column | str
                         F.coalesce(F.sum("_c").over(w_before), F.lit(0)).alias("_before"))
     w_local = Window.partitionBy(*keys, bucket).orderBy(*order)
     local = df.withColumn("_local", F.row_number().over(w_local))
-    out = local.join(before, [*keys, bucket], "inner")
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in (*keys, bucket)]  # a null key is a key too
+    before = before.select("_before", *[F.col(c).alias(f"_{c}") for c in (*keys, bucket)])
+    out = local.join(before, same, "inner").drop(*[f"_{c}" for c in (*keys, bucket)])
     out = out.withColumn(name, (F.col("_before") + F.col("_local")).cast("bigint"))
     drop = ["_before", "_local"] + (["_bucket"] if bucket == "_bucket" else [])
     return out.drop(*drop)

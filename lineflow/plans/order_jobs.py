@@ -82,13 +82,19 @@ def order_json_validation(spark: SparkSession, data_dir: str, output: str | None
     return read_quarantine(spark, out)
 
 
+def _read_status(spark: SparkSession, output: str, status: str) -> DataFrame:
+    """The rows of one status, which may have no folder of its own."""
+    return spark.read.schema(
+        "kafka_partition int, kafka_offset bigint, msg_key string, value string, reason string, order_id string, "
+        "province_id int, order_price decimal(18,2), status string").parquet(output).where(F.col("status") == status)
+
+
 def read_accepted(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(f"{output}/status=accepted").select(
-        *ENVELOPE_KEYS, "order_id", "province_id", "order_price")
+    return _read_status(spark, output, "accepted").select(*ENVELOPE_KEYS, "order_id", "province_id", "order_price")
 
 
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(f"{output}/status=quarantine").select(*ENVELOPE_KEYS, "msg_key", "value")
+    return _read_status(spark, output, "quarantine").select(*ENVELOPE_KEYS, "msg_key", "value")
 
 
 ORDER_JSON_QUARANTINE_SQL = f"""SELECT kafka_partition, kafka_offset, msg_key, value
@@ -266,7 +272,7 @@ def csv_order_validation(spark: SparkSession, data_dir: str, output: str | None
         F.col("_o.order_price").alias("order_price"),
         F.when(ok, F.lit("accepted")).otherwise(F.lit("quarantine")).alias("status"))
     tagged.write.mode("errorifexists").partitionBy("status").parquet(out)
-    return spark.read.parquet(f"{out}/status=quarantine").select(*ENVELOPE_KEYS, "msg_key", "value", "reason")
+    return _read_status(spark, out, "quarantine").select(*ENVELOPE_KEYS, "msg_key", "value", "reason")
 
 
 CSV_ORDER_QUARANTINE_SQL = """SELECT kafka_partition, kafka_offset, msg_key, value,

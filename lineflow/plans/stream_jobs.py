@@ -5,7 +5,9 @@ present has been processed (``availableNow``), and returns what its sink
 holds at the end.  A new job keeps its state in one partition per core
 (the number is fixed in its checkpoint from then on).  Pass ``trigger=DEFAULT_TRIGGER`` (and a ``work`` folder)
 to run the same job continuously; a restarted job resumes from the
-checkpoint under ``work``.
+checkpoint under ``work``.  A continuous job is not waited for: it returns its
+running ``StreamingQuery``, whose ``stop`` ends it.  Replays run as long as they
+need unless ``timeout_s`` is given.
 """
 
 from __future__ import annotations
@@ -26,13 +28,14 @@ from lineflow.streaming import lines as L
 from lineflow.streaming import orders as O
 from lineflow.streaming.runner import (
     REPLAY_TRIGGER,
-    await_done,
     cores,
     latest_per_key,
+    read_result,
+    replayed,
     shuffle_partitions,
     start_file_sink,
 )
-from lineflow.streaming.state import running_total_state, start_keyed_state
+from lineflow.streaming.state import partial_sums, running_total_state, start_keyed_state
 
 DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 
@@ -54,7 +57,7 @@ def order_totals_to_kv(spark: SparkSession, data_dir: str,
                        client_factory: Callable[[], HashClient] | None = None,
                        hash_name: str = "province_order_totals", work: str | None = None,
                        trigger: dict | None = None, max_files: int | None = None,
-                       timeout_s: float = 1800) -> DataFrame:
+                       timeout_s: float | None = None) -> DataFrame:
     """All-time revenue per province from the JSON order stream, upserted into a hash each batch.
 
     Without ``client_factory`` the hash is a :class:`DirectoryHash` under
@@ -67,8 +70,9 @@ def order_totals_to_kv(spark: SparkSession, data_dir: str,
     with shuffle_partitions(spark, cores(spark)):
         q = O.totals_to_kv(_source(spark, data_dir, "order_json", max_files), f"{work}/checkpoint",
                            f"{work}/totals", factory, hash_name, trigger or REPLAY_TRIGGER)
-    await_done(q, timeout_s)
-    return spark.read.parquet(f"{work}/totals").select("province_id", "total")
+    if not replayed(q, trigger, timeout_s):
+        return q
+    return read_result(spark, f"{work}/totals", "province_id int, total decimal(28,2)")
 
 
 def read_directory_hash(work: str, hash_name: str = "province_order_totals") -> dict[str, str]:
@@ -82,31 +86,29 @@ FROM ({VALID_ORDERS_SQL}) GROUP BY province_id"""
 
 def order_totals_exactly_once_stream(spark: SparkSession, data_dir: str, work: str | None = None,
                                      trigger: dict | None = None, max_files: int | None = None,
-                                     timeout_s: float = 1800) -> DataFrame:
+                                     timeout_s: float | None = None) -> DataFrame:
     """Streaming revenue and order count per province, each topic record counted once."""
     work = _work(spark, "order_totals_exactly_once", work)
     with shuffle_partitions(spark, cores(spark)):
         q = O.exactly_once_totals(_source(spark, data_dir, "order_json", max_files), f"{work}/checkpoint",
                                   f"{work}/totals", trigger=trigger or REPLAY_TRIGGER)
-    await_done(q, timeout_s)
-    return spark.read.parquet(f"{work}/totals").select("province_id", "total", "orders")
+    if not replayed(q, trigger, timeout_s):
+        return q
+    return read_result(spark, f"{work}/totals", "province_id int, total decimal(28,2), orders bigint")
 
 
 def province_hourly_revenue_stream(spark: SparkSession, data_dir: str, work: str | None = None,
                                    trigger: dict | None = None, max_files: int | None = None,
-                                   timeout_s: float = 1800) -> DataFrame:
+                                   timeout_s: float | None = None) -> DataFrame:
     """Revenue and order count per province and UTC hour, each hour written once when closed."""
     work = _work(spark, "province_hourly_revenue", work)
     with shuffle_partitions(spark, cores(spark)):
         q = O.hourly_revenue(_source(spark, data_dir, "order_json", max_files), f"{work}/checkpoint",
                              f"{work}/history", trigger=trigger or REPLAY_TRIGGER)
-    await_done(q, timeout_s)
-    cols = ["window_start", "window_end", "province_id", "total", "orders"]
-    try:
-        return spark.read.parquet(f"{work}/history").select(*cols)
-    except Exception:
-        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, province_id int, "
-                                         "total decimal(28,2), orders bigint")
+    if not replayed(q, trigger, timeout_s):
+        return q
+    return read_result(spark, f"{work}/history", "window_start timestamp, window_end timestamp, province_id int, "
+                                                 "total decimal(28,2), orders bigint")
 
 
 def derby_memory_url(name: str | None = None) -> str:
@@ -117,7 +119,7 @@ def derby_memory_url(name: str | None = None) -> str:
 def order_window_top3_to_jdbc(spark: SparkSession, data_dir: str, jdbc_url: str | None = None,
                               table: str = "PROVINCE_TOP3", jdbc_properties: dict | None = None,
                               work: str | None = None, trigger: dict | None = None,
-                              max_files: int | None = None, timeout_s: float = 1800) -> DataFrame:
+                              max_files: int | None = None, timeout_s: float | None = None) -> DataFrame:
     """Top three provinces by revenue in each 5-second window taken every 10 seconds.
 
     After every batch the JDBC ``table`` holds (province_id, total) of the
@@ -133,23 +135,20 @@ def order_window_top3_to_jdbc(spark: SparkSession, data_dir: str, jdbc_url: str
         q = O.gap_window_top_k_to_jdbc(_source(spark, data_dir, "order_json", max_files),
                                        f"{work}/checkpoint", f"{work}/history", url, table, props,
                                        trigger=trigger or REPLAY_TRIGGER)
-    await_done(q, timeout_s)
+    if not replayed(q, trigger, timeout_s):
+        return q
     return _history(spark, f"{work}/history", "total")
 
 
 def _history(spark: SparkSession, path: str, metric: str) -> DataFrame:
-    cols = ["window_start", "window_end", "province_id", metric, "rank"]
-    try:
-        return spark.read.parquet(path).select(*cols)
-    except Exception:
-        schema = ("window_start timestamp, window_end timestamp, province_id int, "
-                  + ("total decimal(28,2)" if metric == "total" else "n bigint") + ", rank int")
-        return spark.createDataFrame([], schema)
+    value = "total decimal(28,2)" if metric == "total" else "n bigint"
+    return read_result(spark, path, "window_start timestamp, window_end timestamp, province_id int, "
+                                    f"{value}, rank int")
 
 
 def order_sliding_top_k(spark: SparkSession, data_dir: str, k: int = 3, work: str | None = None,
                         trigger: dict | None = None, max_files: int | None = None,
-                        timeout_s: float = 1800) -> DataFrame:
+                        timeout_s: float | None = None) -> DataFrame:
     """Top ``k`` provinces by revenue over 150-second windows sliding every 10 seconds."""
     return _window_job(spark, data_dir, "order_sliding_top_k", "150 seconds", "10 seconds", "total",
                        k, work, trigger, max_files, timeout_s)
@@ -157,7 +156,7 @@ def order_sliding_top_k(spark: SparkSession, data_dir: str, k: int = 3, work: st
 
 def order_sliding_top_k_by_count(spark: SparkSession, data_dir: str, k: int = 3,
                                  work: str | None = None, trigger: dict | None = None,
-                                 max_files: int | None = None, timeout_s: float = 1800) -> DataFrame:
+                                 max_files: int | None = None, timeout_s: float | None = None) -> DataFrame:
     """Top ``k`` provinces by order count over 150-second windows sliding every 10 seconds."""
     return _window_job(spark, data_dir, "order_sliding_top_k_by_count", "150 seconds", "10 seconds", "n",
                        k, work, trigger, max_files, timeout_s)
@@ -165,7 +164,7 @@ def order_sliding_top_k_by_count(spark: SparkSession, data_dir: str, k: int = 3,
 
 def order_tumbling_top_k(spark: SparkSession, data_dir: str, k: int = 3, work: str | None = None,
                          trigger: dict | None = None, max_files: int | None = None,
-                         timeout_s: float = 1800) -> DataFrame:
+                         timeout_s: float | None = None) -> DataFrame:
     """Top ``k`` provinces by revenue in consecutive 10-second windows."""
     return _window_job(spark, data_dir, "order_tumbling_top_k", "10 seconds", None, "total",
                        k, work, trigger, max_files, timeout_s)
@@ -176,7 +175,8 @@ def _window_job(spark, data_dir, job, length, slide, metric, k, work, trigger, m
     with shuffle_partitions(spark, cores(spark)):
         q = O.window_top_k(_source(spark, data_dir, "order_json", max_files), f"{work}/checkpoint",
                            f"{work}/history", length, slide, metric, k, trigger or REPLAY_TRIGGER)
-    await_done(q, timeout_s)
+    if not replayed(q, trigger, timeout_s):
+        return q
     return _history(spark, f"{work}/history", metric)
 
 
@@ -214,14 +214,15 @@ ORDER_WINDOW_TOP3_SQL = _window_sql(
 
 def order_cumulative_top_k(spark: SparkSession, data_dir: str, k: int = 3, work: str | None = None,
                            trigger: dict | None = None, max_files: int | None = None,
-                           timeout_s: float = 1800) -> DataFrame:
+                           timeout_s: float | None = None) -> DataFrame:
     """All-time top ``k`` provinces by revenue, re-ranked and replaced after every batch."""
     work = _work(spark, "order_cumulative_top_k", work)
     with shuffle_partitions(spark, cores(spark)):
         q = O.cumulative_top_k(_source(spark, data_dir, "order_json", max_files), f"{work}/checkpoint",
                                f"{work}/leaderboard", k, trigger or REPLAY_TRIGGER)
-    await_done(q, timeout_s)
-    return spark.read.parquet(f"{work}/leaderboard").select("province_id", "total", "rank")
+    if not replayed(q, trigger, timeout_s):
+        return q
+    return read_result(spark, f"{work}/leaderboard", "province_id int, total decimal(28,2), rank int")
 
 
 PROVINCE_HOURLY_REVENUE_SQL = f"""SELECT make_timestamp(start_us) AS window_start,
@@ -239,7 +240,7 @@ FROM ({ORDER_TOTALS_SQL}) QUALIFY rank <= 3"""
 
 def kafka_topic_source(spark: SparkSession, data_dir: str, work: str | None = None,
                        trigger: dict | None = None, max_files: int | None = None,
-                       timeout_s: float = 1800) -> DataFrame:
+                       timeout_s: float | None = None) -> DataFrame:
     """The JSON order topic as consumer records (topic, partition, offset, key, value, ts).
 
     Against a broker, :func:`lineflow.sources.topics.kafka_stream` gives the
@@ -250,7 +251,8 @@ def kafka_topic_source(spark: SparkSession, data_dir: str, work: str | None = No
     records = topic_records(_source(spark, data_dir, "order_json", max_files))
     with shuffle_partitions(spark, cores(spark)):
         q = start_file_sink(records, f"{work}/checkpoint", f"{work}/records", trigger=trigger or REPLAY_TRIGGER)
-    await_done(q, timeout_s)
+    if not replayed(q, trigger, timeout_s):
+        return q
     return spark.read.parquet(f"{work}/records")
 
 
@@ -262,14 +264,15 @@ KAFKA_TOPIC_SOURCE_SQL = """SELECT topic, kafka_partition, kafka_offset, msg_key
 
 def csv_order_totals(spark: SparkSession, data_dir: str, on_error: str = "drop", print_rows: bool = True,
                      work: str | None = None, trigger: dict | None = None, max_files: int | None = None,
-                     timeout_s: float = 1800) -> DataFrame:
+                     timeout_s: float | None = None) -> DataFrame:
     """All-time revenue per province from CSV orders, printing every province under a batch-time header."""
     work = _work(spark, "csv_order_totals", work)
     with shuffle_partitions(spark, cores(spark)):
         q = O.csv_totals(_source(spark, data_dir, "order_csv", max_files), f"{work}/checkpoint",
                          f"{work}/totals", on_error, print_rows, trigger or REPLAY_TRIGGER)
-    await_done(q, timeout_s)
-    return spark.read.parquet(f"{work}/totals").select("province_id", "total")
+    if not replayed(q, trigger, timeout_s):
+        return q
+    return read_result(spark, f"{work}/totals", "province_id int, total decimal(28,2)")
 
 
 CSV_ORDER_TOTALS_SQL = f"""SELECT province_id, CAST(sum(order_price) AS DECIMAL(28,2)) AS total
@@ -278,7 +281,7 @@ FROM ({CSV_ORDERS_SQL}) GROUP BY province_id"""
 
 def csv_changed_order_totals(spark: SparkSession, data_dir: str, on_error: str = "drop",
                              work: str | None = None, trigger: dict | None = None,
-                             max_files: int | None = None, timeout_s: float = 1800) -> DataFrame:
+                             max_files: int | None = None, timeout_s: float | None = None) -> DataFrame:
     """All-time revenue per province, each batch emitting only the provinces it touched.
 
     Returns the sink's final content: the newest emitted total of every province.
@@ -287,19 +290,21 @@ def csv_changed_order_totals(spark: SparkSession, data_dir: str, on_error: str =
     with shuffle_partitions(spark, cores(spark)):
         q = O.csv_changed_totals(_source(spark, data_dir, "order_csv", max_files), f"{work}/checkpoint",
                                  f"{work}/changes", on_error, trigger or REPLAY_TRIGGER)
-    await_done(q, timeout_s)
+    if not replayed(q, trigger, timeout_s):
+        return q
     return latest_per_key(spark, f"{work}/changes", ["province_id"]).select("province_id", "total")
 
 
 def key_count_totals(spark: SparkSession, data_dir: str, on_error: str = "drop", work: str | None = None,
                      trigger: dict | None = None, max_files: int | None = None,
-                     timeout_s: float = 1800) -> DataFrame:
+                     timeout_s: float | None = None) -> DataFrame:
     """All-time BIGINT total per province name from ``province,count`` messages."""
     work = _work(spark, "key_count_totals", work)
     with shuffle_partitions(spark, cores(spark)):
         q = O.key_count_totals(_source(spark, data_dir, "count_csv", max_files), f"{work}/checkpoint",
                                f"{work}/totals", on_error, trigger or REPLAY_TRIGGER)
-    await_done(q, timeout_s)
+    if not replayed(q, trigger, timeout_s):
+        return q
     return spark.read.parquet(f"{work}/totals").select("province", "total")
 
 
@@ -312,7 +317,7 @@ WHERE len(f) = 2 AND TRY_CAST(trim(f[2]) AS INTEGER) IS NOT NULL) GROUP BY provi
 
 def custom_keyed_state_totals(spark: SparkSession, data_dir: str, work: str | None = None,
                               trigger: dict | None = None, max_files: int | None = None,
-                              timeout_s: float = 1800) -> DataFrame:
+                              timeout_s: float | None = None) -> DataFrame:
     """Running revenue per province kept by a caller-style state function over CSV orders.
 
     The function is called only for provinces with new orders in a batch and
@@ -320,12 +325,15 @@ def custom_keyed_state_totals(spark: SparkSession, data_dir: str, work: str | No
     """
     work = _work(spark, "custom_keyed_state", work)
     orders = parse_csv_orders(_source(spark, data_dir, "order_csv", max_files), "value")
+    # Summed per batch of rows before the shuffle, so a busy province sends few rows to its state.
+    orders = partial_sums(orders, "province_id", "order_price", "province_id int, order_price decimal(28,2)")
     with shuffle_partitions(spark, cores(spark)):
         q = start_keyed_state(orders.select("province_id", "order_price"), ["province_id"],
                               running_total_state("province_id", "order_price"),
                               "province_id int, total decimal(28,2)", "total string",
                               f"{work}/checkpoint", f"{work}/changes", trigger or REPLAY_TRIGGER)
-    await_done(q, timeout_s)
+    if not replayed(q, trigger, timeout_s):
+        return q
     return latest_per_key(spark, f"{work}/changes", ["province_id"]).select("province_id", "total")
 
 
@@ -334,7 +342,7 @@ def custom_keyed_state_totals(spark: SparkSession, data_dir: str, work: str | No
 
 def stream_error_lines(spark: SparkSession, data_dir: str, needle: str = "error", console_rows: int | None = None,
                        work: str | None = None, trigger: dict | None = None,
-                       max_files: int | None = None, timeout_s: float = 1800) -> DataFrame:
+                       max_files: int | None = None, timeout_s: float | None = None) -> DataFrame:
     """Log lines containing ``error`` (case-sensitive), emitted once each and printed per batch.
 
     Every matching line of a batch is printed (``console_rows`` limits the
@@ -345,11 +353,9 @@ def stream_error_lines(spark: SparkSession, data_dir: str, needle: str = "error"
         q = L.error_lines(_source(spark, data_dir, "log_lines", max_files), f"{work}/checkpoint",
                           f"{work}/matches", needle, ["line_no", "line"], console_rows,
                           trigger or REPLAY_TRIGGER)
-    await_done(q, timeout_s)
-    try:
-        return spark.read.parquet(f"{work}/matches").select("line_no", "line")
-    except Exception:
-        return spark.createDataFrame([], "line_no bigint, line string")
+    if not replayed(q, trigger, timeout_s):
+        return q
+    return read_result(spark, f"{work}/matches", "line_no bigint, line string")
 
 
 STREAM_ERROR_LINES_SQL = "SELECT line_no, line FROM log_lines WHERE contains(line, 'error')"
@@ -357,13 +363,14 @@ STREAM_ERROR_LINES_SQL = "SELECT line_no, line FROM log_lines WHERE contains(lin
 
 def stream_word_count(spark: SparkSession, data_dir: str, work: str | None = None,
                       trigger: dict | None = None, max_files: int | None = None,
-                      timeout_s: float = 1800) -> DataFrame:
+                      timeout_s: float | None = None) -> DataFrame:
     """Running word count over the text lines; returns every word's final count."""
     work = _work(spark, "stream_word_count", work)
     with shuffle_partitions(spark, cores(spark)):
         q = L.word_counts(_source(spark, data_dir, "text_lines", max_files), f"{work}/checkpoint",
                           f"{work}/changes", trigger or REPLAY_TRIGGER)
-    await_done(q, timeout_s)
+    if not replayed(q, trigger, timeout_s):
+        return q
     return latest_per_key(spark, f"{work}/changes", ["word"]).select("word", "n")
 
 
@@ -373,13 +380,14 @@ FROM (SELECT unnest({tokens_sql()}) AS word FROM text_lines) GROUP BY word"""
 
 def stream_running_sum(spark: SparkSession, data_dir: str, work: str | None = None,
                        trigger: dict | None = None, max_files: int | None = None,
-                       timeout_s: float = 1800) -> DataFrame:
+                       timeout_s: float | None = None) -> DataFrame:
     """Cumulative BIGINT sum and count of the counter stream, logging the total after every batch."""
     work = _work(spark, "stream_running_sum", work)
     with shuffle_partitions(spark, cores(spark)):
         q = L.running_sum(_source(spark, data_dir, "counter_feed", max_files), f"{work}/checkpoint",
                           f"{work}/log", f"{work}/totals", "count_field", trigger or REPLAY_TRIGGER)
-    await_done(q, timeout_s)
+    if not replayed(q, trigger, timeout_s):
+        return q
     return spark.read.parquet(f"{work}/totals").select("total", "n")
 
 
@@ -392,20 +400,21 @@ def _requests(spark, data_dir, job, suffix, work, trigger, max_files, timeout_s)
     with shuffle_partitions(spark, cores(spark)):
         q = L.request_response(_source(spark, data_dir, "drpc_requests", max_files), f"{work}/checkpoint",
                                f"{work}/answers", suffix, trigger or REPLAY_TRIGGER)
-    await_done(q, timeout_s)
+    if not replayed(q, trigger, timeout_s):
+        return q
     return spark.read.parquet(f"{work}/answers").select("request_id", "result")
 
 
 def request_suffix_exclaim(spark: SparkSession, data_dir: str, work: str | None = None,
                            trigger: dict | None = None, max_files: int | None = None,
-                           timeout_s: float = 1800) -> DataFrame:
+                           timeout_s: float | None = None) -> DataFrame:
     """Answer each request with its argument plus ``!``, keeping the correlation id."""
     return _requests(spark, data_dir, "request_suffix_exclaim", "!", work, trigger, max_files, timeout_s)
 
 
 def request_suffix_double(spark: SparkSession, data_dir: str, work: str | None = None,
                           trigger: dict | None = None, max_files: int | None = None,
-                          timeout_s: float = 1800) -> DataFrame:
+                          timeout_s: float | None = None) -> DataFrame:
     """Answer each request with its argument plus ``!!``, keeping the correlation id."""
     return _requests(spark, data_dir, "request_suffix_double", "!!", work, trigger, max_files, timeout_s)
 
@@ -417,7 +426,7 @@ REQUEST_SUFFIX_DOUBLE_SQL = "SELECT request_id, arg || '!!' AS result FROM drpc_
 
 def login_enrichment_stream(spark: SparkSession, data_dir: str, work: str | None = None,
                             trigger: dict | None = None, max_files: int | None = None,
-                            timeout_s: float = 1800) -> DataFrame:
+                            timeout_s: float | None = None) -> DataFrame:
     """Login enrichment over a stream of new login lines, each enriched login written once.
 
     The side files are reduced to their last line per key once, as static
@@ -431,5 +440,6 @@ def login_enrichment_stream(spark: SparkSession, data_dir: str, work: str | None
                       .select("id", "name", "sex", "time"))
     with shuffle_partitions(spark, cores(spark)):
         q = start_file_sink(enriched, f"{work}/checkpoint", f"{work}/enriched", trigger=trigger or REPLAY_TRIGGER)
-    await_done(q, timeout_s)
+    if not replayed(q, trigger, timeout_s):
+        return q
     return spark.read.parquet(f"{work}/enriched").select("id", "name", "sex", "time")

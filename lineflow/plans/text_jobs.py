@@ -63,16 +63,16 @@ def stopword_count_job(spark: SparkSession, data_dir: str | None, filtered_outpu
     """Remove stop words from the text lines, keep the filtered tokens, then count them.
 
     Two stages, as the filtered tokens are an output of their own: the
-    remaining tokens are written one per line to ``filtered_output``, then
-    that file set is read back and counted (``word<TAB>n`` lines).
+    remaining tokens are saved as a table, written one per line to
+    ``filtered_output``, and counted from the table (``word<TAB>n`` lines), as
+    a text reader may change a token.
     """
     stop = T.stop_words_from_lines(input_lines(spark, data_dir, "stop_words", stop_words_path))
     tokens = T.tokenize(input_lines(spark, data_dir, "text_lines", input_paths), "line")
     kept = T.remove_stop_words(tokens, stop)
-    filtered_path = output_dir(spark, "stopword_filtered", filtered_output)
-    write_lines(kept, "word", filtered_path)
-    remaining = spark.read.option("lineSep", "\n").text(filtered_path).withColumnRenamed("value", "word")
-    counts = save_result(remaining.groupBy("word").agg(F.count(F.lit(1)).alias("n")), spark, "stopword_count")
+    kept = save_result(kept, spark, "stopword_tokens")
+    write_lines(kept, "word", output_dir(spark, "stopword_filtered", filtered_output))
+    counts = save_result(kept.groupBy("word").agg(F.count(F.lit(1)).alias("n")), spark, "stopword_count")
     write_lines(counts, tab_line("word", "n"), output_dir(spark, "stopword_count", output))
     return counts
 
@@ -216,11 +216,12 @@ def log_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The node is the folder of the log file, the day and level come from the
     entry's own header; continuation lines (stack frames, ``Caused by``,
-    empty lines) are not entries and are not counted.
+    empty lines) are not entries and are not counted.  An impossible date
+    counts under a null day, a path without a folder under a null node.
     """
     lines = read_table(spark, data_dir, "log_lines").where(F.col("line").rlike(LOG_ENTRY_PATTERN))
-    node = F.element_at(F.split(F.col("path"), "/"), -2)
-    day = F.to_date(F.regexp_extract("line", LOG_ENTRY_PATTERN, 1))
+    node = F.try_element_at(F.split(F.col("path"), "/"), F.lit(-2))
+    day = F.regexp_extract("line", LOG_ENTRY_PATTERN, 1).try_cast("date")
     level = F.regexp_extract("line", LOG_ENTRY_PATTERN, 2)
     return (lines.groupBy(node.alias("node"), day.alias("day"), level.alias("level"))
                  .agg(F.count(F.lit(1)).alias("n")))
@@ -242,7 +243,7 @@ def exception_count_by_node_hour(spark: SparkSession, data_dir: str) -> DataFram
     was written.
     """
     lines = read_table(spark, data_dir, "log_lines").where(F.col("line").contains(T.EXCEPTION_MARKER))
-    node = F.element_at(F.split(F.col("path"), "/"), -2)
+    node = F.try_element_at(F.split(F.col("path"), "/"), F.lit(-2))
     hour = F.timestamp_micros(F.floor(F.unix_micros("ts") / F.lit(3_600_000_000)).cast("bigint") * 3_600_000_000)
     tokens = T.tokenize(lines.select(node.alias("node"), hour.alias("hour"), "line"), "line", keep=["node", "hour"])
     counted = tokens.where(F.instr(F.col("word"), T.EXCEPTION_MARKER) > 1)

@@ -15,6 +15,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Checkpointed rows are deleted once no DataFrame uses them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 # State kept off the JVM heap, for streams whose state has no natural bound
@@ -41,6 +43,10 @@ def build_session(app_name: str = "lineflow", master: str | None = None,
     return builder.getOrCreate()
 
 
+# Temporary folders made here, by application.
+_own_roots: dict[str, str] = {}
+
+
 def _context_checkpoint_dir(spark: SparkSession) -> str | None:
     try:
         return spark.sparkContext.getCheckpointDir()
@@ -56,13 +62,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     setting is required, because a machine-local folder would not survive
     the loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or _context_checkpoint_dir(spark)
+    app = spark.conf.get("spark.app.id", "")
+    root = spark.conf.get("spark.checkpoint.dir", None) or _own_roots.get(app) or _context_checkpoint_dir(spark)
     if not root:
         master = spark.conf.get("spark.master", "")
         if not master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="lineflow-")
+        root = _own_roots[app] = tempfile.mkdtemp(prefix="lineflow-")
     if not _context_checkpoint_dir(spark):
         try:
             spark.sparkContext.setCheckpointDir(root)

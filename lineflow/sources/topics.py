@@ -40,7 +40,9 @@ def kafka_options(bootstrap_servers: str, topic: str, partitions: list[int] | No
         n = len(partitions)
     else:
         opts["subscribe"] = topic
-        n = num_partitions or 1
+        if not num_partitions:
+            raise ValueError("num_partitions is needed to cap a subscription per partition")
+        n = num_partitions
     opts["maxOffsetsPerTrigger"] = str(records_per_partition * n)
     return opts
 

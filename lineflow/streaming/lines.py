@@ -58,7 +58,7 @@ def running_sum(feed: DataFrame, checkpoint: str, log: str, snapshot: str, value
                 trigger: dict | None = None) -> StreamingQuery:
     """Cumulative BIGINT sum and row count; after every batch the total is appended to a log.
 
-    The log is one text part per batch (``log/batch_id=N``), holding the
+    The log is one text part per batch (``log/batch_id=N``, zero-padded so names sort in batch order), holding the
     total so far; the newest part is the final total.
     """
     totals = feed.agg(F.coalesce(F.sum(F.col(value).cast("bigint")), F.lit(0).cast("bigint")).alias("total"),
@@ -69,7 +69,7 @@ def running_sum(feed: DataFrame, checkpoint: str, log: str, snapshot: str, value
         try:
             write_snapshot(batch, snapshot)
             (batch.select(F.col("total").cast("string").alias("value"))
-                  .write.mode("overwrite").text(f"{log}/batch_id={batch_id}"))
+                  .write.mode("overwrite").text(f"{log}/batch_id={batch_id:012d}"))
         finally:
             batch.unpersist()
 

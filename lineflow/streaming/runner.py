@@ -7,6 +7,7 @@ import datetime as dt
 from typing import Callable, Iterator
 from zoneinfo import ZoneInfo
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,10 +39,14 @@ def start_file_sink(df: DataFrame, checkpoint: str, path: str, fmt: str = "parqu
               .trigger(**(trigger or DEFAULT_TRIGGER)).start())
 
 
-def await_done(query: StreamingQuery, timeout_s: float = 1800) -> None:
-    """Wait for a query started with a finite trigger; raise on failure or timeout."""
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
+def await_done(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait for a query started with a finite trigger; raise on failure or after ``timeout_s``.
+
+    Without ``timeout_s`` it waits as long as the query runs.
+    """
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
         query.stop()
         raise TimeoutError(f"streaming query did not finish within {timeout_s} s")
     error = query.exception()
@@ -49,6 +54,27 @@ def await_done(query: StreamingQuery, timeout_s: float = 1800) -> None:
         raise RuntimeError(f"streaming query failed: {error}")
 
 
+def replayed(query: StreamingQuery, trigger: dict | None, timeout_s: float | None = None) -> bool:
+    """Wait for a replay to end; False, at once, for a query whose trigger has no end."""
+    if trigger and not (trigger.get("availableNow") or trigger.get("once")):
+        return False
+    await_done(query, timeout_s)
+    return True
+
+
+def read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table a query has written to ``path``; no rows if it has written none yet.
+
+    Any other failure to open it is raised.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_snapshot(batch: DataFrame, path: str) -> None:
     """Replace a table with the batch (complete-mode results, absolute values)."""
     batch.write.mode("overwrite").parquet(path)

@@ -35,6 +35,15 @@ def start_keyed_state(df: DataFrame, keys: list[str], fn: StateFn, output_schema
     return start_foreach_batch(out, checkpoint, "update", on_batch, trigger)
 
 
+def partial_sums(df: DataFrame, key: str, value: str, schema: str) -> DataFrame:
+    """The sum of ``value`` per ``key`` within each batch of rows, without a shuffle."""
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.dropna(subset=[value]).groupby(key, as_index=False)[value].sum()
+
+    return df.select(key, value).mapInPandas(add, schema)
+
+
 def running_total_state(key_col: str, value_col: str, total_col: str = "total"):
     """A state function keeping each key's running sum of ``value_col`` (as a decimal text state)."""
     from decimal import Decimal
@@ -42,9 +51,7 @@ def running_total_state(key_col: str, value_col: str, total_col: str = "total"):
     def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         total = Decimal(state.get[0]) if state.exists else Decimal(0)
         for batch in batches:
-            for v in batch[value_col]:
-                if v is not None:
-                    total += Decimal(v)
+            total += batch[value_col].dropna().sum()
         state.update((str(total),))
         yield pd.DataFrame({key_col: [key[0]], total_col: [total]})
 
