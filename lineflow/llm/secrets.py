@@ -103,6 +103,10 @@ def span_list(spans: Column) -> Column:
         ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def _count_kind(kind: int) -> Column:
+    return F.size(F.filter("base", lambda span: span["kind"] == kind))
+
+
 def scan_secrets(docs: DataFrame, ratios: list[float], threshold: float = 1.0) -> DataFrame:
     """Secrets of every text of ``docs`` (``doc_id``, ``text``; null is empty).
 
@@ -115,8 +119,7 @@ def scan_secrets(docs: DataFrame, ratios: list[float], threshold: float = 1.0) -
     found = docs.select("doc_id", base_spans(text).alias("base"), looks_random.alias("random"))
     new = F.filter("random", lambda r: ~F.exists(
         F.col("base"), lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
-    counts = [F.size(F.filter("base", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{name}")
-              for kind, name in enumerate(BASE_KINDS)]
+    counts = [_count_kind(kind).cast("long").alias(f"n_{name}") for kind, name in enumerate(BASE_KINDS)]
     return found.select("doc_id", *counts, F.sha2(span_list(F.col("base")), 256).alias("base_sha256"),
                         span_list(F.array_sort(F.concat("base", new))).alias("spans"))
 
