@@ -12,15 +12,15 @@ import pytest
 from lineflow.plans import login_jobs, order_jobs, pair_jobs, text_jobs
 from tests.conftest import line_table, multiset, rows, write_tables
 
-# Made-up side files and login log for the test: names, sex labels and ids are invented.
-SEX = [("/cache/sex.txt", "1\t男"), ("/cache/sex.txt", "2\t女"), ("/cache/sex.txt", "3\t未知"),
-       ("/cache/sex.txt", ""), ("/cache/sex.txt", "3\t未知")]
-USERS = [("/cache/userinfo.txt", f"{i}\t测试0{i}") for i in range(1, 6)] + [
-    ("/cache/userinfo.txt", ""), ("/cache/userinfo.txt.bak", "9\tghost"), ("/cache/old/Sex.txt", "9\tX"),
-    ("/cache/userinfo.txt", "1\t新名字\textra")]
-LOGINS = [("/logs/login/a.log", s) for s in [
-    "1\t1\t2\t9.27", "2\t3\t1\t9.58", "3\t2\t3\t9.59", "4\t5\t2\t10.00", "5\t4\t1\t10.01",
-    "6\t9\t1\t10.02", "7\t2\t9\t10.03", "8\t01\t1\t10.04", "9\t3\t\t10.05", "10\t4\t 1\t10.06\tmore"]]
+# Side files and logins of a small club, made up for this test.
+SEX = [("/cache/sex.txt", "1\tfemale"), ("/cache/sex.txt", "2\tmale"), ("/cache/sex.txt", ""),
+       ("/cache/sex.txt", "2\tman")]
+USERS = [("/cache/userinfo.txt", "11\tAlma Reyes"), ("/cache/userinfo.txt", "12\tTomás"), ("/cache/userinfo.txt", ""),
+         ("/cache/userinfo.txt.bak", "31\tNobody"), ("/cache/userinfo.txt", "20\t Bo"),
+         ("/cache/old/Sex.txt", "7\tX"), ("/cache/userinfo.txt", "11\tAlma Ortiz\tmarried")]
+LOGINS = [("/logs/login/club.log", s) for s in [
+    "101\t12\t1\t8.05", "102\t11\t2\t8.40", "103\t31\t1\t9.00", "104\t20\t7\t11.15", "105\t012\t2\t12.30",
+    "106\t11\t\t13.00", "107\t20\t2\t23.59\tlate"]]
 
 
 @pytest.fixture
@@ -32,34 +32,32 @@ def test_login_enrichment(spark, login_dir, tmp_dir):
     out = os.path.join(tmp_dir, "enriched")
     got = login_jobs.login_enrichment_job(spark, login_dir, output=out)
     assert multiset(rows(got)) == multiset([
-        ("1", "新名字", "女", "9.27"), ("2", "测试03", "男", "9.58"), ("3", "测试02", "未知", "9.59"),
-        ("4", "测试05", "女", "10.00"), ("5", "测试04", "男", "10.01"), ("7", "测试02", None, "10.03"),
-        ("9", "测试03", None, "10.05"), ("10", "测试04", None, "10.06")])
+        ("101", "Tomás", "female", "8.05"), ("102", "Alma Ortiz", "man", "8.40"), ("104", " Bo", None, "11.15"),
+        ("106", "Alma Ortiz", None, "13.00"), ("107", " Bo", "man", "23.59")])
     text = "".join(open(os.path.join(out, p), encoding="utf-8").read() for p in os.listdir(out)
                    if p.startswith("part-"))
-    assert sorted(text.split("\n")[:-1]) == sorted([
-        "1\t新名字\t女\t9.27", "2\t测试03\t男\t9.58", "3\t测试02\t未知\t9.59", "4\t测试05\t女\t10.00",
-        "5\t测试04\t男\t10.01", "7\t测试02\tnull\t10.03", "9\t测试03\tnull\t10.05", "10\t测试04\tnull\t10.06"])
+    assert sorted(text.split("\n")[:-1]) == [
+        "101\tTomás\tfemale\t8.05", "102\tAlma Ortiz\tman\t8.40", "104\t Bo\tnull\t11.15",
+        "106\tAlma Ortiz\tnull\t13.00", "107\t Bo\tman\t23.59"]
 
 
 def test_login_raw_joins(spark, login_dir):
     inner = rows(login_jobs.login_user_inner_join(spark, login_dir))
-    assert ("1", "1", "测试01") in inner and ("1", "1", "新名字") in inner
-    assert len(inner) == 8 + 1  # eight logins of known users; user 1 has two lines
+    assert ("11", "102", "Alma Reyes") in inner and ("11", "102", "Alma Ortiz") in inner
+    assert len(inner) == 5 + 2  # five logins of known users, two of them by user 11, who has two lines
     left = rows(login_jobs.login_user_left_join(spark, login_dir))
-    assert ("9", "6", None) in left and ("01", "8", None) in left
+    assert ("31", "103", None) in left and ("012", "105", None) in left
     right = rows(login_jobs.login_user_right_join(spark, login_dir))
     assert len(right) == len(inner)
     last = sorted(rows(login_jobs.user_lookup_last_wins(spark, login_dir)))
-    assert last[0] == ("1", "新名字", len(SEX) + len(USERS))
+    assert last[0] == ("11", "Alma Ortiz", len(SEX) + len(USERS))
     ids = dict((u, (i, n)) for u, i, n in rows(login_jobs.user_login_ids(spark, login_dir)))
-    assert ids["2"] == (["3", "7"], 2)
+    assert ids["11"] == (["102", "106"], 2)
 
 
 def test_pair_sort_job(spark, tmp_dir):
-    sample = [(1, 35), (1, 32), (1, 59), (2, 31), (1, 68), (3, 1), (2, 56), (3, 15), (1, 56), (4, 8), (9, 7),
-              (1, 35), (10, 1), (-2147483648, 5), (2147483647, -1)]
-    lines = [("/pairs/a.txt", f"{a}\t{b}") for a, b in sample] + [("/pairs/b.txt", "3\t1\textra")]
+    sample = [(4, 100), (4, -9), (12, 3), (0, 0), (-5, 8), (12, 3), (4, 7), (100, 2), (-2147483648, 5), (2147483647, -1)]
+    lines = [("/pairs/a.txt", f"{a}\t{b}") for a, b in sample] + [("/pairs/b.txt", "12\t3\textra")]
     data = write_tables(tmp_dir, {"int_pairs": line_table(lines)})
     out = os.path.join(tmp_dir, "sorted")
     got = pair_jobs.pair_sort_job(spark, data, output=out)
@@ -172,7 +170,7 @@ def test_jobs_read_files_like_tables(spark, tmp_dir, login_dir):
     write_files(files, {"logs/login.log": [s for _, s in LOGINS],
                         "side/cache/sex.txt": [s for p, s in SEX],
                         "side/cache/userinfo.txt": [s for p, s in USERS if p == "/cache/userinfo.txt"],
-                        "side/cache/userinfo.txt.bak": ["9\tghost"]})
+                        "side/cache/userinfo.txt.bak": ["31\tNobody"]})
     from_files = login_jobs.login_enrichment_job(
         spark, None, output=os.path.join(tmp_dir, "o1"), login_paths=os.path.join(files, "logs"),
         side_paths=os.path.join(files, "side"))
@@ -205,3 +203,35 @@ def test_csv_order_validation_split(spark, tmp_dir):
         (1, "guarded"), (2, "guarded"), (3, "malformed")]
     accepted = spark.read.parquet(f"{out}/status=accepted").select("kafka_offset", "province_id", "order_price")
     assert sorted(rows(accepted)) == [(0, 1, Decimal("1.50")), (4, 3, Decimal("2.00"))]
+
+
+def test_validation_of_clean_bad_and_empty_topics(spark, tmp_dir):
+    good, bad = (None, '{"orderId":"a","provinceId":1,"orderPrice":2}'), (None, "{")
+    for name, values, n_bad in [("clean", [good], 0), ("bad", [bad], 1), ("empty", [], 0)]:
+        folder = os.path.join(tmp_dir, name)
+        os.makedirs(folder)
+        csv = [(k, "o1,1,1.00" if v == good[1] else "x") for k, v in values]
+        data = write_tables(folder, {"order_json": topic_table(values), "order_csv": topic_table(csv)})
+        out = os.path.join(folder, "json")
+        assert order_jobs.order_json_validation(spark, data, output=out).count() == n_bad
+        assert order_jobs.read_accepted(spark, out).count() == len(values) - n_bad
+        assert order_jobs.csv_order_validation(spark, data, output=os.path.join(folder, "csv")).count() == n_bad
+
+
+def test_log_queries_accept_odd_lines(spark, tmp_dir):
+    when = dt.datetime(2025, 3, 1, 5, 30, tzinfo=dt.timezone.utc)
+    lines = [("/logs/n1/a.log", "2025-03-01 05:30:00,001 WARN [t] c - x"), ("bare.log", "2025-13-45 05:30:00,001 WARN [t] c - x"),
+             ("/logs/n1/a.log", "Caused by: my.OddException: y"), ("bare.log", "my.OddException:")]
+    records = [{"path": p, "line_no": i, "line": s, "ts": when} for i, (p, s) in enumerate(lines)]
+    data = write_tables(tmp_dir, {"log_lines": (records, {"path": pa.string(), "line_no": pa.int64(), "line": pa.string(),
+                                                         "ts": pa.timestamp("us", tz="UTC")})})
+    assert multiset(rows(text_jobs.log_level_counts(spark, data))) == multiset([
+        ("n1", dt.date(2025, 3, 1), "WARN", 1), (None, None, "WARN", 1)])
+    found = {(r["node"], r["word"], r["n"]) for r in text_jobs.exception_count_by_node_hour(spark, data).collect()}
+    assert found == {("n1", "my.OddException:", 1), (None, "my.OddException:", 1)}
+
+
+def test_a_byte_order_mark_stays_part_of_its_word(spark, tmp_dir):
+    data = write_tables(tmp_dir, {"text_lines": line_table([("a.txt", "\ufeffword word the")]),
+                                  "stop_words": line_table([("s.txt", "the")])})
+    assert multiset(rows(text_jobs.stopword_count_job(spark, data))) == multiset([("\ufeffword", 1), ("word", 1)])

@@ -146,3 +146,13 @@ def test_csv_trailing_commas_only_at_the_very_end(spark):
     kc = {r["kafka_offset"]: r["province"] for r in parse_key_counts(values_df(spark, [",\n", ",,", "a,1,\n"]),
                                                                      keep=["kafka_offset"]).collect()}
     assert kc == {}
+
+
+def test_json_order_is_one_strict_object(spark):
+    good = '{"orderId":"a","provinceId":3,"orderPrice":1.5}'
+    bad = [f"{good} xyz", good + good, good.replace('"', "'"), f"{good}] x", f"{good}],[{good}", f"[{good}]", good + "}"]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate([good, f" {good}\n", *bad])], "i int, v string")
+    from lineflow.functions.orders import decode_order_json
+
+    valid = [r["valid"] for r in df.orderBy("i").select(decode_order_json("v")["valid"].alias("valid")).collect()]
+    assert valid == [True, True] + [False] * len(bad)

@@ -23,8 +23,8 @@ from lineflow.operators.relational import (
 )
 from tests.conftest import multiset, plan_text, rows
 
-LEFT = [("test1", 1), ("test2", 2), ("test3", 3)]
-RIGHT = [("test4", 4), ("test5", 2), ("test3", 6)]
+LEFT = [("oak", 40), ("elm", 7), ("ash", 12), ("fir", 5)]
+RIGHT = [("ash", 90), ("yew", 3), ("elm", -1)]
 
 
 def pairs(spark):
@@ -35,11 +35,11 @@ def pairs(spark):
 
 def test_joins(spark):
     left, right = pairs(spark)
-    assert rows(left.join(right, "key", "inner")) == [("test3", 3, 6)]
+    assert sorted(rows(left.join(right, "key", "inner"))) == [("ash", 12, 90), ("elm", 7, -1)]
     assert multiset(rows(left.join(right, "key", "left"))) == multiset(
-        [("test1", 1, None), ("test2", 2, None), ("test3", 3, 6)])
+        [("oak", 40, None), ("elm", 7, -1), ("ash", 12, 90), ("fir", 5, None)])
     got = right_join(left, right, ["key"]).select("key", "lv", "rv")
-    assert multiset(rows(got)) == multiset([("test3", 3, 6), ("test4", None, 4), ("test5", None, 2)])
+    assert multiset(rows(got)) == multiset([("ash", 12, 90), ("elm", 7, -1), ("yew", None, 3)])
 
 
 def test_right_join_hot_key_and_repeats(spark):
@@ -55,9 +55,9 @@ def test_union_then_reduce(spark):
     left, right = pairs(spark)
     both = left.unionByName(right.withColumnRenamed("rv", "lv"))
     assert dict(rows(collect_by_key(both, ["key"], "lv"))) == {
-        "test1": [1], "test2": [2], "test3": [3, 6], "test4": [4], "test5": [2]}
+        "oak": [40], "elm": [-1, 7], "ash": [12, 90], "fir": [5], "yew": [3]}
     assert dict(rows(sum_by_key(both, ["key"], "lv"))) == {
-        "test1": 1, "test2": 2, "test3": 9, "test4": 4, "test5": 2}
+        "oak": 40, "elm": 6, "ash": 102, "fir": 5, "yew": 3}
 
 
 def test_last_wins_and_max_record(spark):
@@ -120,10 +120,13 @@ def test_running_total_keeps_data_spread(spark):
 
 
 def test_position_within_key_and_chunks(spark):
-    data = [(1, p, x) for p, x in enumerate([9, 1, 2, 3, 6, 4, 8, 5, 7, 10])]
+    data = [(1, p, x) for p, x in enumerate([50, 20, 20, 70, 10, 0, 30, 90, 60])]
     df = spark.createDataFrame(data, "k int, pos int, x int")
     got = sorted(rows(chunk_rows(df, ["k"], "x", [F.col("pos")], 4)))
-    assert got == [(1, 0, [9, 1, 2, 3]), (1, 1, [6, 4, 8, 5]), (1, 2, [7, 10])]
+    assert got == [(1, 0, [50, 20, 20, 70]), (1, 1, [10, 0, 30, 90]), (1, 2, [60])]
+    no_key = spark.createDataFrame([(None, 1, 8), (None, 2, 6), (3, 1, 4)], "k int, pos int, x int")
+    assert multiset(rows(chunk_rows(no_key, ["k"], "x", [F.col("pos")], 4))) == multiset(
+        [(None, 0, [8, 6]), (3, 0, [4])])
     rnd = random.Random(9)
     many = [(rnd.choice([0, 0, 0, 1, 2]), i, rnd.randint(0, 9)) for i in range(300)]
     df2 = spark.createDataFrame(many, "k int, pos int, x int")
@@ -136,13 +139,13 @@ def test_position_within_key_and_chunks(spark):
 
 
 def test_set_operations(spark):
-    a = spark.createDataFrame([(i,) for i in range(1, 6)], "x int")
-    b = spark.createDataFrame([(i,) for i in range(4, 9)], "x int")
-    assert a.unionByName(b).count() == 10
-    assert a.unionByName(b).distinct().count() == 8
-    assert sorted(rows(a.intersect(b))) == [(4,), (5,)]
-    assert sorted(rows(a.intersectAll(b))) == [(4,), (5,)]
-    assert sorted(rows(a.exceptAll(b))) == [(1,), (2,), (3,)]
+    a = spark.createDataFrame([(i,) for i in (10, 20, 30, 40)], "x int")
+    b = spark.createDataFrame([(i,) for i in (5, 20, 40, 60, 80)], "x int")
+    assert a.unionByName(b).count() == 9
+    assert a.unionByName(b).distinct().count() == 7
+    assert sorted(rows(a.intersect(b))) == [(20,), (40,)]
+    assert sorted(rows(a.intersectAll(b))) == [(20,), (40,)]
+    assert sorted(rows(a.exceptAll(b))) == [(10,), (30,)]
     m = spark.createDataFrame([(1,), (1,), (1,), (2,)], "x int")
     n = spark.createDataFrame([(1,), (1,), (3,)], "x int")
     assert rows(m.intersect(n)) == [(1,)]

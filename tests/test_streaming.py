@@ -193,14 +193,14 @@ def stream_of(spark, folder):
 
 
 def test_word_count_stream_with_restart(spark, tmp_dir):
-    folder = lines_feed(tmp_dir, [["nihao welcome hello", "hello hi ok"]])
+    folder = lines_feed(tmp_dir, [["salt bread salt", "bread tea"]])
     run(L.word_counts(stream_of(spark, folder), f"{tmp_dir}/ck", f"{tmp_dir}/c", REPLAY_TRIGGER))
-    lines_feed(tmp_dir, [["nihao welcome hello", "hello hi ok"], ["nihao ni ", ""]])
+    lines_feed(tmp_dir, [["salt bread salt", "bread tea"], ["tea jam ", ""]])
     run(L.word_counts(stream_of(spark, folder), f"{tmp_dir}/ck", f"{tmp_dir}/c", REPLAY_TRIGGER))
     final = dict(rows(latest_per_key(spark, f"{tmp_dir}/c", ["word"])))
-    assert final == {"hello": 2, "nihao": 2, "hi": 1, "ni": 1, "ok": 1, "welcome": 1, "": 1}
+    assert final == {"salt": 2, "bread": 2, "tea": 2, "jam": 1, "": 1}
     second = {r["word"] for r in spark.read.parquet(f"{tmp_dir}/c").where("batch_id = 1").collect()}
-    assert second == {"nihao", "ni", ""}
+    assert second == {"tea", "jam", ""}
 
 
 def test_error_lines_and_running_sum(spark, tmp_dir):
@@ -304,3 +304,31 @@ def test_job_restart_on_same_work_folder_adds_nothing(spark, tmp_dir):
     assert first == again and len(first) > 0
     hashed = stream_jobs.read_directory_hash(work)
     assert hashed == {str(p): f"{t:.2f}" for p, t in first}
+
+
+def test_continuous_job_starts_stops_and_resumes(spark, tmp_dir):
+    """A job with an endless trigger returns its running query; a replay afterwards adds only what is new."""
+    import pyarrow as pa
+
+    from lineflow.plans import stream_jobs
+    from tests.conftest import write_tables
+
+    records = [{"seq": i, "count_field": 5, "ts": None} for i in range(6)]
+    schema = {"seq": pa.int64(), "count_field": pa.int32(), "ts": pa.timestamp("us", tz="UTC")}
+    os.makedirs(f"{tmp_dir}/data")
+    data = write_tables(f"{tmp_dir}/data", {"counter_feed": (records, schema)})
+    query = stream_jobs.stream_running_sum(spark, data, work=f"{tmp_dir}/w", trigger={"processingTime": "1 second"})
+    assert query.isActive
+    query.processAllAvailable()
+    query.stop()
+    assert rows(stream_jobs.stream_running_sum(spark, data, work=f"{tmp_dir}/w")) == [(30, 6)]
+
+
+def test_leaderboards_of_topics_without_valid_orders(spark, tmp_dir):
+    from lineflow.plans import stream_jobs
+    from tests.conftest import write_tables
+    from tests.test_jobs import topic_table
+
+    data = write_tables(tmp_dir, {"order_json": topic_table([(None, "{")])})
+    assert rows(stream_jobs.order_totals_to_kv(spark, data)) == []
+    assert rows(stream_jobs.order_cumulative_top_k(spark, data)) == []
