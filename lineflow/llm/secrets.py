@@ -41,22 +41,31 @@ def _pairs(token: Column) -> Column:
         F.slice(c, 1, F.greatest(F.size(c) - 1, F.lit(0))), F.slice(c, 2, F.size(c)), lambda a, b: a * CHARS + b))
 
 
+def _transitions(counts: list[int], prior: float = 20.0, unseen: float = 0.01) -> list[float]:
+    """The probability of each pair's second character after its first."""
+    total = sum(counts)
+    single = [(sum(counts[second::CHARS]) / max(1, total) + unseen / CHARS) / (1 + unseen) if total else 1 / CHARS
+              for second in range(CHARS)]
+    found = []
+    for first in range(CHARS):
+        row = counts[first * CHARS:(first + 1) * CHARS]
+        found += [(n + prior * p) / (sum(row) + prior) for n, p in zip(row, single)]
+    return found
+
+
 def learn_randomness(samples: DataFrame) -> list[float]:
     """The log-likelihood ratio of every character pair, from ``samples`` (``token``, ``is_random``).
 
-    Positive values speak for a random string.  Unseen pairs are smoothed;
-    without samples every ratio is 0.
+    Positive values speak for a random string.  Rare pairs are smoothed with
+    how often their second character occurs at all; what neither kind of
+    sample has speaks for neither, and without samples every ratio is 0.
     """
     counts = (samples.filter("token is not null and is_random is not null")
               .select("is_random", F.explode(_pairs(F.col("token"))).alias("pair")).groupBy("pair")
               .agg(F.count_if("is_random").alias("random"), F.count_if(~F.col("is_random")).alias("ordinary")))
     seen = {row["pair"]: (row["random"], row["ordinary"]) for row in counts.collect()}  # at most CHARS ** 2 rows
-    ratios = []
-    for first in range(CHARS):
-        rows = [seen.get(first * CHARS + second, (0, 0)) for second in range(CHARS)]
-        random, ordinary = (sum(column) + CHARS for column in zip(*rows))
-        ratios += [math.log((r + 1) / random) - math.log((o + 1) / ordinary) for r, o in rows]
-    return ratios
+    random, ordinary = (_transitions([seen.get(pair, (0, 0))[kind] for pair in range(CHARS ** 2)]) for kind in (0, 1))
+    return [math.log(r / o) for r, o in zip(random, ordinary)]
 
 
 def randomness(token: Column, ratios: list[float]) -> Column:
