@@ -2,10 +2,12 @@
 
 One record per document, in ascending order of document id over the files::
 
-    uint64 length | uint32 masked CRC-32 of the length | ids as uint32 | uint32 masked CRC-32 of the ids
+    uint64 length | uint32 masked CRC-32 of the length | ids | uint32 masked CRC-32 of the ids
 
-All numbers are little-endian.  The index is a table with one row per record
-(file, offset, length, start), so readers can fetch records in any order.
+All numbers are little-endian; an id takes two bytes if the vocabulary has at
+most 65,536, else four.  The index is a table with one row per record (file,
+offset, length, width of an id, start), so readers can fetch records in any
+order.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from lineflow.session import run_dir
 END_ID = 1
 FILE_BYTES = 256 << 20
 CACHED_WORDS = 500_000
+WORDS_PER_CALL = 4096
 
 
 def masked_crc(data: bytes) -> int:
@@ -54,8 +57,8 @@ def unframe(record: bytes) -> bytes:
     return ids
 
 
-def word_encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
-    """Encode texts, as uint32 bytes, with a tokenizer that never joins text across white space.
+def word_encoder(tokenizer_json: str, kind: np.dtype) -> Callable[[list[str]], list[bytes]]:
+    """Encode texts, as bytes of ``kind``, with a tokenizer that never joins text across white space.
 
     Each white-space separated word is encoded once and remembered, up to
     ``CACHED_WORDS`` words.  Special tokens are neither added nor recognised.
@@ -72,8 +75,13 @@ def word_encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
             known.clear()
         split = [text.encode("utf-8", "replace").split() for text in texts]
         new = list({word for words in split for word in words if word not in known})
-        for word, found in zip(new, tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)):
-            known[word] = np.array(found.ids, dtype="<u4").tobytes()
+        for at in range(0, len(new), WORDS_PER_CALL):
+            part = new[at:at + WORDS_PER_CALL]
+            found = tokenizer.encode([w.decode() for w in part], is_pretokenized=True, add_special_tokens=False)
+            data = np.array(found.ids, dtype=kind).tobytes()
+            ends = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(part) + 1)) * kind.itemsize
+            ends = ends.tolist()
+            known.update(zip(part, [data[start:end] for start, end in zip(ends, ends[1:])]))
         return [b"".join([known[word] for word in words]) for words in split]
 
     return encode
@@ -88,12 +96,16 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> DataFr
     ``gs://``.  Only files named in the index belong to the data set: a task
     that is lost and run again writes new ones.
     """
+    from tokenizers import Tokenizer
+
     tokenizer = Path(tokenizer_file).read_text("utf-8")
+    kind = np.dtype("<u2" if Tokenizer.from_str(tokenizer).get_vocab_size() <= 1 << 16 else "<u4")
+    end = np.array([END_ID], kind).tobytes()
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, folder = fs.FileSystem.from_uri(path)
         store.create_dir(folder, recursive=True)
-        encode, out, name, offset, start = word_encoder(tokenizer), None, "", 0, 0
+        encode, out, name, offset, start = word_encoder(tokenizer, kind), None, "", 0, 0
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part, rows = batch.iloc[at:at + 256], []
@@ -103,10 +115,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> DataFr
                             out.close()
                         name, offset, start = f"{uuid.uuid4().hex}.tokens", 0, 0
                         out = store.open_output_stream(f"{folder}/{name}")
-                    record = frame(ids + struct.pack("<I", END_ID))
+                    record = frame(ids + end)
                     out.write(record)
                     rows.append((doc_id, name, offset, len(record), start))
-                    offset, start = offset + len(record), start + len(ids) // 4 + 1
+                    offset, start = offset + len(record), start + len(ids) // kind.itemsize + 1
                 yield pd.DataFrame(rows, columns=["doc_id", "file", "offset", "length", "file_start"]).astype(
                     {"doc_id": "Int64"})
         if out is not None:
@@ -118,13 +130,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> DataFr
                   "token-index")
     # One row per file: where it starts in the whole sequence.
     files = (index.groupBy("file").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
-                                       F.sum((F.col("length") - 16) / 4).cast("long").alias("ids")))
+                                       F.sum((F.col("length") - 16) / kind.itemsize).cast("long").alias("ids")))
     sizes = files.toPandas().sort_values(["first", "last", "file"], na_position="first")
     sizes["base"] = sizes["ids"].cumsum() - sizes["ids"]
     bases = docs.sparkSession.createDataFrame(
         list(zip(sizes["file"], map(int, sizes["base"]))), "file string, base long")
     return index.join(bases, "file").select(
-        "doc_id", "file", "offset", "length", (F.col("base") + F.col("file_start")).alias("start"))
+        "doc_id", "file", "offset", "length", F.lit(kind.itemsize).alias("width"), (F.col("base") + F.col("file_start")).alias("start"))
 
 
 def read_token_files(index: DataFrame, path: str) -> DataFrame:
@@ -135,10 +147,10 @@ def read_token_files(index: DataFrame, path: str) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part, ids = batch.iloc[at:at + 256], []
-                for file, offset, length in zip(part["file"], part["offset"], part["length"]):
+                for file, offset, length, width in zip(part["file"], part["offset"], part["length"], part["width"]):
                     if file != name:
                         name, source = file, store.open_input_file(f"{folder}/{file}")
-                    ids.append(unframe(source.read_at(length, offset)))
+                    ids.append(np.frombuffer(unframe(source.read_at(length, offset)), f"<u{width}").astype("<u4").tobytes())
                 yield pd.DataFrame({"doc_id": part["doc_id"].astype("Int64"), "start": part["start"], "ids": ids})
 
     return index.mapInPandas(read, "doc_id long, start long, ids binary")
