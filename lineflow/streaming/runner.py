@@ -67,12 +67,13 @@ def read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
     Any other failure to open it is raised.
     """
+    empty = spark.createDataFrame([], schema)
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path).select(empty.columns)  # without the batch folders' column
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        return empty
 
 
 def write_snapshot(batch: DataFrame, path: str) -> None:
