@@ -12,6 +12,7 @@ order.
 
 from __future__ import annotations
 
+import functools
 import os
 import struct
 import uuid
@@ -57,11 +58,13 @@ def unframe(record: bytes) -> bytes:
     return ids
 
 
+@functools.lru_cache(maxsize=1)
 def word_encoder(tokenizer_json: str, kind: np.dtype) -> Callable[[list[str]], list[bytes]]:
     """Encode texts, as bytes of ``kind``, with a tokenizer that never joins text across white space.
 
     Each white-space separated word is encoded once and remembered, up to
-    ``CACHED_WORDS`` words.  Special tokens are neither added nor recognised.
+    about ``CACHED_WORDS`` words, also for the later tasks of a Python worker.
+    Special tokens are neither added nor recognised.
     """
     from tokenizers import Tokenizer
 
@@ -74,7 +77,7 @@ def word_encoder(tokenizer_json: str, kind: np.dtype) -> Callable[[list[str]], l
         if len(known) > CACHED_WORDS:
             known.clear()
         split = [text.encode("utf-8", "replace").split() for text in texts]
-        new = list({word for words in split for word in words if word not in known})
+        new = list(set().union(*split).difference(known))
         for at in range(0, len(new), WORDS_PER_CALL):
             part = new[at:at + WORDS_PER_CALL]
             found = tokenizer.encode([w.decode() for w in part], is_pretokenized=True, add_special_tokens=False)
@@ -82,7 +85,7 @@ def word_encoder(tokenizer_json: str, kind: np.dtype) -> Callable[[list[str]], l
             ends = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(part) + 1)) * kind.itemsize
             ends = ends.tolist()
             known.update(zip(part, [data[start:end] for start, end in zip(ends, ends[1:])]))
-        return [b"".join([known[word] for word in words]) for words in split]
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
     return encode
 
