@@ -24,13 +24,16 @@ SHINGLE = 5
 # A pair with a similarity of 0.75 misses all 40 bands once in four million times.
 BANDS, ROWS = 40, 4
 SKETCH_WORDS = 8
-# Differing sketch bits expected at a similarity of 0.55, six standard deviations below 0.75.
+# Differing sketch bits expected at a similarity of 0.55, well below 0.75 for 160 values.
 MAX_DIFFERENCE = 110
-BLOCK = 4096
+# Large groups are compared by sketches of more values, which tell 0.75 from 0.65 (six standard deviations).
+FINE_VALUES, FINE_SKETCH_WORDS, FINE_MAX_DIFFERENCE = 1024, 64, 605
+BLOCK = 1 << 19
 
 _random = np.random.default_rng(20240501)
 MULTIPLIERS = _random.integers(1, 2**63, size=BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SHINGLE_MULTIPLIERS = _random.integers(1, 2**63, size=SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+FINE_MULTIPLIERS = _random.integers(1, 2**63, size=FINE_VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -53,11 +56,12 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(total ^ (total >> np.uint64(29)))
 
 
-def min_hashes(hashes: np.ndarray) -> np.ndarray:
+def min_hashes(hashes: np.ndarray, multipliers: np.ndarray = MULTIPLIERS) -> np.ndarray:
     """The smallest value of a non-empty set under every hash function."""
-    least = np.full(len(MULTIPLIERS), np.iinfo(np.uint64).max, np.uint64)
-    for at in range(0, len(hashes), BLOCK):
-        np.minimum(least, (hashes[at:at + BLOCK, None] * MULTIPLIERS).min(axis=0), out=least)
+    least = np.full(len(multipliers), np.iinfo(np.uint64).max, np.uint64)
+    step = BLOCK // len(multipliers)
+    for at in range(0, len(hashes), step):
+        np.minimum(least, (hashes[at:at + step, None] * multipliers).min(axis=0), out=least)
     return least
 
 
@@ -70,10 +74,11 @@ def band_keys(least: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
-def odd_sketch(least: np.ndarray) -> np.ndarray:
-    """Bitmap of which bits an odd number of the MinHash values fall on."""
+def odd_sketch(least: np.ndarray, words: int = SKETCH_WORDS) -> np.ndarray:
+    """Bitmap of ``words`` 64-bit words: which bits an odd number of the MinHash values fall on."""
     salted = (least ^ (np.arange(1, len(least) + 1, dtype=np.uint64) * MIX)) * MULTIPLIERS[0]
-    bits = np.bincount((salted >> np.uint64(55)).astype(np.int64), minlength=64 * SKETCH_WORDS) % 2
+    shift = np.uint64(65 - (64 * words).bit_length())
+    bits = np.bincount((salted >> shift).astype(np.int64), minlength=64 * words) % 2
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
@@ -112,6 +117,16 @@ def _full_sets(texts: DataFrame, ids: DataFrame) -> DataFrame:
     return texts.join(ids, "doc_id").select("doc_id", "text").mapInPandas(read, "doc_id long, shingles array<long>")
 
 
+def _fine_sketches(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """doc_id and the finer odd sketch of the documents in ``ids``, which have words."""
+    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "fine": [
+                odd_sketch(min_hashes(shingles(t), FINE_MULTIPLIERS), FINE_SKETCH_WORDS) for t in batch["text"]]})
+
+    return texts.join(ids, "doc_id").select("doc_id", "text").mapInPandas(sign, "doc_id long, fine array<long>")
+
+
 def _confirm(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Those ``pairs`` (``a``, ``b``) of sets whose similarity is at least ``percent``."""
     def side(name: str) -> DataFrame:
@@ -153,7 +168,7 @@ def _possible_links(placed: DataFrame, sets: DataFrame, texts: DataFrame, percen
         F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).filter("n = 1").groupBy("doc_id").agg(
         F.count("*").alias("own"))
     sizes = sets.join(own, "doc_id", "left").select(
-        "doc_id", "n_shingles", "bands", "sketch", (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("common"))
+        "doc_id", "n_shingles", "bands", (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("common"))
     sized = saved(placed.join(saved(sizes, "set-sizes"), "doc_id"), "sized-members")
     least = saved(sized.groupBy("band").agg(F.min("n_shingles").alias("least")), "bucket-sizes")
     union = F.greatest("least", "common") + F.col("n_shingles") - F.col("common")
@@ -174,8 +189,13 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     is compared with its most central one, which joins groups of near copies
     of any size without listing their pairs.  In buckets that still span
     several components, members that can't link by their number of unshared
-    shingles go, and the rest are compared across components.
+    shingles go, and the rest are compared across components by finer sketches.
+
+    The bands and sketches are made for similarities of 0.75 or more; a lower
+    ``percent`` raises ValueError.
     """
+    if not 75 <= percent <= 100:
+        raise ValueError(f"percent must be 75 to 100, not {percent}")
     signed = saved(signatures(docs), "signatures")
     known = signed.filter("content is not null and doc_id is not null")
     sets = saved(known.groupBy("content").agg(
@@ -199,13 +219,17 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     roots = smallest_reachable(links)
 
     placed = _possible_links(_split_buckets(members, roots), sets, texts, percent)
-    main = saved(placed.groupBy("band").agg(F.mode("root", True).alias("main")), "main-components")
-    placed = placed.join(main, "band")
+    main = saved(placed.groupBy("band").agg(
+        F.mode("root", True).alias("main"), F.min("root").alias("low"), F.max("root").alias("high"))
+        .filter("low != high").select("band", "main"), "main-components")
+    placed = saved(placed.join(main, "band"), "open-members")
+    fine = _fine_sketches(texts, saved(placed.select("doc_id").distinct(), "open-documents"))
+    placed = saved(placed.join(saved(fine, "fine-sketches"), "doc_id"), "open-members")
     other = placed.filter("root != main").select(
-        "band", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "root", "n_shingles", "common", "bands", "sketch")])
+        "band", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "root", "n_shingles", "common", "bands", "fine")])
     new = (F.col("root") != F.col("root_b")) & ((F.col("root") == F.col("main")) | (F.col("doc_id") < F.col("doc_id_b")))
     enough = F.least("common", "common_b") * (100 + percent) >= (F.col("n_shingles") + F.col("n_shingles_b")) * percent
-    likely = _differing_bits(F.col("sketch"), F.col("sketch_b")) <= MAX_DIFFERENCE
+    likely = _differing_bits(F.col("fine"), F.col("fine_b")) <= FINE_MAX_DIFFERENCE
     once = F.col("band") == F.array_min(F.array_intersect("bands", "bands_b"))  # of all bands that a pair shares
     pairs = placed.join(other, "band").filter(new & enough & likely & once).select(
         F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b")).distinct()
