@@ -6,12 +6,14 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from lineflow.llm.decontamination import find_leaks
 from lineflow.llm.language import identify_documents
-from lineflow.llm.near_duplicates import near_duplicates
+from lineflow.llm.near_duplicates import (FINE_MAX_DIFFERENCE, FINE_MULTIPLIERS, FINE_SKETCH_WORDS, min_hashes,
+                                          near_duplicates, odd_sketch)
 from lineflow.llm.repeated_passages import remove_repeats
 from lineflow.llm.secrets import learn_randomness, redact_secrets, scan_secrets
 from lineflow.llm.suffix_order import repeats
@@ -115,12 +117,27 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in got.items()} == jaccard_groups(texts)
     assert all(r["kept"] == (i == r["component_id"]) for i, r in got.items())
     assert near_duplicates(docs.limit(0)).collect() == []
+    with pytest.raises(ValueError, match="percent"):
+        near_duplicates(docs, percent=50)
+
+
+def test_fine_sketches_keep_links_and_drop_unlike_sets():
+    rnd = np.random.default_rng(5)
+
+    def differing(similarity: float) -> int:
+        size = 600
+        shared = round(2 * size * similarity / (1 + similarity))
+        hashes = rnd.integers(0, 2**64, 2 * size - shared, dtype=np.uint64)
+        a, b = (odd_sketch(min_hashes(part, FINE_MULTIPLIERS), FINE_SKETCH_WORDS)
+                for part in (hashes[:size], hashes[size - shared:]))
+        return int(np.bitwise_count((a ^ b).view(np.uint64)).sum())
+
+    assert max(differing(0.75) for _ in range(200)) <= FINE_MAX_DIFFERENCE
+    assert min(differing(0.5) for _ in range(200)) > FINE_MAX_DIFFERENCE
 
 
 @pytest.mark.parametrize("alphabet", [b"a", b"ab", bytes(range(256))])
 def test_repeats_of_earlier_strings(alphabet):
-    import numpy as np
-
     rnd = random.Random(4)
     parts = [bytes(rnd.choices(alphabet, k=k)) for k in (30, 90, 150)]
     text = b"".join(rnd.choices(parts, k=15))
