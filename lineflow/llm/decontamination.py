@@ -23,17 +23,26 @@ NAMES = r"(?<=[\p{L}\p{N},;] )\p{Lu}\p{Ll}+"
 NUMBERS = r"\p{N}+(?:[.,:/]\p{N}+)*"
 UNITS = (r"(?<=#\s?)(?:%|°[cf]?|[€$£]|(?:km|cm|mm|m|kg|mg|g|lbs?|oz|ml|l|mph|hours?|minutes?|seconds?|days?|weeks?"
          r"|months?|years?|dollars?|euros?|cents?|miles?|feet|inch(?:es)?|met(?:er|re)s?|lit(?:er|re)s?)\b)")
+PUNCTUATION = rf"[^\p{{L}}\s{NAME}{NUMBER}{UNIT}]+"
+
+
+def _slotted(plain: Column) -> Column:
+    """The lower-case text with placeholders for names, numbers and units; white space stays as it is."""
+    slotted = F.lower(F.regexp_replace(F.regexp_replace(plain, NAMES, NAME), NUMBERS, NUMBER))
+    return F.regexp_replace(slotted, UNITS, UNIT)
 
 
 def template_words(text: Column) -> Column:
-    """Lower-case words without punctuation, with placeholders for names, numbers and units.
+    """Lower-case words without punctuation, with placeholders; words of punctuation alone are left out."""
+    slotted = _slotted(F.regexp_replace(text, SLOT, ""))
+    return F.array_remove(F.split(F.regexp_replace(slotted, PUNCTUATION, ""), r"\s+"), "")
 
-    Splitting the text itself at white space gives the same positions.
-    """
+
+def template_pairs(text: Column) -> Column:
+    """The :func:`template_words` (``word``), each with the word of the text that it stands for (``raw``)."""
     plain = F.regexp_replace(text, SLOT, "")
-    slotted = F.lower(F.regexp_replace(F.regexp_replace(plain, NAMES, NAME), NUMBERS, NUMBER))
-    slotted = F.regexp_replace(slotted, UNITS, UNIT)
-    return F.split(F.regexp_replace(slotted, rf"[^\p{{L}}\s{NAME}{NUMBER}{UNIT}]+", ""), r"\s+")
+    words = F.transform(F.split(_slotted(plain), r"\s+"), lambda w: F.regexp_replace(w, PUNCTUATION, ""))
+    return F.filter(F.arrays_zip(F.split(plain, r"\s+").alias("raw"), words.alias("word")), lambda p: p["word"] != "")
 
 
 def _windows(words: Column) -> Column:
@@ -42,10 +51,9 @@ def _windows(words: Column) -> Column:
         F.sequence(F.lit(1), F.size(w) - WINDOW + 1), lambda at: F.xxhash64(F.slice(w, at, WINDOW)))))
 
 
-def _slot_values(raw: Column, template: Column, at: Column) -> Column:
+def _slot_values(pairs: Column, at: Column) -> Column:
     """The lower-case words behind a window's placeholders, in order."""
-    pairs = F.arrays_zip(F.slice(raw, at + 1, WINDOW).alias("raw"), F.slice(template, at + 1, WINDOW).alias("word"))
-    return F.transform(F.filter(pairs, lambda p: p["word"].rlike(SLOT)),
+    return F.transform(F.filter(F.slice(pairs, at + 1, WINDOW), lambda p: p["word"].rlike(SLOT)),
                        lambda p: F.lower(F.regexp_replace(p["raw"], r"[.,;:!?]+$", "")))
 
 
@@ -60,11 +68,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.3,
     eight words, match nothing; rows that repeat an id count as one text.
     Returns doc_id, item_id, matched_windows, item_windows, consistency.
     """
-    items = benchmark.select("item_id", F.col("text").alias("item_text")).withColumn(
-        "template", template_words(F.col("item_text")))
-    items = items.select("item_id", F.split("item_text", r"\s+").alias("raw"), "template",
-                         F.posexplode(_windows(F.col("template"))).alias("item_at", "window"))
-    slots = _slot_values(F.col("raw"), F.col("template"), F.col("item_at"))
+    items = benchmark.select("item_id", template_pairs(F.col("text")).alias("pairs"))
+    items = items.select("item_id", "pairs", F.posexplode(_windows(F.col("pairs.word"))).alias("item_at", "window"))
+    slots = _slot_values(F.col("pairs"), F.col("item_at"))
     items = items.select("item_id", "item_at", "window", slots.alias("item_values")).filter(
         F.size("item_values") * 2 <= WINDOW)
     # Saved, so that its real size decides whether the join broadcasts it.
@@ -75,11 +81,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.3,
     # Only documents with a match that has placeholders are read again.
     slotted = matches.filter(F.size("item_values") > 0)
     texts = docs.select("doc_id", "text").join(saved(slotted.select("doc_id").distinct(), "slotted-documents"), "doc_id")
-    texts = texts.select("doc_id", F.split("text", r"\s+").alias("raw"), template_words(F.col("text")).alias("template"))
+    texts = texts.select("doc_id", template_pairs(F.col("text")).alias("pairs"))
     values = slotted.join(texts, "doc_id").select(
         "doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift"),
-        F.explode(F.arrays_zip("item_values", _slot_values(F.col("raw"), F.col("template"), F.col("doc_at")).alias(
-            "doc_values"))).alias("pair"))
+        F.explode(F.arrays_zip("item_values", _slot_values(F.col("pairs"), F.col("doc_at")).alias("doc_values"))).alias("pair"))
     usual = (values.groupBy("doc_id", "item_id", "shift", "pair").count()
              .groupBy("doc_id", "item_id", "shift", "pair.item_values")
              .agg(F.max("count").alias("agreeing"), F.sum("count").alias("total"))

@@ -90,6 +90,15 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert find_leaks(docs.limit(0), items).collect() == []
 
 
+def test_leaks_after_words_of_punctuation_alone(spark):
+    item = "then Anna gave Boris 12 plums and so Boris gave Anna 7 pears while Anna kept 12 nuts and Boris ate 7 figs"
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"some words - {item}"), (2, f" this & that # {item} \n"), (3, item)], DOCS)
+    found = find_leaks(docs, items).collect()
+    assert sorted((r["doc_id"], r["consistency"]) for r in found) == [(1, 1.0), (2, 1.0), (3, 1.0)]
+    assert all(r["matched_windows"] == r["item_windows"] for r in found)
+
+
 def jaccard_groups(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
     sets = {}
     for i, text in texts.items():
