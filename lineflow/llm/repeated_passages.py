@@ -5,6 +5,8 @@ in it, so equal windows belong to the same hash.  Neighbouring windows of one
 hash form a segment.  Segments that are equal as a whole are settled by their
 digest; only where different segments share a hash, or one may repeat itself,
 are the windows put in suffix order (see :mod:`lineflow.llm.suffix_order`).
+A hash with very many segments, as that of a common phrase, is split by the
+digest of each whole window instead, so that no task has to hold it.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ LENGTH = 100
 GRAM = 24
 PER_WINDOW = LENGTH - GRAM + 1
 MAX_WINDOWS = 256
+MAX_TOGETHER = 1000
+PARTS = 1024
 BLOCK = 1 << 18
 MULTIPLIERS = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
@@ -107,19 +111,38 @@ def _compare(rows: pd.DataFrame) -> pd.DataFrame:
                          "windows": np.diff(np.r_[np.flatnonzero(first), len(at)])})
 
 
+def _window_digests(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Every window of the segments with its digest, in blocks of bounded size."""
+    for at in range(0, len(rows), MAX_TOGETHER):
+        part = rows.iloc[at:at + MAX_TOGETHER]
+        counts = part["data"].str.len().to_numpy() - LENGTH + 1
+        inner = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        yield pd.DataFrame({
+            "doc": np.repeat(part["doc"].to_numpy(), counts), "start": np.repeat(part["start"].to_numpy(), counts) + inner,
+            "windows": 1, "digest": [xxhash.xxh3_128_digest(data[i:i + LENGTH]) for data, n in zip(part["data"], counts.tolist())
+                                     for i in range(n)]})
+
+
 def _compare_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Compare the segments of a partition, which has whole hashes in order, many hashes at a time."""
+    """Compare the segments of a partition, which has whole hashes in order, many hashes at a time.
+
+    Segments of ``common`` hashes aren't held: their windows are returned with a digest, to be compared by it.
+    """
     held: list[pd.DataFrame] = []
     for batch in batches:
+        yield from _window_digests(batch[batch["common"]])
+        batch = batch[~batch["common"]]
+        if batch.empty:
+            continue
         held.append(batch)
         if sum(map(len, held)) >= 20_000:
             rows = pd.concat(held)
-            done = rows["least"] != rows["least"].iloc[-1]
+            done = rows["key"] != rows["key"].iloc[-1]
             if done.any():
-                yield _compare(rows[done])
+                yield _compare(rows[done]).assign(digest=None)
             held = [rows[~done]]
     if held:
-        yield _compare(pd.concat(held))
+        yield _compare(pd.concat(held)).assign(digest=None)
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -143,7 +166,18 @@ def _place() -> Column:
     return F.coalesce(F.col("doc_id"), F.lit(-2**62) - F.pmod(F.xxhash64("data"), F.lit(2**61)))
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def _repeated_windows(windows: DataFrame) -> DataFrame:
+    """The ``windows`` (``doc``, ``start``, ``digest``) of which an equal one starts earlier."""
+    place, part = F.struct("doc", "start"), F.pmod(F.xxhash64("doc"), F.lit(PARTS))
+    # First among a part of the documents, then among the parts' first ones; settled windows have a key of their own.
+    near = Window.partitionBy("digest", "part")
+    windows = windows.withColumn("part", part).withColumn("seen", place > F.min(place).over(near))
+    far = Window.partitionBy("digest", "own")
+    windows = windows.withColumn("own", F.when(F.col("seen"), F.xxhash64("doc", "start")))
+    return windows.withColumn("seen", F.col("seen") | (place > F.min(place).over(far))).filter("seen")
+
+
+def remove_repeats(docs: DataFrame, max_together: int = MAX_TOGETHER) -> DataFrame:
     """Cut every byte of ``docs`` (``doc_id``, ``text``) covered by a 100-byte string that also starts earlier.
 
     Earlier means in a document with a smaller id, or before in the same one;
@@ -151,6 +185,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     is empty.  Rows that repeat a doc_id must repeat its text; neither is
     earlier than the other.  Returns doc_id, n_bytes, n_removed, n_spans
     (maximal removed runs) and kept (the remaining bytes).
+
+    At most ``max_together`` segments of one hash are compared in one piece.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("data")).withColumn("doc", _place())
     listed = texts.filter(F.octet_length("data") >= LENGTH).select("doc", "data").mapInPandas(
@@ -161,18 +197,22 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     place = F.struct("doc", "start")
     judged = (listed.withColumn("key", key)
               .withColumn("mixed", F.col("inner") | (F.min("digest").over(group) != F.max("digest").over(group)))
+              .withColumn("common", F.count("*").over(group) > max_together)
               .withColumn("seen", F.col("seen") | (place > F.min(place).over(equal))))
-    judged = saved(judged.filter("seen or mixed").select("doc", "start", "windows", "least", "seen"), "segments")
+    judged = saved(judged.filter("seen or mixed").select("doc", "start", "windows", "least", "common", "seen"), "segments")
 
     wanted = judged.filter("not seen").groupBy("doc").agg(
-        F.collect_list(F.struct("start", "windows", "least")).alias("parts"))
+        F.collect_list(F.struct("start", "windows", "least", "common")).alias("parts"))
     piece = F.expr(f"substring(data, cast(part.start as int) + 1, part.windows + {LENGTH - 1})")
     mixed = texts.select("doc", "data").join(wanted, "doc").select("doc", "data", F.explode("parts").alias("part")).select(
-        F.col("part.least").alias("least"), "doc", F.col("part.start").alias("start"), piece.alias("data"))
-    compared = mixed.repartition("least").sortWithinPartitions("least").mapInPandas(
-        _compare_all, "doc long, start long, windows int")
-
-    runs = saved(judged.filter("seen").select("doc", "start", "windows").unionByName(compared)
+        # Common hashes are dealt out by document.
+        F.when(F.col("part.common"), F.xxhash64("doc")).otherwise(F.col("part.least")).alias("key"),
+        F.col("part.common").alias("common"), "doc", F.col("part.start").alias("start"), piece.alias("data"))
+    compared = saved(mixed.repartition("key").sortWithinPartitions("key").mapInPandas(
+        _compare_all, "doc long, start long, windows int, digest binary"), "compared-segments")
+    run = ["doc", "start", "windows"]
+    runs = saved(judged.filter("seen").select(run).unionByName(compared.filter("digest is null").select(run))
+                 .unionByName(_repeated_windows(compared.filter("digest is not null")).select(run))
                  .groupBy("doc").agg(F.collect_list(F.struct("start", "windows")).alias("runs")), "repeated-runs")
     return texts.join(runs, "doc", "left").select("doc_id", "data", "runs").mapInPandas(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

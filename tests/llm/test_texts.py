@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from lineflow.llm.decontamination import find_leaks
 from lineflow.llm.language import identify_documents
 from lineflow.llm.near_duplicates import (FINE_MAX_DIFFERENCE, FINE_MULTIPLIERS, FINE_SKETCH_WORDS, min_hashes,
                                           near_duplicates, odd_sketch)
-from lineflow.llm.repeated_passages import remove_repeats
+from lineflow.llm.repeated_passages import _compare_all, remove_repeats
 from lineflow.llm.secrets import learn_randomness, redact_secrets, scan_secrets
 from lineflow.llm.suffix_order import repeats
 from tests.conftest import has_python_nodes
@@ -157,12 +158,15 @@ def test_repeats_of_earlier_strings(alphabet):
     assert repeats(text, starts, 100).tolist() == expected
 
 
-def test_repeated_passages_match_a_plain_scan(spark):
+@pytest.mark.parametrize("max_together", [3, 1000])
+def test_repeated_passages_match_a_plain_scan(spark, max_together):
     rnd = random.Random(5)
     parts = [made_up_words(rnd, "ka lé mi tu re", n) for n in (10, 25, 40, 60)] + ["ab" * 90, "é" * 120]
     texts = {i: " ".join(rnd.choices(parts, k=rnd.randint(1, 5))) for i in range(30)} | {30: None, 31: "", 32: "short"}
+    phrase = made_up_words(rnd, "sa no pi", 40)[:90]  # too short to be a repeat itself
+    texts |= {i: f"{made_up_words(rnd, 'du be fo', 20)} {phrase} {made_up_words(rnd, 'du be fo', 20)}" for i in range(33, 45)}
     docs = spark.createDataFrame(list(texts.items()), DOCS)
-    got = {r["doc_id"]: (r["n_removed"], bytes(r["kept"])) for r in remove_repeats(docs).collect()}
+    got = {r["doc_id"]: (r["n_removed"], bytes(r["kept"])) for r in remove_repeats(docs, max_together).collect()}
     seen: set[bytes] = set()
     for i, text in texts.items():
         data = (text or "").encode()
@@ -172,3 +176,15 @@ def test_repeated_passages_match_a_plain_scan(spark):
                 gone[at:at + 100] = [True] * 100
             seen.add(data[at:at + 100])
         assert got[i] == (sum(gone), bytes(b for b, g in zip(data, gone) if not g)), i
+
+
+def test_segments_of_common_hashes_are_not_held():
+    read = []
+
+    def batches():
+        for doc in range(3):
+            read.append(doc)
+            yield pd.DataFrame({"key": [7], "common": [True], "doc": [doc], "start": [5], "data": [bytes(range(102))]})
+
+    found = next(_compare_all(batches()))
+    assert read == [0] and found["start"].tolist() == [5, 6, 7] and found["digest"].nunique() == 3
