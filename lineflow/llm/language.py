@@ -1,7 +1,7 @@
 """Language identification with bit-sliced Bloom filters of character trigrams.
 
 Every language has a Bloom filter of its typical trigrams.  The filters lie
-side by side: slot i holds one word with a bit per language, so the AND of a
+side by side: slot i holds a bit per language, 64 to a word, so the AND of a
 trigram's slots answers for all languages at once.  A text's language is the
 one whose bit is set most often, after the hits that its filter's fill alone
 would give are taken away.
@@ -21,7 +21,7 @@ UNDETERMINED = "und"
 SLOT_BITS = 18
 # Odd multipliers; the top bits of key * multiplier are a trigram's slots.
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
-MAX_LANGUAGES = 64
+WORD_BITS = 64
 BLOCK_CHARS = 1 << 20
 
 
@@ -47,7 +47,7 @@ def slots(keys: np.ndarray) -> list[np.ndarray]:
 
 @dataclass
 class LanguageFilters:
-    """``masks`` has one word per slot with bit i for ``languages[i]``; ``chance`` their false-positive rates."""
+    """``masks[i // 64]`` has bit i % 64 of every slot for ``languages[i]``; ``chance`` their false-positive rates."""
 
     languages: list[str]
     masks: np.ndarray
@@ -55,24 +55,23 @@ class LanguageFilters:
 
     @classmethod
     def build(cls, keys_by_language: dict[str, np.ndarray]) -> LanguageFilters:
-        masks = np.zeros(1 << SLOT_BITS, dtype=np.uint64)
-        for bit, keys in enumerate(keys_by_language.values()):
+        masks = np.zeros((-(-len(keys_by_language) // WORD_BITS), 1 << SLOT_BITS), dtype=np.uint64)
+        fill = np.zeros(len(keys_by_language))
+        for i, keys in enumerate(keys_by_language.values()):
+            mask, bit = masks[i // WORD_BITS], np.uint64(1 << i % WORD_BITS)
             for slot in slots(keys):
-                masks[slot] |= np.uint64(1 << bit)
-        bits = np.arange(len(keys_by_language), dtype=np.uint64)
-        fill = np.array([((masks >> b) & np.uint64(1)).mean() for b in bits])
+                mask[slot] |= bit
+            fill[i] = np.count_nonzero(mask & bit) / len(mask)
         return cls(list(keys_by_language), masks, fill ** len(MULTIPLIERS))
 
     def predict(self, text: str | None, letters: np.ndarray) -> tuple[str, float]:
         """The language with most trigrams, and its lead over the next one from 0 to 1."""
         total, hits = 0, np.zeros(len(self.languages))
         for keys in trigrams(text or "", letters):
-            first, *others = slots(keys)
-            found = self.masks[first]
-            for slot in others:
-                found &= self.masks[slot]
+            at = slots(keys)
+            found = [np.bitwise_and.reduce([mask[slot] for slot in at]) for mask in self.masks]
             total += len(keys)
-            hits += [np.count_nonzero(found & np.uint64(1 << bit)) for bit in range(len(hits))]
+            hits += [np.count_nonzero(found[i // WORD_BITS] & np.uint64(1 << i % WORD_BITS)) for i in range(len(hits))]
         if not total or not self.languages:
             return UNDETERMINED, 0.0
         share = np.clip((hits / total - self.chance) / (1 - self.chance), 0, 1)
@@ -91,13 +90,11 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = 2000, grams_p
     text or language are left out; without any rows there are no languages.
     """
     rows = labelled.select("doc_id", "text", "lang").filter("text is not null and lang is not null")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-             .limit(MAX_LANGUAGES).collect()}
+    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()}
     if not sizes:
         return LanguageFilters.build({})
-    share = F.lit(0.0)
-    for lang, count in sizes.items():
-        share = F.when(F.col("lang") == lang, min(1.0, texts_per_language / count)).otherwise(share)
+    share = F.create_map([F.lit(x) for lang, count in sizes.items() for x in (lang, min(1.0, texts_per_language / count))])[
+        F.col("lang")]
     chosen = rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -42,6 +42,14 @@ def test_language_of_held_out_texts(spark):
     assert identify_documents(docs.limit(0)).collect() == []
 
 
+def test_more_languages_than_bits_in_a_word(spark):
+    rnd = random.Random(6)
+    letters = {f"l{i:02}": " ".join(chr(0x4E00 + 8 * i + k) for k in range(8)) for i in range(70)}
+    rows = [(i, made_up_words(rnd, letters[lang], 40), lang) for i, lang in enumerate(list(letters) * 8)]
+    found = identify_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in found} == {i: lang for i, _, lang in rows}
+
+
 # Credentials made up for the tests below.
 KEY = "AKIA" + "Q7X2M9ZL4KD8WPT3"
 HEX = "9f3ac01b7de24c5f8a6b0d1e"
