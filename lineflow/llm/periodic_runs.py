@@ -10,13 +10,12 @@ stitched together by text and period.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from lineflow.llm.storage import saved
 
@@ -108,10 +107,14 @@ def _solve_tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["key", "period", "start", "end"])
 
 
-@F.pandas_udf(BooleanType())
-def may_repeat(data: pd.Series) -> pd.Series:
-    """Whether any tile of a text may show a run."""
-    return data.map(lambda text: any(len(found) for _, found in likely_boundaries(word_codes(text)))).astype(bool)
+def _texts_that(may_repeat: bool) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Keep the texts with (or without) a tile that may show a run."""
+    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [any(len(at) for _, at in likely_boundaries(word_codes(data))) for data in batch["data"]]
+            yield batch[np.array(found, bool) == may_repeat].astype({"doc_id": "Int64"})
+
+    return keep
 
 
 def _stitched(parts: DataFrame) -> DataFrame:
@@ -148,11 +151,10 @@ def collapse_runs(docs: DataFrame) -> DataFrame:
     space).  A null text is empty.  Each row is judged by its own text, those
     that repeat a doc_id too; the runs of equal texts are searched for once.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    data = F.col("text").cast("binary")
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("data"))
     # Most texts have no tile to solve and are never moved.
-    odd = saved(texts.filter(may_repeat(data)).select("doc_id", F.sha2("text", 256).alias("key"), data.alias("data")),
-                "repetitive-texts")
+    odd, even = (texts.mapInPandas(_texts_that(kind), "doc_id long, data binary") for kind in (True, False))
+    odd = saved(odd.withColumn("key", F.sha2("data", 256)), "repetitive-texts")
     laid = odd.select("key", "data").mapInPandas(
         _list_tiles, "key string, step int, first long, codes binary, boundaries binary")
     once = laid.groupBy("key", "step", "first").agg(F.first("codes").alias("codes"), F.first("boundaries").alias("boundaries"))
@@ -162,8 +164,8 @@ def collapse_runs(docs: DataFrame) -> DataFrame:
     none = F.array().cast(runs.schema["runs"].dataType)
     mended = odd.join(runs, "key", "left").select("doc_id", "data", F.coalesce("runs", none).alias("runs")).mapInPandas(
         _collapse, f"doc_id long, runs {runs.schema['runs'].dataType.simpleString()}, collapsed binary")
-    plain = F.regexp_replace(F.regexp_replace("text", SPACE, " "), "^ | $", "")
-    return texts.filter(~may_repeat(data)).select("doc_id", none.alias("runs"), plain.alias("collapsed")).unionByName(
+    joined = F.regexp_replace(F.regexp_replace(F.col("data").cast("string"), SPACE, " "), "^ | $", "")
+    return even.select("doc_id", none.alias("runs"), joined.alias("collapsed")).unionByName(
         mended.withColumn("collapsed", F.col("collapsed").cast("string")))
 
 
