@@ -25,35 +25,42 @@ def _col(c: Column | str) -> Column:
 
 
 # Wire fields read as VARIANT, so one parse keeps the JSON type of each value.
-# The message is read as a field of an object of our own, whose last field is
-# only reached if the text is exactly one value.
-_WIRE_SCHEMA = ("message struct<orderId: string, provinceId: variant, orderPrice: variant>, "
-                "`only message` int")
+_WIRE_SCHEMA = "map<string, struct<orderId: {}, provinceId: variant, orderPrice: variant>>"
 _WIRE_OPTIONS = {"allowSingleQuotes": "false"}
 
 
-def _order_fields(o: Column, price_type: str) -> Column:
+def _order_fields(o: Column, price_type: str, text_id: bool) -> Column:
     """Typed order fields and the validity flag, from the parsed wire struct ``o``."""
+    order_id = o["orderId"]
     province = F.try_variant_get(o["provinceId"], "$", "int")
     price = F.try_variant_get(o["orderPrice"], "$", price_type)
     valid = (F.coalesce(F.schema_of_variant(o["provinceId"]).rlike(_JSON_INTEGER_TYPES), F.lit(False))
              & F.coalesce(F.schema_of_variant(o["orderPrice"]).rlike(_JSON_NUMBER_TYPES), F.lit(False))
              & province.isNotNull() & price.isNotNull())
-    return F.struct(o["orderId"].alias("order_id"), province.alias("province_id"),
+    if text_id:
+        valid = valid & F.coalesce(F.schema_of_variant(order_id) == "STRING", F.lit(False))
+        order_id = F.try_variant_get(order_id, "$", "string")
+    return F.struct(order_id.alias("order_id"), province.alias("province_id"),
                     price.alias("order_price"), valid.alias("valid"))
 
 
-def decoded_order_array(value: Column | str, price_type: str = PRICE_TYPE) -> Column:
+def decoded_order_array(value: Column | str, price_type: str = PRICE_TYPE, text_id: bool = False) -> Column:
     """A one-element array holding the decoded order of ``value`` (see :func:`decode_order_json`).
 
     The message is parsed once and the parsed struct is bound by a lambda,
     so every field and the validity flag come from that single parse; ``inline``
-    of this array yields the decoded columns.
+    of this array yields the decoded columns.  With ``text_id`` an order is
+    valid only if its ``orderId`` is a JSON string.
     """
-    framed = F.concat(F.lit('{"message":'), _col(value), F.lit(',"only message":1}'))
-    parsed = F.from_json(framed, _WIRE_SCHEMA, _WIRE_OPTIONS)
-    return F.transform(F.array(parsed), lambda o: _order_fields(
-        F.when(o["only message"] == 1, o["message"]), price_type))
+    # The message is read as the first of two fields of an object of our own.  Text
+    # that is more than one value adds a field or ends before the second one, whose
+    # name no message can hold, as it is the hash of the whole message.
+    value = _col(value)
+    end = F.xxhash64(value).cast("string")
+    framed = F.concat(F.lit('{"message":'), value, F.lit(',"'), end, F.lit('":{}}'))
+    parsed = F.from_json(framed, _WIRE_SCHEMA.format("variant" if text_id else "string"), _WIRE_OPTIONS)
+    return F.transform(F.array(parsed), lambda fields: _order_fields(
+        F.when((F.size(fields) == 2) & F.map_contains_key(fields, end), fields["message"]), price_type, text_id))
 
 
 def decode_order_json(value: Column | str, price_type: str = PRICE_TYPE) -> Column:

@@ -26,24 +26,25 @@ def _fail_on(bad, message: str):
 
 
 def with_decoded_orders(df: DataFrame, value: str = "value", keep: list[str] | None = None,
-                        price_type: str = PRICE_TYPE) -> DataFrame:
+                        price_type: str = PRICE_TYPE, text_id: bool = False) -> DataFrame:
     """``keep`` columns plus order_id, province_id, order_price and ``valid`` for every row.
 
     The decode runs once per message, as a generator: filters on ``valid``
     stay above it instead of being pushed down with a second parse.
     """
-    return df.select(*(keep or []), F.inline(decoded_order_array(F.col(value), price_type)))
+    return df.select(*(keep or []), F.inline(decoded_order_array(F.col(value), price_type, text_id)))
 
 
 def decode_orders(df: DataFrame, value: str = "value", keep: list[str] | None = None,
-                  on_error: str = "drop", price_type: str = PRICE_TYPE) -> DataFrame:
+                  on_error: str = "drop", price_type: str = PRICE_TYPE, text_id: bool = False) -> DataFrame:
     """Typed JSON orders: ``keep`` columns plus order_id, province_id, order_price.
 
     Invalid messages are dropped, or fail the job with ``on_error="fail"``.
+    With ``text_id`` a message needs a string as ``orderId``.
     """
     _check(on_error)
     keep = keep or []
-    d = with_decoded_orders(df, value, keep, price_type)
+    d = with_decoded_orders(df, value, keep, price_type, text_id)
     if on_error == "fail":
         d = d.where(_fail_on(~F.col("valid"), "undecodable JSON order message"))
     else:

@@ -150,9 +150,18 @@ def test_csv_trailing_commas_only_at_the_very_end(spark):
 
 def test_json_order_is_one_strict_object(spark):
     good = '{"orderId":"a","provinceId":3,"orderPrice":1.5}'
-    bad = [f"{good} xyz", good + good, good.replace('"', "'"), f"{good}] x", f"{good}],[{good}", f"[{good}]", good + "}"]
+    bad = [f"{good} xyz", good + good, good.replace('"', "'"), f"{good}] x", f"{good}],[{good}", f"[{good}]", good + "}",
+           good + ',"x":1', good + ',"x":{}', good + f',"message":{good}', good + ',"only message":1}', good + ',"message":{}},{"a":{}',
+           f'{{}},"x":{good}', "{}"]
     df = spark.createDataFrame([(i, v) for i, v in enumerate([good, f" {good}\n", *bad])], "i int, v string")
     from lineflow.functions.orders import decode_order_json
 
     valid = [r["valid"] for r in df.orderBy("i").select(decode_order_json("v")["valid"].alias("valid")).collect()]
     assert valid == [True, True] + [False] * len(bad)
+
+
+def test_json_order_ids_can_be_limited_to_text(spark):
+    df = values_df(spark, ['{"orderId":"7","provinceId":1,"orderPrice":1}', '{"orderId":7,"provinceId":1,"orderPrice":1}',
+                           '{"orderId":null,"provinceId":1,"orderPrice":1}', '{"provinceId":1,"orderPrice":1}'])
+    assert [r["order_id"] for r in decode_orders(df, text_id=True).collect()] == ["7"]
+    assert decode_orders(df).count() == 4
