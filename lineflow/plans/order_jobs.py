@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lineflow.functions.formats import kv_line, tab_line, tuple_line
 from lineflow.functions import orders as order_messages
 from lineflow.functions.orders import encode_order_json
+from lineflow.operators import ledger
 from lineflow.operators.records import decode_orders, parse_csv_orders, parse_key_counts, with_decoded_orders
 from lineflow.operators.relational import max_record_by, top_k
 from lineflow.plans.common import CSV_ORDERS_SQL, VALID_ORDER_JSON_SQL, VALID_ORDERS_SQL, output_dir
@@ -281,3 +282,22 @@ CSV_ORDER_QUARANTINE_SQL = """SELECT kafka_partition, kafka_offset, msg_key, val
 FROM (SELECT *, string_split(regexp_replace(value, ',+$', ''), ',') AS f FROM order_csv)
 WHERE value IS NULL OR regexp_full_match(value, '[\\x00-\\x20]*') OR len(f) <> 3
    OR TRY_CAST(trim(f[2]) AS INTEGER) IS NULL OR TRY_CAST(trim(f[3]) AS DECIMAL(18,2)) IS NULL"""
+
+
+def order_ledger(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Take the landed JSON orders into the ledger at ``path`` (a new one by default) and return it.
+
+    One row per order id, from its latest record, so that repeated records
+    and resent orders count once.
+    """
+    stored = ledger.order_ledger(spark, path or output_dir(spark, "order_ledger", None))
+    ledger.merge_orders(stored, _json_topic(spark, data_dir))
+    return stored.read().drop("topic")
+
+
+ORDER_LEDGER_SQL = f"""SELECT order_id, province_id, order_price, ts, kafka_partition, kafka_offset FROM (
+  SELECT json_extract_string(value, '$.orderId') AS order_id,
+    CAST(json_extract_string(value, '$.provinceId') AS INTEGER) AS province_id,
+    CAST(json_extract_string(value, '$.orderPrice') AS DECIMAL(18,2)) AS order_price, ts, kafka_partition, kafka_offset, topic
+  FROM order_json WHERE {VALID_ORDER_JSON_SQL} AND json_type(value, '$.orderId') = 'VARCHAR')
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ts DESC, kafka_partition DESC, kafka_offset DESC, topic DESC) = 1"""

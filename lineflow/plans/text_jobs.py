@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineflow.functions.formats import tab_line
+from lineflow.operators import search
 from lineflow.operators import text as T
 from lineflow.operators.custom import custom_flat_map, custom_reduce_by_key
 from lineflow.operators.partitioning import spread
@@ -149,6 +150,21 @@ def scan_text_files(spark: SparkSession, root: str) -> DataFrame:
     return text_scan(spark, root, root=root)
 
 
+def text_search_index(spark: SparkSession, data_dir: str | None, output: str | None = None,
+                      input_paths: str | list[str] | None = None) -> DataFrame:
+    """Index every token of the text lines by file and line; returns the stored index.
+
+    ``lineflow.operators.search.find_word`` looks a word up in ``output``.
+    """
+    path = output_dir(spark, "text_search_index", output)
+    search.write_index(input_lines(spark, data_dir, "text_lines", input_paths), path)
+    return search.read_index(spark, path)
+
+
+TEXT_SEARCH_INDEX_SQL = f"""SELECT word, path, count(*) AS n, list_sort(list(DISTINCT line_no)) AS line_nos
+FROM (SELECT path, line_no, unnest({tokens_sql()}) AS word FROM text_lines) GROUP BY word, path"""
+
+
 # --- caller-supplied functions ---------------------------------------------------------------
 
 
