@@ -22,6 +22,7 @@ from lineflow.llm.storage import saved
 REPEATS = 4
 MIN_WORDS = 6
 TILE = 1024
+FRAME_BYTES = 1 << 22
 SPACE = r"[\x20\x09-\x0D]+"
 MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]
 
@@ -92,11 +93,16 @@ def solve(step: int, codes: np.ndarray, boundaries: np.ndarray) -> list[tuple[in
 
 
 def _list_tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names, rows, size = ["key", "step", "first", "codes", "boundaries"], [], 0
     for batch in batches:
         for key, data in zip(batch["key"], batch["data"]):
             for step, first, codes, boundaries in tiles(word_codes(data)):
-                yield pd.DataFrame({"key": [key], "step": [step], "first": [first], "codes": [codes.tobytes()],
-                                    "boundaries": [boundaries.astype(np.int32).tobytes()]})
+                rows.append((key, step, first, codes.tobytes(), boundaries.astype(np.int32).tobytes()))
+                size += codes.nbytes
+                if size > FRAME_BYTES:
+                    yield pd.DataFrame(rows, columns=names)
+                    rows, size = [], 0
+    yield pd.DataFrame(rows, columns=names)
 
 
 def _solve_tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
