@@ -17,6 +17,7 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lineflow.functions.tokens import token_class
 from lineflow.operators.records import parse_csv_orders
 from lineflow.plans import login_jobs
 from lineflow.plans.common import CSV_ORDERS_SQL, VALID_ORDERS_SQL, tokens_sql
@@ -26,6 +27,7 @@ from lineflow.sources.tables import stream_table
 from lineflow.sources.topics import topic_records
 from lineflow.streaming import lines as L
 from lineflow.streaming import orders as O
+from lineflow.streaming import serving
 from lineflow.streaming.runner import (
     REPLAY_TRIGGER,
     cores,
@@ -225,6 +227,36 @@ def order_cumulative_top_k(spark: SparkSession, data_dir: str, k: int = 3, work:
     return read_result(spark, f"{work}/leaderboard", "province_id int, total decimal(28,2), rank int")
 
 
+def order_live_serving(spark: SparkSession, data_dir: str,
+                       client_factory: Callable[[], HashClient] | None = None, jdbc_url: str | None = None,
+                       jdbc_properties: dict | None = None, work: str | None = None, trigger: dict | None = None,
+                       max_files: int | None = None) -> DataFrame:
+    """Province totals and the latest top-three leaderboard, both served from the order topic by one job.
+
+    Returns all that was served, or the running :class:`~lineflow.streaming.serving.OrderServing`
+    for an endless ``trigger``.  ``OrderServing`` itself takes any stream.
+    """
+    work = _work(spark, "order_live_serving", work)
+    if not (client_factory and jdbc_url) and not spark.conf.get("spark.master", "").startswith("local"):
+        raise ValueError("pass client_factory and jdbc_url on a cluster")
+    url = jdbc_url or derby_memory_url()
+    props = jdbc_properties or ({"driver": DERBY_DRIVER} if url.startswith("jdbc:derby:") else {})
+    job = serving.OrderServing(lambda: _source(spark, data_dir, "order_json", max_files), work,
+                               client_factory or directory_factory(f"{work}/hash"), "province_order_totals",
+                               url, "PROVINCE_TOP3", props)
+    with shuffle_partitions(spark, cores(spark)):
+        job.start(trigger or REPLAY_TRIGGER)
+    if trigger and not trigger.get("availableNow"):
+        return job
+    job.wait()
+    return job.served(spark)
+
+
+ORDER_LIVE_SERVING_SQL = f"""SELECT 'total' AS output, NULL::TIMESTAMP AS window_end, province_id, total, NULL::INTEGER AS rank
+FROM ({ORDER_TOTALS_SQL})
+UNION ALL SELECT 'leaderboard', window_end, province_id, total, rank FROM ({ORDER_WINDOW_TOP3_SQL})"""
+
+
 PROVINCE_HOURLY_REVENUE_SQL = f"""SELECT make_timestamp(start_us) AS window_start,
   make_timestamp(start_us + {3600 * _US}) AS window_end, province_id,
   CAST(sum(order_price) AS DECIMAL(28,2)) AS total, count(*) AS orders
@@ -378,6 +410,19 @@ STREAM_WORD_COUNT_SQL = f"""SELECT word, count(*) AS n
 FROM (SELECT unnest({tokens_sql()}) AS word FROM text_lines) GROUP BY word"""
 
 
+def class_bucketed_word_count_stream(spark: SparkSession, data_dir: str, work: str | None = None,
+                                     trigger: dict | None = None, max_files: int | None = None,
+                                     timeout_s: float | None = None) -> DataFrame:
+    """Running word counts per token class, one sorted output per class after every batch."""
+    work = _work(spark, "class_bucketed_word_count_stream", work)
+    with shuffle_partitions(spark, cores(spark)):
+        q = serving.class_word_counts(_source(spark, data_dir, "text_lines", max_files), work,
+                                      trigger=trigger or REPLAY_TRIGGER)
+    if not replayed(q, trigger, timeout_s):
+        return q
+    return serving.word_classes(spark, work).read().select(token_class("word").alias("bucket"), "word", "n")
+
+
 def stream_running_sum(spark: SparkSession, data_dir: str, work: str | None = None,
                        trigger: dict | None = None, max_files: int | None = None,
                        timeout_s: float | None = None) -> DataFrame:

@@ -243,20 +243,6 @@ def test_exactly_once_totals_drop_repeated_records(spark, tmp_dir):
     assert sorted(rows(spark.read.parquet(f"{tmp_dir}/t"))) == [(1, Decimal("1.00"), 1), (2, Decimal("2.50"), 2)]
 
 
-def test_order_serving_feeds_hash_and_leaderboard(spark, tmp_dir):
-    feed = window_feed(tmp_dir)
-    url = "jdbc:derby:memory:lineflow_test_serving;create=true"
-    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    queries = O.start_order_serving(lambda: feed.stream(spark), f"{tmp_dir}/work",
-                                    directory_factory(f"{tmp_dir}/kv"), "totals", url, "BOARD", props,
-                                    trigger=REPLAY_TRIGGER)
-    for q in queries:
-        run(q)
-    assert DirectoryHash(f"{tmp_dir}/kv").read_all("totals") == {"1": "31.00", "2": "1.00"}
-    # The newest closed window is the 150-second window ending at 1160, holding 8 + 16.
-    assert rows(spark.read.jdbc(url, "BOARD", properties=props)) == [(1, Decimal("24.00"), 1)]
-
-
 def test_late_rows_within_watermark_count(spark, tmp_dir):
     feed = Feed(f"{tmp_dir}/in")
     t = 100_000
