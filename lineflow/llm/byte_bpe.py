@@ -22,11 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-CACHED_CHUNKS = 600_000
-WORDS_PER_QUERY = 50_000
+# Bounds of what a task holds besides one text: remembered words, words merged by one query, characters encoded at once.
+REMEMBERED_WORDS = 150_000
+WORDS_PER_QUERY = 5_000
+CHARS_PER_BLOCK = 1 << 19
 # The query keeps a word's state of every step, so much longer words are merged with a heap instead.
 LONG_WORD = 256
-ROWS_PER_BLOCK = 2048
 
 ENCODE_SQL = """
 WITH RECURSIVE state(step, word, ids) AS (
@@ -96,9 +97,11 @@ class ByteBpe:
 
         self.ranks = ranks
         self.pattern = regex.compile(SPLIT_PATTERN)
-        self.words: dict[str, bytes] = {}
-        self.chunks: dict[str, bytes] = {}
-        self.db = duckdb.connect(config={"threads": 1})
+        self.single = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
+        # The ids of chunks, see _split; the older ones go once there are many newer ones.
+        self.chunks: dict[str | tuple[str], bytes] = {}
+        self.older: dict[str | tuple[str], bytes] = {}
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "512MB"})
         merges = [(ranks[token[:i]], ranks[token[i:]], rank) for token, rank in ranks.items()
                   for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks]
         first, second, merged = (pa.array(column, pa.int32()) for column in zip(*merges))
@@ -112,28 +115,28 @@ class ByteBpe:
         self.db.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT * FROM incoming")
         self.db.unregister("incoming")
 
-    def _learn_words(self, words: set[str]) -> None:
-        """Merge new words, those in the vocabulary and very long ones aside."""
-        rest = []
+    def _merge_words(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of words; those in the vocabulary and very long ones need no query."""
+        found, rest = {}, []
         for word in words:
             data = word.encode()
             if data in self.ranks:
-                self.words[word] = np.array([self.ranks[data]], "<u4").tobytes()
+                found[word] = np.array([self.ranks[data]], "<u4").tobytes()
             elif len(data) > LONG_WORD:
-                self.words[word] = np.array(merge_long(data, self.ranks), "<u4").tobytes()
+                found[word] = np.array(merge_long(data, self.ranks), "<u4").tobytes()
             else:
                 rest.append((word, data))
-        single = np.array([self.ranks[bytes([i])] for i in range(256)], np.int32)
         for at in range(0, len(rest), WORDS_PER_QUERY):
             part = rest[at:at + WORDS_PER_QUERY]
             ends = np.cumsum([0, *(len(data) for _, data in part)])
-            letters = single[np.frombuffer(b"".join(data for _, data in part), np.uint8)]
+            letters = self.single[np.frombuffer(b"".join(data for _, data in part), np.uint8)]
             self._table("words", word=pa.array(np.arange(len(part), dtype=np.int32)),
                         ids=pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(letters)))
             ids = self.db.sql(ENCODE_SQL).to_arrow_table()["ids"].combine_chunks()
             values, offsets = ids.values.to_numpy().astype("<u4").tobytes(), ids.offsets.to_numpy() * 4
             for (word, _), start, end in zip(part, offsets, offsets[1:]):
-                self.words[word] = values[start:end]
+                found[word] = values[start:end]
+        return found
 
     @staticmethod
     def _split(text: str) -> list[str | tuple[str]]:
@@ -153,16 +156,23 @@ class ByteBpe:
         return [(chunks[0],), *chunks[1:]]
 
     def _learn_chunks(self, chunks: set[str | tuple[str]]) -> None:
-        new = {chunk: self.pattern.findall(chunk[0] if isinstance(chunk, tuple) else f" {chunk}") for chunk in chunks}
-        self._learn_words({word for words in new.values() for word in words if word not in self.words})
-        for chunk, words in new.items():
-            self.chunks[chunk] = b"".join([self.words[word] for word in words])
+        for chunk in chunks & self.older.keys():
+            self.chunks[chunk] = self.older[chunk]
+        new = {chunk: self.pattern.findall(chunk[0] if isinstance(chunk, tuple) else f" {chunk}")
+               for chunk in chunks - self.older.keys()}
+        # A word is a chunk too.
+        words = {word: word[1:] if word[0] == " " else (word,) for found in new.values() for word in found}
+        known = {word: ids for word, chunk in words.items() if (ids := self.chunks.get(chunk) or self.older.get(chunk))}
+        merged = self._merge_words([word for word in words if word not in known])
+        self.chunks.update((words[word], ids) for word, ids in merged.items())
+        known |= merged
+        for chunk, found in new.items():
+            self.chunks[chunk] = b"".join([known[word] for word in found])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian uint32."""
-        if len(self.chunks) > CACHED_CHUNKS:
-            self.chunks.clear()
-            self.words.clear()
+        if len(self.chunks) > REMEMBERED_WORDS:
+            self.chunks, self.older = {}, self.chunks
         split, new = [], set()
         for text in texts:
             chunks = self._split(text)
@@ -195,9 +205,10 @@ def encode_and_decode(docs: DataFrame, rank_file: str) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe = ByteBpe(ranks)
         for batch in batches:
-            for at in range(0, len(batch), ROWS_PER_BLOCK):
-                part = batch.iloc[at:at + ROWS_PER_BLOCK]
-                ids = bpe.encode(part["text"].fillna("").tolist())
+            texts = batch["text"].fillna("")
+            block = texts.str.len().cumsum() // CHARS_PER_BLOCK
+            for _, part in batch.assign(text=texts).groupby(block, sort=False):
+                ids = bpe.encode(part["text"].tolist())
                 yield pd.DataFrame({"doc_id": part["doc_id"].astype("Int64").array, "ids": ids,
                                     "decoded": bpe.decode(ids)})
 
