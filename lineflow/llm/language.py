@@ -64,8 +64,8 @@ class LanguageFilters:
             fill[i] = np.count_nonzero(mask & bit) / len(mask)
         return cls(list(keys_by_language), masks, fill ** len(MULTIPLIERS))
 
-    def predict(self, text: str | None, letters: np.ndarray) -> tuple[str, float]:
-        """The language with most trigrams, and its lead over the next one from 0 to 1."""
+    def predict(self, text: str | None, letters: np.ndarray) -> tuple[str, float, float]:
+        """The language with most trigrams, its lead over the next one, and its share of them beyond chance (0 to 1)."""
         total, hits = 0, np.zeros(len(self.languages))
         for keys in trigrams(text or "", letters):
             at = slots(keys)
@@ -73,10 +73,10 @@ class LanguageFilters:
             total += len(keys)
             hits += [np.count_nonzero(found[i // WORD_BITS] & np.uint64(1 << i % WORD_BITS)) for i in range(len(hits))]
         if not total or not self.languages:
-            return UNDETERMINED, 0.0
+            return UNDETERMINED, 0.0, 0.0
         share = np.clip((hits / total - self.chance) / (1 - self.chance), 0, 1)
         best, *rest = np.argsort(-share, kind="stable")
-        return self.languages[best], float(share[best] - (share[rest[0]] if rest else 0))
+        return self.languages[best], float(share[best] - (share[rest[0]] if rest else 0)), float(share[best])
 
 
 def learn_languages(labelled: DataFrame, texts_per_language: int = 2000, grams_per_language: int = 20_000,
@@ -119,12 +119,15 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = 2000, grams_p
 
 
 def language_of(text: Column, filters: LanguageFilters) -> Column:
-    """Struct (lang_pred, score) of a text; ``und`` with score 0 if it is null or has no letter."""
-    @F.pandas_udf("lang_pred string, score double")
+    """Struct (lang_pred, score, share) of a text; ``und`` and 0 if it is null or has no letter.
+
+    A share of 0 means that no learned language has its trigrams, as in an unknown script.
+    """
+    @F.pandas_udf("lang_pred string, score double, share double")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         letters = letter_table()
         for batch in batches:
-            yield pd.DataFrame([filters.predict(t, letters) for t in batch], columns=["lang_pred", "score"])
+            yield pd.DataFrame([filters.predict(t, letters) for t in batch], columns=["lang_pred", "score", "share"])
 
     return identify(text)
 
@@ -135,10 +138,14 @@ def is_held_out(doc_id: Column) -> Column:
 
 
 def identify_documents(docs: DataFrame) -> DataFrame:
-    """doc_id, held_out, lang_pred and score of every document, learned from those not held out."""
+    """doc_id, held_out, lang_pred and score of every document, learned from those not held out.
+
+    Every row is judged by its own text, those that repeat a doc_id too.
+    """
     filters = learn_languages(docs.filter(~is_held_out(F.col("doc_id"))))
     return docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"),
-                       language_of(F.col("text"), filters).alias("found")).select("doc_id", "held_out", "found.*")
+                       language_of(F.col("text"), filters).alias("found")).select(
+                           "doc_id", "held_out", "found.lang_pred", "found.score")
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
