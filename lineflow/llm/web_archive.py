@@ -18,6 +18,7 @@ from lineflow.session import run_dir
 
 EOL = "\r\n"
 MIN_REVISIT_BYTES = 100
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def _field(name: str, value: Column) -> Column:
@@ -39,7 +40,8 @@ def _header(date: str) -> Column:
         _field("WARC-Date", F.lit(date)),
         _field("WARC-Target-URI", url),
         _field("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
-        F.when(revisit, _field("WARC-Refers-To", _record_id(F.col("holder")))).otherwise(""),
+        F.when(revisit, F.concat(_field("WARC-Refers-To", _record_id(F.col("holder"))),
+                                 _field("WARC-Profile", F.lit(REVISIT_PROFILE)))).otherwise(""),
         _field("Content-Length", F.when(revisit, F.lit(0)).otherwise(F.col("size")).cast("string")),
         F.lit(EOL),
     )
@@ -58,16 +60,15 @@ def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload")).select(
         "*", F.sha2("payload", 256).alias("digest"), F.octet_length("payload").alias("size"))
-    # Only digests and ids are grouped; saved, so that a payload with very
-    # many copies meets a plain join, which splits hot keys.
-    holders = saved(rows.groupBy("digest").agg(F.min("page_id").alias("holder")), "archive-holders")
-
-    owned = rows.join(holders, "digest")
-    headers = owned.withColumn(
-        "revisit", (F.col("size") >= MIN_REVISIT_BYTES) & ~F.col("page_id").eqNullSafe(F.col("holder")))
-    headers.select("digest", _header(date).cast("binary").alias("header")).write.parquet(f"{path}/headers")
-    (owned.filter(F.col("page_id").eqNullSafe(F.col("holder")))
-     .select("digest", "payload").dropDuplicates(["digest"]).write.parquet(f"{path}/payloads"))
+    # Rows with equal digests have equal payloads, so any one will do; each task keeps one of its own first.
+    rows.select("digest", "payload").dropDuplicates(["digest"]).write.parquet(f"{path}/payloads")
+    # Headers need no payload.  Saved, so that a payload with very many
+    # copies meets a plain join, which splits hot keys.
+    records = rows.drop("payload")
+    holders = saved(records.groupBy("digest").agg(F.min("page_id").alias("holder")), "archive-holders")
+    revisit = (F.col("size") >= MIN_REVISIT_BYTES) & ~F.col("page_id").eqNullSafe(F.col("holder"))
+    (records.join(holders, "digest").withColumn("revisit", revisit)
+     .select("digest", _header(date).cast("binary").alias("header")).write.parquet(f"{path}/headers"))
 
 
 def _read_field(name: str) -> Column:
