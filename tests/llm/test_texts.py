@@ -151,7 +151,7 @@ def test_fine_sketches_keep_links_and_drop_unlike_sets():
         return int(np.bitwise_count((a ^ b).view(np.uint64)).sum())
 
     assert max(differing(0.75) for _ in range(200)) <= FINE_MAX_DIFFERENCE
-    assert min(differing(0.5) for _ in range(200)) > FINE_MAX_DIFFERENCE
+    assert min(differing(0.65) for _ in range(200)) > FINE_MAX_DIFFERENCE
 
 
 @pytest.mark.parametrize("alphabet", [b"a", b"ab", bytes(range(256))])
