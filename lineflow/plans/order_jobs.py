@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lineflow.functions.formats import kv_line, tab_line, tuple_line
 from lineflow.functions import orders as order_messages
 from lineflow.functions.orders import encode_order_json
-from lineflow.operators import ledger
+from lineflow.operators import ledger, prices
 from lineflow.operators.records import decode_orders, parse_csv_orders, parse_key_counts, with_decoded_orders
 from lineflow.operators.relational import max_record_by, top_k
 from lineflow.plans.common import CSV_ORDERS_SQL, VALID_ORDER_JSON_SQL, VALID_ORDERS_SQL, output_dir
@@ -301,3 +301,16 @@ ORDER_LEDGER_SQL = f"""SELECT order_id, province_id, order_price, ts, kafka_part
     CAST(json_extract_string(value, '$.orderPrice') AS DECIMAL(18,2)) AS order_price, ts, kafka_partition, kafka_offset, topic
   FROM order_json WHERE {VALID_ORDER_JSON_SQL} AND json_type(value, '$.orderId') = 'VARCHAR')
 QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ts DESC, kafka_partition DESC, kafka_offset DESC, topic DESC) = 1"""
+
+
+def province_price_quantiles(spark: SparkSession, data_dir: str, summaries: str | None = None) -> DataFrame:
+    """Number of orders and typical to extreme prices (p50, p90, p99) per UTC day and province.
+
+    The orders are read once, to write one small summary per hour and
+    province at ``summaries``; the answer comes from these, as it can for any
+    other period of whole hours (``lineflow.operators.prices.price_quantiles``).
+    """
+    path = output_dir(spark, "province_price_quantiles", summaries)
+    prices.hourly_prices(decode_orders(_json_topic(spark, data_dir), keep=["ts"])).write.parquet(path)
+    return prices.price_quantiles(spark.read.parquet(path), [_utc_day("hour").alias("day"), "province_id"],
+                                  {"p50": 0.5, "p90": 0.9, "p99": 0.99})
