@@ -26,14 +26,15 @@ BANDS, ROWS = 40, 4
 SKETCH_WORDS = 8
 # Of 300,000 simulated pairs with a similarity of 0.75 none differed in more than 112 bits.
 MAX_DIFFERENCE = 120
-# Large groups are compared by sketches of more values, which tell 0.75 from 0.70 (more than six standard deviations).
-FINE_VALUES, FINE_SKETCH_WORDS, FINE_MAX_DIFFERENCE = 4096, 256, 2115
+# Large groups are compared by sketches of more values, which tell 0.75 from 0.65, and then by sketches
+# that tell it from 0.70 (six standard deviations each): values, 64-bit words, most differing bits.
+FINE_SKETCHES = {"fine": (1024, 64, 605), "finer": (4096, 256, 2115)}
 BLOCK = 1 << 19
 
 _random = np.random.default_rng(20240501)
 MULTIPLIERS = _random.integers(1, 2**63, size=BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SHINGLE_MULTIPLIERS = _random.integers(1, 2**63, size=SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-FINE_MULTIPLIERS = _random.integers(1, 2**63, size=FINE_VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+FINE_MULTIPLIERS = _random.integers(1, 2**63, size=4096, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -118,13 +119,15 @@ def _full_sets(texts: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _fine_sketches(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """doc_id and the finer odd sketch of the documents in ``ids``, which have words."""
+    """doc_id and the ``FINE_SKETCHES`` of the documents in ``ids``, which have words."""
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fine": [
-                odd_sketch(min_hashes(shingles(t), FINE_MULTIPLIERS), FINE_SKETCH_WORDS) for t in batch["text"]]})
+            least = [min_hashes(shingles(t), FINE_MULTIPLIERS) for t in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"]} | {
+                name: [odd_sketch(values[:n], words) for values in least] for name, (n, words, _) in FINE_SKETCHES.items()})
 
-    return texts.join(ids, "doc_id").select("doc_id", "text").mapInPandas(sign, "doc_id long, fine array<long>")
+    return texts.join(ids, "doc_id").select("doc_id", "text").mapInPandas(
+        sign, "doc_id long, fine array<long>, finer array<long>")
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -226,12 +229,12 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     fine = _fine_sketches(texts, saved(placed.select("doc_id").distinct(), "open-documents"))
     placed = saved(placed.join(saved(fine, "fine-sketches"), "doc_id"), "open-members")
     other = placed.filter("root != main").select(
-        "band", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "root", "n_shingles", "common", "bands", "fine")])
+        "band", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "root", "n_shingles", "common", "bands", *FINE_SKETCHES)])
     new = (F.col("root") != F.col("root_b")) & ((F.col("root") == F.col("main")) | (F.col("doc_id") < F.col("doc_id_b")))
     enough = F.least("common", "common_b") * (100 + percent) >= (F.col("n_shingles") + F.col("n_shingles_b")) * percent
-    likely = _differing_bits(F.col("fine"), F.col("fine_b")) <= FINE_MAX_DIFFERENCE
+    likely, closer = (_differing_bits(F.col(name), F.col(f"{name}_b")) <= most for name, (_, _, most) in FINE_SKETCHES.items())
     once = F.col("band") == F.array_min(F.array_intersect("bands", "bands_b"))  # of all bands that a pair shares
-    pairs = placed.join(other, "band").filter(new & enough & likely & once).select(
+    pairs = placed.join(other, "band").filter(new & enough & likely & closer & once).select(
         F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b")).distinct()
     late = saved(_confirm(pairs, sets, texts, percent), "late-links")
     if not late.isEmpty():

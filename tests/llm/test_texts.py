@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from lineflow.llm.decontamination import find_leaks
 from lineflow.llm.language import identify_documents
-from lineflow.llm.near_duplicates import (FINE_MAX_DIFFERENCE, FINE_MULTIPLIERS, FINE_SKETCH_WORDS, min_hashes,
-                                          near_duplicates, odd_sketch)
+from lineflow.llm.near_duplicates import FINE_MULTIPLIERS, FINE_SKETCHES, min_hashes, near_duplicates, odd_sketch
 from lineflow.llm.repeated_passages import _compare_all, remove_repeats
 from lineflow.llm.secrets import learn_randomness, redact_secrets, scan_secrets
 from lineflow.llm.suffix_order import repeats
@@ -139,19 +138,21 @@ def test_near_duplicates_match_all_pairs(spark):
         near_duplicates(docs, percent=50)
 
 
-def test_fine_sketches_keep_links_and_drop_unlike_sets():
+@pytest.mark.parametrize("name,unlike", [("fine", 0.5), ("finer", 0.65)])
+def test_fine_sketches_keep_links_and_drop_unlike_sets(name, unlike):
+    values, words, most = FINE_SKETCHES[name]
     rnd = np.random.default_rng(5)
 
     def differing(similarity: float) -> int:
         size = 600
         shared = round(2 * size * similarity / (1 + similarity))
         hashes = rnd.integers(0, 2**64, 2 * size - shared, dtype=np.uint64)
-        a, b = (odd_sketch(min_hashes(part, FINE_MULTIPLIERS), FINE_SKETCH_WORDS)
+        a, b = (odd_sketch(min_hashes(part, FINE_MULTIPLIERS)[:values], words)
                 for part in (hashes[:size], hashes[size - shared:]))
         return int(np.bitwise_count((a ^ b).view(np.uint64)).sum())
 
-    assert max(differing(0.75) for _ in range(200)) <= FINE_MAX_DIFFERENCE
-    assert min(differing(0.65) for _ in range(200)) > FINE_MAX_DIFFERENCE
+    assert max(differing(0.75) for _ in range(200)) <= most
+    assert min(differing(unlike) for _ in range(200)) > most
 
 
 @pytest.mark.parametrize("alphabet", [b"a", b"ab", bytes(range(256))])
