@@ -27,13 +27,13 @@ def tokens_of(spark, lines):
 
 
 def test_split_rules(spark):
-    cases = ["a b ", " a  b", "", "  ", "hello python ", "a\tb c", "x\n", "é 的  ", None]
+    cases = ["a b ", " a  b", "", "  ", "late rain ", "a\tb c", "x\n", "é 的  ", None]
     got = tokens_of(spark, cases)
     assert got[0] == ["a", "b"]
     assert got[1] == ["", "a", "", "b"]
     assert got[2] == [""]
     assert got[3] == []
-    assert got[4] == ["hello", "python"]
+    assert got[4] == ["late", "rain"]
     assert got[5] == ["a\tb", "c"]
     assert got[6] == ["x\n"]
     assert got[7] == ["é", "的"]
