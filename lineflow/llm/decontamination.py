@@ -18,8 +18,10 @@ from lineflow.llm.storage import saved
 WINDOW = 8
 NAME, NUMBER, UNIT = "@", "#", "~"
 SLOT = f"[{NAME}{NUMBER}{UNIT}]"
-# A capitalised word that follows a word, not the end of a sentence.
-NAMES = r"(?<=[\p{L}\p{N},;] )\p{Lu}\p{Ll}+"
+# Any capitalised word: a name may begin a sentence, and other first words only have to correspond like names.
+NAMES = r"(?<![\p{L}\p{N}])\p{Lu}\p{Ll}+"
+# This many windows prove a passage of a long item, whatever their share.
+LONG_PASSAGE = 23
 NUMBERS = r"\p{N}+(?:[.,:/]\p{N}+)*"
 UNITS = (r"(?<=#\s?)(?:%|°[cf]?|[€$£]|(?:km|cm|mm|m|kg|mg|g|lbs?|oz|ml|l|mph|hours?|minutes?|seconds?|days?|weeks?"
          r"|months?|years?|dollars?|euros?|cents?|miles?|feet|inch(?:es)?|met(?:er|re)s?|lit(?:er|re)s?)\b)")
@@ -62,7 +64,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.3,
     """Pairs of a document (``doc_id``, ``text``) and a benchmark item (``item_id``, ``text``) that it contains.
 
     A pair is reported if the document has at least ``min_share`` of the
-    item's windows and at least ``min_consistency`` of the values behind
+    item's windows, or a passage of 30 words, and at least ``min_consistency`` of the values behind
     placeholders correspond.  Windows with more than half placeholders prove
     nothing and don't count.  Null and empty texts, and items of fewer than
     eight words, match nothing; rows that repeat an id count as one text.
@@ -92,7 +94,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.3,
 
     sizes = index.groupBy("item_id").agg(F.countDistinct("item_at").alias("item_windows"))
     found = (matches.groupBy("doc_id", "item_id").agg(F.countDistinct("item_at").alias("matched_windows"))
-             .join(sizes, "item_id").filter(F.col("matched_windows") >= min_share * F.col("item_windows")))
+             .join(sizes, "item_id").filter(
+                 F.col("matched_windows") >= F.least(min_share * F.col("item_windows"), F.lit(LONG_PASSAGE))))
     return (found.join(usual, ["doc_id", "item_id"], "left")
             .select("doc_id", "item_id", "matched_windows", "item_windows",
                     F.coalesce("consistency", F.lit(1.0)).alias("consistency"))

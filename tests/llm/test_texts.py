@@ -107,6 +107,18 @@ def test_leaks_after_words_of_punctuation_alone(spark):
     assert all(r["matched_windows"] == r["item_windows"] for r in found)
 
 
+def test_leaks_with_a_name_at_the_start_of_sentences(spark):
+    item = ("Janet has 3 ducks and each one lays eggs. Janet sells 12 eggs at the market every day. "
+            "How many coins does Janet take home after a week of sales?")
+    other = item.replace("Janet", "Boris").replace("3", "7").replace("12", "40")
+    mixed = other.replace("Boris has", "Clara has").replace("does Boris", "does Dora")
+    long_item = " ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(300))
+    items = spark.createDataFrame([(1, item), (2, long_item)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, other), (2, f"Some text before it. {other}"), (3, mixed),
+                                  (4, " ".join(long_item.split()[100:130])), (5, " ".join(long_item.split()[100:120]))], DOCS)
+    assert sorted((r["doc_id"], r["item_id"]) for r in find_leaks(docs, items).collect()) == [(1, 1), (2, 1), (4, 2)]
+
+
 def jaccard_groups(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
     sets = {}
     for i, text in texts.items():
