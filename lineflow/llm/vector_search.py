@@ -23,9 +23,7 @@ BLOCK_ROWS, MAX_BLOCKS = 16_384, 4096
 QUERY_ROWS = 4096
 STEP = 1024
 LEADING = 16
-# Scores and candidates' places share one integer, so one comparison also settles ties.
-PLACES = 1 << 20
-NOTHING = np.iinfo(np.int64).min
+NOTHING = -np.iinfo(np.int64).max
 
 
 def to_integers(vector: Column, scale: int = 64) -> Column:
@@ -35,8 +33,8 @@ def to_integers(vector: Column, scale: int = 64) -> Column:
 
 
 def matrix(vectors: pd.Series, width: int) -> np.ndarray:
-    """Vectors as rows, short ones filled with zeros."""
-    rows = np.zeros((len(vectors), width))
+    """Vectors as rows of integers, short ones filled with zeros."""
+    rows = np.zeros((len(vectors), width), np.int64)
     for row, vector in zip(rows, vectors):
         row[:len(vector)] = vector
     return rows
@@ -47,7 +45,7 @@ def singular_directions(vectors: DataFrame, width: int) -> np.ndarray:
     def products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((width, width))
         for batch in batches:
-            rows = matrix(batch["vector"], width)
+            rows = matrix(batch["vector"], width).astype(float)
             total += rows.T @ rows
         yield pd.DataFrame({"cell": np.arange(width * width), "value": total.ravel()})
 
@@ -56,18 +54,41 @@ def singular_directions(vectors: DataFrame, width: int) -> np.ndarray:
     return np.linalg.eigh(cells["value"].to_numpy().reshape(width, width))[1][:, ::-1]
 
 
+def inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The exact inner product of every row of ``left`` with every row of ``right``."""
+    real_left, real_right = left.astype(float), right.astype(float)
+    largest = np.abs(real_left).max(initial=0) * np.abs(real_right).max(initial=0) * left.shape[1]
+    if largest < 2.0**53:  # exact in doubles, which are much faster
+        return (real_left @ real_right.T).astype(np.int64)
+    if largest < 2.0**62:
+        return left @ right.T
+    return (left.astype(object) @ right.T.astype(object)).astype(np.int64)  # fails if a product is no long
+
+
+def keep_best(scores: np.ndarray, places: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` highest scores of every row with their places; equal scores go by the smaller place."""
+    chosen = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+    last = np.take_along_axis(scores, chosen, axis=1).min(axis=1)
+    tied = (last > NOTHING) & (np.count_nonzero(scores >= last[:, None], axis=1) > k)
+    if tied.any():
+        chosen[tied] = np.lexsort((places[tied], -scores[tied]), axis=1)[:, :k]
+    return np.take_along_axis(scores, chosen, axis=1), np.take_along_axis(places, chosen, axis=1)
+
+
 def best_in_block(queries: np.ndarray, query_ids: np.ndarray, least: np.ndarray, block: np.ndarray,
-                  block_ids: np.ndarray, directions: np.ndarray, k: int) -> np.ndarray:
-    """For each query, up to ``k`` scores with places in ``block``, as score * PLACES + PLACES - 1 - place.
+                  block_ids: np.ndarray, directions: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each query, the ``k`` best scores and their places in ``block``; NOTHING where there are fewer.
 
     ``block`` is ordered by id; ``least`` holds scores below which a query needs no candidate.
     """
-    lengths = np.linalg.norm(block, axis=1)
+    lengths = np.linalg.norm(block.astype(float), axis=1)
     order = np.argsort(-lengths, kind="stable")
     turned, turned_queries = block @ directions, queries @ directions
     rest = np.linalg.norm(turned[:, LEADING:], axis=1)
-    rest_queries, query_lengths = np.linalg.norm(turned_queries[:, LEADING:], axis=1), np.linalg.norm(queries, axis=1)
+    rest_queries = np.linalg.norm(turned_queries[:, LEADING:], axis=1)
+    query_lengths = np.linalg.norm(queries.astype(float), axis=1)
     best, least = np.full((len(queries), k), NOTHING), least.copy()
+    places = np.zeros((len(queries), k), np.int64)
     for at in range(0, len(order), STEP):
         some = order[at:at + STEP]
         slack = 1e-6 * (1 + query_lengths * lengths[some[0]])  # for rounding
@@ -78,20 +99,20 @@ def best_in_block(queries: np.ndarray, query_ids: np.ndarray, least: np.ndarray,
                  + rest_queries[live, None] * rest[some] + slack[live, None])
         possible = bound >= least[live, None]
         some, possible = some[possible.any(axis=0)], possible[:, possible.any(axis=0)]
-        scores = np.rint(queries[live] @ block[some].T).astype(np.int64)
         scores = np.where(possible & (query_ids[live, None] != block_ids[some]),
-                          scores * PLACES + (PLACES - 1 - some), NOTHING)
-        best[live] = -np.partition(-np.maximum(np.hstack([best[live], scores]), NOTHING + 1), k - 1, axis=1)[:, :k]
+                          inner_products(queries[live], block[some]), NOTHING)
+        best[live], places[live] = keep_best(
+            np.hstack([best[live], scores]), np.hstack([places[live], np.broadcast_to(some, scores.shape)]), k)
         worst = best[live].min(axis=1)
-        least[live] = np.where(worst > NOTHING + 1, np.maximum(least[live], worst // PLACES), least[live])
-    return best
+        least[live] = np.where(worst > NOTHING, np.maximum(least[live], worst), least[live])
+    return best, places
 
 
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the highest inner product for every row of ``queries``.
 
-    Both have ``vec_id`` and ``vector`` (array of long, whose products stay
-    below 2**43).  Rows with a query's own id are no candidates for it; equal
+    Both have ``vec_id`` and ``vector`` (array of long).  Scores are exact; the
+    job fails if one does not fit a long.  Rows with a query's own id are no candidates for it; equal
     scores go by the smaller vec_id.  Null vectors or ids take no part,
     shorter vectors count as filled with zeros, and a repeated query counts
     once.  Returns query_id, rank (from 1), vec_id, score.
@@ -118,8 +139,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
                 part = batch.iloc[at:at + QUERY_ROWS]
                 none = np.full(len(part), -np.inf)
                 best = best_in_block(matrix(part["vector"], width), part["vec_id"].to_numpy(), none, first, first_ids,
-                                     directions, k).min(axis=1)
-                yield part.assign(least=np.where(best > NOTHING + 1, best // PLACES, -np.inf))
+                                     directions, k)[0].min(axis=1)
+                yield part.assign(least=np.where(best > NOTHING, best, -np.inf))
 
     asked = queries.select("vec_id", "vector").filter(usable).distinct().withColumn("length", length)
     asked = saved(asked.mapInPandas(start, "vec_id long, vector array<long>, length double, least double"), "queries")
@@ -138,12 +159,10 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
         block = block.sort_values("vec_id")
         ids, query_ids = block["vec_id"].to_numpy(), asked["vec_id"].to_numpy()
-        best = best_in_block(matrix(asked["vector"], width), query_ids, asked["least"].to_numpy(),
-                             matrix(block["vector"], width), ids, directions, k)
-        query, column = np.nonzero(best > NOTHING + 1)
-        value = best[query, column]
-        return pd.DataFrame({"query_id": query_ids[query], "vec_id": ids[PLACES - 1 - value % PLACES],
-                             "score": value // PLACES})
+        best, places = best_in_block(matrix(asked["vector"], width), query_ids, asked["least"].to_numpy(),
+                                     matrix(block["vector"], width), ids, directions, k)
+        found = best > NOTHING
+        return pd.DataFrame({"query_id": query_ids[np.nonzero(found)[0]], "vec_id": ids[places[found]], "score": best[found]})
 
     matches = sent.groupBy("block", "group").cogroup(shared.groupBy("block", "group")).applyInPandas(search, found)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

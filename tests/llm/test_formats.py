@@ -121,6 +121,18 @@ def test_top_inner_products_match_brute_force(spark):
     assert top_inner_products(vectors.limit(0), vectors).collect() == []
 
 
+@pytest.mark.parametrize("largest", [3, 5_000_000, 2**29])
+def test_search_is_exact_for_large_values_and_ties(spark, largest):
+    rnd = random.Random(largest)
+    data = {i: [rnd.randint(-largest, largest) for _ in range(5)] for i in range(300)}
+    vectors = spark.createDataFrame(list(data.items()), "vec_id long, vector array<long>")
+    expected = []
+    for query in range(0, 300, 20):
+        scores = sorted((-sum(a * b for a, b in zip(data[query], data[i])), i) for i in data if i != query)
+        expected += [(query, rank, i, -score) for rank, (score, i) in enumerate(scores[:9], 1)]
+    assert multiset(rows(top_inner_products(vectors, vectors.filter("vec_id % 20 = 0"), k=9))) == multiset(expected)
+
+
 def test_archive_stays_in_sql(spark, tmp_dir):
     pages = spark.createDataFrame([(1, "u", "h")], "page_id long, url string, html string")
     write_archive(pages, f"{tmp_dir}/archive")
