@@ -18,12 +18,8 @@ def log_node(path: Column | str = "path") -> Column:
     return F.regexp_extract(path, r"(?s)\A(.*)/", 1)
 
 
-def assemble_entries(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """One row per log entry: its header line and all lines up to the next header of the same file.
-
-    Lines before a file's first header form one entry without level, thread
-    and logger.  Returns path, line_no and ts of the first line, level,
-    thread, logger, lines and text (the lines joined by newlines).
+def with_entry(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Add ``entry``, the line_no of the header of each line's entry; null before a file's first header.
 
     A file is cut into blocks of ``block_lines`` line numbers, each read by
     itself; only the last header of each block is carried to the next ones.
@@ -35,8 +31,18 @@ def assemble_entries(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFr
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = last.select("path", "block", F.max("last").over(earlier).alias("carried"))
     so_far = Window.partitionBy("path", "block").orderBy("line_no")
-    placed = (blocks.withColumn("inside", F.max("header").over(so_far)).join(carried, ["path", "block"])
+    return (blocks.withColumn("inside", F.max("header").over(so_far)).join(carried, ["path", "block"])
               .withColumn("entry", F.coalesce("inside", "carried")))
+
+
+def assemble_entries(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """One row per log entry: its header line and all lines up to the next header of the same file.
+
+    Lines before a file's first header form one entry without level, thread
+    and logger.  Returns path, line_no and ts of the first line, level,
+    thread, logger, lines and text (the lines joined by newlines).
+    """
+    placed = with_entry(lines, block_lines)
     parts = F.array_sort(F.collect_list(F.struct("line_no", "line", "ts")))
     first = F.col("parts")[0]
     field = [F.when(F.col("entry").isNotNull(), F.regexp_extract(first["line"], ENTRY_START, i)).alias(name)
@@ -46,6 +52,30 @@ def assemble_entries(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFr
         F.size("parts").cast("bigint").alias("lines"), F.array_join("parts.line", "\n").alias("text"))
 
 
+def error_groups(lines: DataFrame, marker: str = EXCEPTION_MARKER) -> DataFrame:
+    """Log entries with exceptions, grouped by these and their stack frames.
+
+    The signature lists an entry's exception names (tokens whose first
+    ``marker`` starts after their first character) and frames in order.
+    Returns signature, entries, nodes (log nodes that had it), first_seen and
+    last_seen.
+    """
+    frame = F.startswith(F.col("line"), F.lit("\tat "))
+    names = F.filter(split_tokens("line"), lambda word: F.instr(word, marker) > 1)
+    parts = F.when(frame, F.array(F.regexp_extract("line", r"(?s)\A\tat ([^(]*)", 1))).otherwise(names)
+    placed = with_entry(lines).select("path", "entry", "line_no", "ts", parts.alias("parts"),
+                                      (~frame & (F.size(parts) > 0)).alias("named"))
+    listed = F.array_sort(F.collect_list(F.when(F.size("parts") > 0, F.struct("line_no", "parts"))))
+    entries = placed.groupBy("path", "entry").agg(
+        F.min_by("ts", "line_no").alias("ts"), F.max("named").alias("named"), listed.alias("listed")).where("named")
+    # Added up per node first, so that a frequent fault leaves one row for each.
+    by_node = entries.groupBy(F.array_join(F.flatten("listed.parts"), "\n").alias("signature"), log_node().alias("node")).agg(
+        F.count(F.lit(1)).alias("entries"), F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"))
+    return by_node.groupBy("signature").agg(
+        F.sum("entries").alias("entries"), F.count(F.lit(1)).alias("nodes"),
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+
+
 def exception_incidents(lines: DataFrame, quiet_minutes: int = 10, marker: str = EXCEPTION_MARKER) -> DataFrame:
     """Failures of each log node, grouped into incidents that more than ``quiet_minutes`` separate.
 

@@ -29,6 +29,26 @@ SELECT path, min(line_no) AS line_no, arg_min(ts, line_no) AS ts,
 FROM marked GROUP BY path, entry"""
 
 
+def error_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct fault in the logs, by exceptions and stack trace, with its count, reach and first appearance."""
+    return logs.error_groups(read_table(spark, data_dir, "log_lines"))
+
+
+ERROR_GROUPS_SQL = f"""WITH marked AS (
+  SELECT *, count(CASE WHEN regexp_matches(line, '{_HEADER_SQL}') THEN 1 END)
+    OVER (PARTITION BY path ORDER BY line_no) AS entry, starts_with(line, chr(9) || 'at ') AS frame FROM log_lines),
+parts AS (
+  SELECT *, CASE WHEN frame THEN [string_split(substr(line, 5), '(')[1]]
+    ELSE list_filter(string_split(line, ' '), lambda w: strpos(w, 'Exception:') > 1) END AS parts FROM marked),
+entries AS (
+  SELECT path, entry, arg_min(ts, line_no) AS ts, array_to_string(flatten(list(parts ORDER BY line_no)), chr(10)) AS signature
+  FROM parts GROUP BY path, entry HAVING bool_or(NOT frame AND len(parts) > 0))
+SELECT signature, count(*) AS entries,
+  count(DISTINCT CASE WHEN contains(path, '/') THEN regexp_extract(path, '^(.*)/', 1) ELSE '' END) AS nodes,
+  min(ts) AS first_seen, max(ts) AS last_seen
+FROM entries GROUP BY signature"""
+
+
 def exception_incidents(spark: SparkSession, data_dir: str, quiet_minutes: int = 10) -> DataFrame:
     """When each log node's outages began and ended, how many failures they had and which dominated."""
     return logs.exception_incidents(read_table(spark, data_dir, "log_lines"), quiet_minutes)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from lineflow.functions.formats import kv_line, tab_line, tuple_line
 from lineflow.functions import orders as order_messages
 from lineflow.functions.orders import encode_order_json
-from lineflow.operators import ledger, prices
+from lineflow.operators import audit, ledger, prices, revenue
 from lineflow.operators.records import decode_orders, parse_csv_orders, parse_key_counts, with_decoded_orders
 from lineflow.operators.relational import max_record_by, top_k
-from lineflow.plans.common import CSV_ORDERS_SQL, VALID_ORDER_JSON_SQL, VALID_ORDERS_SQL, output_dir
+from lineflow.plans.common import CSV_ORDERS_SQL, VALID_ORDER_JSON_SQL, VALID_ORDERS_SQL, output_dir, save_result
 from lineflow.operators.partitioning import spread
 from lineflow.sources.tables import read_table
 from lineflow.sources.topics import publish_to_kafka
@@ -314,3 +314,59 @@ def province_price_quantiles(spark: SparkSession, data_dir: str, summaries: str
     prices.hourly_prices(decode_orders(_json_topic(spark, data_dir), keep=["ts"])).write.parquet(path)
     return prices.price_quantiles(spark.read.parquet(path), [_utc_day("hour").alias("day"), "province_id"],
                                   {"p50": 0.5, "p90": 0.9, "p99": 0.99})
+
+
+def province_revenue_between(spark: SparkSession, data_dir: str, summary: str | None = None) -> DataFrame:
+    """Orders and revenue of one province over one stretch of time, for every question of the counter feed.
+
+    A feed row with a count of at least 1 asks for province 1 + seq modulo 34
+    and as many minutes before its time.  The orders are taken into the
+    summary at ``summary`` (a new one by default), which gives all answers
+    and can give any others (``lineflow.operators.revenue``).
+    """
+    stored = revenue.revenue_summary(spark, output_dir(spark, "province_revenue", summary))
+    revenue.add_orders(stored, decode_orders(_json_topic(spark, data_dir), keep=["ts"]))
+    end = F.unix_micros("ts")
+    questions = read_table(spark, data_dir, "counter_feed").where("count_field >= 1").select(
+        "seq", (F.pmod("seq", F.lit(34)) + 1).cast("int").alias("province_id"),
+        (end - F.col("count_field").cast("bigint") * 60_000_000).alias("start"), end.alias("end"))
+    return revenue.revenue_between(stored.read(), questions).select("seq", "province_id", "orders", "total")
+
+
+PROVINCE_REVENUE_BETWEEN_SQL = f"""WITH orders AS MATERIALIZED ({VALID_ORDERS_SQL}),
+questions AS (SELECT seq, CAST(1 + (seq % 34 + 34) % 34 AS INTEGER) AS province_id, epoch_us(ts) AS until,
+  epoch_us(ts) - CAST(count_field AS BIGINT) * 60000000 AS since FROM counter_feed WHERE count_field >= 1)
+SELECT seq, q.province_id, count(o.ts) AS orders, CAST(coalesce(sum(order_price), 0) AS DECIMAL(28,2)) AS total
+FROM questions q LEFT JOIN orders o ON o.province_id = q.province_id AND epoch_us(o.ts) >= since AND epoch_us(o.ts) < until
+GROUP BY seq, q.province_id"""
+
+
+TOPIC_TABLES = ["order_json", "order_csv", "count_csv"]
+
+
+def topic_landing_audit(spark: SparkSession, data_dir: str, missing: str | None = None) -> DataFrame:
+    """Records, repeats, lost offsets and lateness of every partition of the landed topics.
+
+    Writes the lost offsets as a table at ``missing``, one row per unbroken
+    range, for a job that fetches them again.
+    """
+    landed = None
+    for name in TOPIC_TABLES:
+        rows = read_table(spark, data_dir, name).select(F.lit(name).alias("source"), "topic", *ENVELOPE_KEYS, "ts")
+        landed = rows if landed is None else landed.unionByName(rows)
+    records = save_result(audit.with_earlier(audit.distinct_records(landed)), spark, "landed-records")
+    audit.missing_ranges(records).write.parquet(output_dir(spark, "missing-offsets", missing))
+    return audit.partition_audit(records)
+
+
+TOPIC_LANDING_AUDIT_SQL = """WITH landed AS (
+  SELECT 'order_json' AS source, topic, kafka_partition, kafka_offset, ts FROM order_json
+  UNION ALL SELECT 'order_csv', topic, kafka_partition, kafka_offset, ts FROM order_csv
+  UNION ALL SELECT 'count_csv', topic, kafka_partition, kafka_offset, ts FROM count_csv),
+records AS (SELECT source, topic, kafka_partition, kafka_offset, min(ts) AS ts, count(*) AS copies FROM landed GROUP BY ALL),
+late AS (SELECT *, greatest(0, epoch_us(max(ts) OVER (PARTITION BY source, topic, kafka_partition ORDER BY kafka_offset
+  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) - epoch_us(ts)) AS late_us FROM records)
+SELECT source, topic, kafka_partition, count(*) AS records, CAST(sum(copies) - count(*) AS BIGINT) AS repeats,
+  max(kafka_offset) - min(kafka_offset) + 1 - count(*) AS missing, count(CASE WHEN late_us > 0 THEN 1 END) AS late,
+  coalesce(max(late_us), 0) AS max_late_us
+FROM late GROUP BY source, topic, kafka_partition"""

@@ -113,6 +113,29 @@ def province_hourly_revenue_stream(spark: SparkSession, data_dir: str, work: str
                                                  "total decimal(28,2), orders bigint")
 
 
+def silent_provinces(spark: SparkSession, data_dir: str, minutes: int = 2, work: str | None = None,
+                     trigger: dict | None = None, max_files: int | None = None,
+                     timeout_s: float | None = None) -> DataFrame:
+    """Every time a province had no order for more than ``minutes``, with the order after which it fell silent.
+
+    A silence is reported once late orders can no longer break it, about three hours after it began.
+    """
+    work = _work(spark, "silent_provinces", work)
+    with shuffle_partitions(spark, cores(spark)):
+        q = O.silences(_source(spark, data_dir, "order_json", max_files), f"{work}/checkpoint", f"{work}/silences",
+                       minutes, trigger or REPLAY_TRIGGER)
+    if not replayed(q, trigger, timeout_s):
+        return q
+    return read_result(spark, f"{work}/silences", "province_id int, silent_since timestamp")
+
+
+SILENT_PROVINCES_SQL = f"""WITH orders AS (SELECT DISTINCT province_id, ts FROM ({VALID_ORDERS_SQL})),
+following AS (SELECT *, lead(ts) OVER (PARTITION BY province_id ORDER BY ts) AS next FROM orders)
+SELECT province_id, ts AS silent_since FROM following
+WHERE (next IS NULL OR next > ts + INTERVAL 2 MINUTE)
+  AND epoch_us(ts) // 120000000 * 120000000 + 240000000 <= (SELECT max(epoch_us(ts)) FROM order_json) - 10680000000"""
+
+
 def derby_memory_url(name: str | None = None) -> str:
     """An in-process Derby database that lives as long as this JVM (no server)."""
     return f"jdbc:derby:memory:{name or 'lineflow_' + uuid.uuid4().hex[:8]};create=true"

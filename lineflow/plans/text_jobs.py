@@ -165,6 +165,31 @@ TEXT_SEARCH_INDEX_SQL = f"""SELECT word, path, count(*) AS n, list_sort(list(DIS
 FROM (SELECT path, line_no, unnest({tokens_sql()}) AS word FROM text_lines) GROUP BY word, path"""
 
 
+def text_search_answers(spark: SparkSession, data_dir: str, index: str | None = None, k: int = 10) -> DataFrame:
+    """The ``k`` text files that match each search request best, ranked by relevance.
+
+    Searches the stored index at ``index``, or one written first from the text lines.
+    """
+    postings = text_search_index(spark, data_dir) if index is None else search.read_index(spark, index)
+    requests = read_table(spark, data_dir, "drpc_requests").select("request_id", F.col("arg").alias("text"))
+    found = search.best_files(postings, read_table(spark, data_dir, "text_lines"), requests, k)
+    return requests.join(found, "text").select("request_id", "rank", "path", "score")
+
+
+TEXT_SEARCH_ANSWERS_SQL = """WITH words AS MATERIALIZED (
+  SELECT path, word, count(*) AS f FROM (SELECT path, unnest(string_split(line, ' ')) AS word FROM text_lines)
+  WHERE word <> '' GROUP BY path, word),
+lengths AS (SELECT path, coalesce(sum(f), 0) AS len FROM (SELECT DISTINCT path FROM text_lines) LEFT JOIN words USING (path) GROUP BY path),
+sizes AS (SELECT count(*) AS files, avg(len) AS mean FROM lengths),
+holding AS (SELECT word, count(*) AS d FROM words GROUP BY word),
+asked AS (SELECT DISTINCT request_id, unnest(string_split(arg, ' ')) AS word FROM drpc_requests),
+scores AS (
+  SELECT request_id, path, round(sum(ln(1 + (files - d + 0.5) / (d + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * len / mean)), 6) AS score
+  FROM asked JOIN words USING (word) JOIN holding USING (word) JOIN lengths USING (path), sizes GROUP BY request_id, path)
+SELECT request_id, CAST(row_number() OVER (PARTITION BY request_id ORDER BY score DESC, path) AS INTEGER) AS rank, path, score
+FROM scores QUALIFY rank <= 10"""
+
+
 # --- caller-supplied functions ---------------------------------------------------------------
 
 

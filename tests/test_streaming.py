@@ -318,3 +318,31 @@ def test_leaderboards_of_topics_without_valid_orders(spark, tmp_dir):
     data = write_tables(tmp_dir, {"order_json": topic_table([(None, "{")])})
     assert rows(stream_jobs.order_totals_to_kv(spark, data)) == []
     assert rows(stream_jobs.order_cumulative_top_k(spark, data)) == []
+
+
+def test_silences_with_late_orders_and_a_restart(spark, tmp_dir):
+    folder, start = f"{tmp_dir}/in", dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+    os.makedirs(folder)
+
+    def land(name, orders):
+        schema = pa.schema([("value", pa.string()), ("ts", pa.timestamp("us", "UTC"))])
+        pq.write_table(pa.Table.from_pylist([
+            {"value": '{"orderId":"a","provinceId":%s,"orderPrice":1}' % province, "ts": start + dt.timedelta(seconds=s)}
+            for province, s in orders], schema=schema), f"{folder}/{name}.parquet")
+
+    def found():
+        run(O.silences(stream_of(spark, folder), f"{tmp_dir}/ck", f"{tmp_dir}/out", trigger=REPLAY_TRIGGER))
+        out = spark.read.schema("province_id int, silent_since timestamp").parquet(f"{tmp_dir}/out")
+        return sorted(rows(out.selectExpr("province_id", "unix_seconds(silent_since) - %d" % start.timestamp())))
+
+    # Gaps of exactly two minutes are none; province 2 orders once, a bad message breaks no silence.
+    land("a", [(1, 0), (1, 120), (1, 240), (1, 361), (2, 119), ('"2"', 150), (3, 10), (3, 10), (3, 300)])
+    assert found() == []
+    land("b", [(3, 130), (9, 7200)])  # a late order splits a gap
+    assert found() == []
+    land("c", [(9, 5 * 3600)])
+    expected = [(1, 240), (1, 361), (2, 119), (3, 130), (3, 300)]
+    assert found() == expected
+    assert found() == expected
+    land("d", [(9, 9 * 3600)])
+    assert found() == expected + [(9, 7200), (9, 5 * 3600)]
