@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lineflow.llm.decontamination import find_leaks
 from lineflow.llm.language import identify_documents
 from lineflow.llm.near_duplicates import FINE_MULTIPLIERS, FINE_SKETCHES, min_hashes, near_duplicates, odd_sketch
-from lineflow.llm.repeated_passages import _compare_all, remove_repeats
+from lineflow.llm.repeated_passages import _comparer, remove_repeats
 from lineflow.llm.secrets import learn_randomness, redact_secrets, scan_secrets
 from lineflow.llm.suffix_order import repeats
 from tests.conftest import has_python_nodes
@@ -207,5 +207,7 @@ def test_segments_of_common_hashes_are_not_held():
             read.append(doc)
             yield pd.DataFrame({"key": [7], "common": [True], "doc": [doc], "start": [5], "data": [bytes(range(102))]})
 
-    found = next(_compare_all(batches()))
-    assert read == [0] and found["start"].tolist() == [5, 6, 7] and found["digest"].nunique() == 3
+    found = next(_comparer(None)(batches()))
+    assert read == [0] and found["start"].tolist() == [5, 6, 7] and found["window"].nunique() == 3
+    found = next(_comparer(96)(batches()))
+    assert found["windows"].sum() == 3 and [len(data) for data in found["data"]] == (found["windows"] + 99).tolist()
