@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from lineflow.sources.kv import DirectoryHash, directory_factory
@@ -292,6 +293,22 @@ def test_job_restart_on_same_work_folder_adds_nothing(spark, tmp_dir):
     assert hashed == {str(p): f"{t:.2f}" for p, t in first}
 
 
+def test_totals_are_served_from_the_work_folder_on_a_cluster(spark, tmp_dir, monkeypatch):
+    """Without a client of the caller's own, the hash lies in the shared work folder, whatever the master."""
+    from lineflow.plans import stream_jobs
+
+    feed = Feed(f"{tmp_dir}/order_json.parquet")
+    feed.add([json_order(1, 2), json_order(2, 0.5), json_order(1, 3), "{"])
+    setting = type(spark.conf).get
+    monkeypatch.setattr(type(spark.conf), "get", lambda conf, key, *default: (
+        "spark://cluster:7077" if key == "spark.master" else setting(conf, key, *default)))
+    got = stream_jobs.order_totals_to_kv(spark, tmp_dir, work=f"file:{tmp_dir}/work")
+    assert sorted(rows(got)) == [(1, Decimal("5.00")), (2, Decimal("0.50"))]
+    assert stream_jobs.read_directory_hash(f"{tmp_dir}/work") == {"1": "5.00", "2": "0.50"}
+    with pytest.raises(ValueError, match="mounted"):
+        stream_jobs.order_totals_to_kv(spark, tmp_dir, work="hdfs://store/work")
+
+
 def test_continuous_job_starts_stops_and_resumes(spark, tmp_dir):
     """A job with an endless trigger returns its running query; a replay afterwards adds only what is new."""
     import pyarrow as pa
