@@ -65,3 +65,15 @@ def test_best_files_by_relevance(spark, tmp_dir):
     got = sorted((r["text"], r["rank"], r["path"]) for r in found.collect())
     assert got == [("pot  tea pot", 1, "b"), ("pot  tea pot", 2, "a"), ("tea", 1, "a"), ("tea", 2, "b"),
                    ("tea pot", 1, "b"), ("tea pot", 2, "a")]
+
+
+def test_best_files_joins_without_broadcasts(spark, tmp_dir):
+    """Many different texts must not be gathered in one process, however small Spark takes them to be."""
+    lines = spark.createDataFrame([("a", 1, "tea cup")], "path string, line_no long, line string")
+    search.write_index(lines, f"{tmp_dir}/index")
+    lines.write.parquet(f"{tmp_dir}/lines")
+    asked = lines.select(lines.line.alias("text"))
+    found = search.best_files(search.read_index(spark, f"{tmp_dir}/index"), spark.read.parquet(f"{tmp_dir}/lines"), asked)
+    assert "Broadcast" not in plan_text(found)
+    assert [(r["text"], r["rank"], r["path"]) for r in found.collect()] == [("tea cup", 1, "a")]
+    assert "Broadcast" not in plan_text(found)
