@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import functools
 import os
+import string
 import struct
 import uuid
 import zlib
@@ -58,12 +59,45 @@ def unframe(record: bytes) -> bytes:
     return ids
 
 
+def word_splitter(tokenizer) -> Callable[[bytes], list[bytes]]:
+    """A function that splits a text into words whose ids, one after the other, are those of the text.
+
+    Beside white space it splits between a letter or digit and the punctuation
+    behind it, and makes capitals small, each only if the tokenizer does so too.
+    More words are then alike.
+    """
+    def pieces(text: str) -> list[str]:
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    small, solid, marks = np.arange(256, dtype=np.uint8), np.zeros(256, bool), np.zeros(256, bool)
+    if all(token.special for token in tokenizer.get_added_tokens_decoder().values()):
+        capitals, letters = string.ascii_uppercase, string.ascii_lowercase
+        if tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str(capitals) == letters:
+            small[list(capitals.encode())] = list(letters.encode())
+        if tokenizer.pre_tokenizer is not None:
+            solid[list((capitals + letters + string.digits).encode())] = True
+            for mark in string.punctuation:
+                marks[ord(mark)] = all(pieces(c + mark + rest) == pieces(c) + pieces(mark + rest)
+                                       for c in "an0" for rest in ("", "a", "t", "0", mark, "."))
+
+    def split(text: bytes) -> list[bytes]:
+        data = np.frombuffer(text + b" ", np.uint8)
+        after = data[1:]
+        data = data[:-1]
+        # From byte 0xCC on an accent may follow, which can join one case of a letter and not the other.
+        folded = np.where(after < 0xCC, small[data], data)
+        ends = np.flatnonzero(solid[data] & marks[after]) + 1
+        return np.insert(folded, ends, ord(" ")).tobytes().split()
+
+    return split
+
+
 @functools.lru_cache(maxsize=1)
 def word_encoder(tokenizer_json: str, kind: np.dtype) -> Callable[[list[str]], list[bytes]]:
     """Encode texts, as bytes of ``kind``, with a tokenizer that never joins text across white space.
 
-    Each white-space separated word is encoded once and remembered, up to
-    about ``CACHED_WORDS`` words, also for the later tasks of a Python worker.
+    Each word is encoded once and remembered, up to about ``CACHED_WORDS``
+    words, also for the later tasks of a Python worker.
     Special tokens are neither added nor recognised.
     """
     from tokenizers import Tokenizer
@@ -71,12 +105,13 @@ def word_encoder(tokenizer_json: str, kind: np.dtype) -> Callable[[list[str]], l
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
+    split_words = word_splitter(tokenizer)
     known: dict[bytes, bytes] = {}
 
     def encode(texts: list[str]) -> list[bytes]:
         if len(known) > CACHED_WORDS:
             known.clear()
-        split = [text.encode("utf-8", "replace").split() for text in texts]
+        split = [split_words(text.encode("utf-8", "replace")) for text in texts]
         new = list(set().union(*split).difference(known))
         for at in range(0, len(new), WORDS_PER_CALL):
             part = new[at:at + WORDS_PER_CALL]

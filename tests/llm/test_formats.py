@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lineflow.llm.byte_bpe import SPLIT_PATTERN, encode_and_decode, read_ranks
 from lineflow.llm.chat_trees import chain_replies, conversation_digests, format_trees, read_turns
-from lineflow.llm.token_files import frame, read_token_files, unframe, write_token_files
+from lineflow.llm.token_files import frame, read_token_files, unframe, word_encoder, word_splitter, write_token_files
 from lineflow.llm.vector_search import to_integers, top_inner_products
 from lineflow.llm.web_archive import read_archive, write_archive
 from tests.conftest import has_python_nodes, multiset, rows
@@ -54,6 +54,22 @@ def test_token_files_round_trip(spark, tmp_dir):
     assert write_token_files(docs.limit(0), f"{tmp_dir}/none", tokenizer("word_bpe_49k.json")).collect() == []
 
 
+def test_words_with_equal_ids_are_encoded_once():
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    library = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
+    library.encode_special_tokens = True
+    text = "Word, word... (WORD) it's H\u0331 h\u0331 A\u0301. 3.5 I\u0307! \u0130. a=\u0338b <|endoftext|>"
+    split = word_splitter(library)
+    assert split(b"Word, word... WORD") == [b"word", b",", b"word", b"...", b"word"]
+    ids = library.encode(text, add_special_tokens=False).ids
+    assert word_encoder(library.to_str(), np.dtype("<u2"))([text, ""]) == [np.array(ids, "<u2").tobytes(), b""]
+    # A tokenizer that keeps capitals and punctuation gets the words as they are.
+    plain = Tokenizer(models.WordLevel({"Word,": 0, "?": 1}, "?"))
+    plain.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    assert word_splitter(plain)(b"Word, word.") == [b"Word,", b"word."]
+
+
 def test_damaged_records_are_noticed():
     record = frame(b"abcd")
     assert unframe(record) == b"abcd"
